@@ -240,3 +240,31 @@ def quick_classifier(spark: SparkSession, root: str, test_size: float = 0.3, see
     model = MD.train_logistic(weighted, features, LABEL, "weight", float(sum(counts.values())))
     preds = MD.predict_spark_model(model, M.standardize(test, scaling), features, "_row_id", LABEL)
     return MT.classification_report(preds).filter(F.col("label") != "accuracy")
+
+
+# --- explanation -----------------------------------------------------------------------------
+
+
+def explanation_sample(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of ``n`` test rows without replacement (top-k by seeded hash)."""
+    test = prepare_v1(spark, root).test(spark)
+    h = F.xxhash64(F.lit(seed), F.col(ID).cast("string"))
+    return test.orderBy(h, ID).limit(n)
+
+
+def explain_boosted_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per-row, per-feature contributions (log-odds) of the boosted model on the sample.
+
+    Columns: VariationID, feature, value, shap, base_value; for every row the base value
+    plus its contributions equals the model's log-odds.
+    """
+    from variantlab.ml.explain import shap_values
+
+    return shap_values(fit_boosted(spark, root), explanation_sample(spark, root), ID)
+
+
+def shap_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Top 15 features by mean absolute contribution, with their value and contribution points."""
+    from variantlab.ml.explain import shap_summary as summarize
+
+    return summarize(explain_boosted_model(spark, root), ID)
