@@ -2,8 +2,11 @@
 
 Gene tables are keyed by gene symbol, so their size is bounded by the number of genes,
 not by the variant data. They are reduced (cleaned, aggregated, deduplicated) first and
-joined many-to-one onto the variants. ``sized_broadcast`` checks a dimension's row count
-before hinting a broadcast, and leaves the join to the planner beyond the bound.
+joined many-to-one onto the variants. The joins carry no broadcast hint: Spark's planner
+broadcasts a side only when its size estimate is below
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks that with the
+sizes measured at run time, so a gene table is broadcast while it is small and the join
+falls back to a shuffled sort-merge join if it ever is not.
 """
 
 from __future__ import annotations
@@ -22,15 +25,6 @@ from variantlab.functions.columns import (
 from variantlab.functions.vocab import DRIVER_ROLES, NOT_ANNOTATED
 from variantlab.operators.variants import keep_first
 
-# Dimension tables with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after counting the rows (one small job); otherwise unchanged."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # --- nomenclature -----------------------------------------------------------------------
 
 HGNC_FLAGS = ["IsProteinCoding", "HasGeneGroup", "HasAliasSymbol", "HasPreviousSymbol"]
@@ -58,7 +52,7 @@ def hgnc_annotation(variants: DataFrame, genes: DataFrame) -> DataFrame:
         "entrez_id", "ensembl_gene_id", *HGNC_FLAGS,
     )
     left = variants.withColumn("PrimaryGene", normalize_symbol(F.col("PrimaryGene")))
-    joined = left.join(sized_broadcast(right), left["PrimaryGene"] == right["_hgnc_symbol"], "left")
+    joined = left.join(right, left["PrimaryGene"] == right["_hgnc_symbol"], "left")
     return joined.drop("_hgnc_symbol").withColumn("HasHGNCAnnotation", flag(F.col("hgnc_id").isNotNull()))
 
 
@@ -143,7 +137,7 @@ def intogen_annotation(variants: DataFrame, genes: DataFrame) -> DataFrame:
     """Left join of variants (normalised PrimaryGene) to driver genes, with fills."""
     right = genes.withColumnRenamed("SYMBOL", "_driver_symbol")
     left = variants.withColumn("PrimaryGene", normalize_symbol(F.col("PrimaryGene")))
-    joined = left.join(sized_broadcast(right), left["PrimaryGene"] == right["_driver_symbol"], "left")
+    joined = left.join(right, left["PrimaryGene"] == right["_driver_symbol"], "left")
     filled = {c: F.coalesce(F.col(c).try_cast("long"), F.lit(0).cast("long")) for c in DRIVER_COUNT_COLUMNS}
     filled.update({c: F.coalesce(F.col(c), F.lit(NOT_ANNOTATED)) for c in DRIVER_TEXT_COLUMNS})
     return joined.drop("_driver_symbol").withColumns(filled)
@@ -208,7 +202,7 @@ def ensembl_lookup(variants: DataFrame, records: DataFrame) -> DataFrame:
         "ensembl_primary_gene", first_listed_gene(F.col("GeneSymbol"))
     )
     right = records.select(F.col("symbol").alias("_ens_symbol"), *ENSEMBL_COLUMNS)
-    joined = symbols.join(sized_broadcast(right), symbols["ensembl_primary_gene"] == right["_ens_symbol"], "left")
+    joined = symbols.join(right, symbols["ensembl_primary_gene"] == right["_ens_symbol"], "left")
     return joined.select("GeneSymbol", "ensembl_primary_gene", *ENSEMBL_COLUMNS)
 
 
@@ -218,7 +212,7 @@ def ensembl_annotation(variants: DataFrame, lookup: DataFrame) -> DataFrame:
     renames = {c: f"hgnc_{c}" for c in lookup_cols if c in variants.columns}
     left = variants.withColumnsRenamed(renames)
     right = lookup.withColumnRenamed("GeneSymbol", "_ens_key")
-    joined = left.join(sized_broadcast(right), left["GeneSymbol"] == right["_ens_key"], "left")
+    joined = left.join(right, left["GeneSymbol"] == right["_ens_key"], "left")
     return joined.drop("_ens_key")
 
 
@@ -231,7 +225,7 @@ def civic_for_genes(variants: DataFrame, records: DataFrame) -> DataFrame:
 def civic_annotation(variants: DataFrame, records: DataFrame) -> DataFrame:
     """Left join on PrimaryGene = returned gene name; repeated names multiply rows."""
     right = civic_for_genes(variants, records).drop("symbol")
-    return variants.join(sized_broadcast(right), variants["PrimaryGene"] == right["civic_gene"], "left")
+    return variants.join(right, variants["PrimaryGene"] == right["civic_gene"], "left")
 
 
 def enrich_civic(variants: DataFrame, records: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ variants plus 0/1 indicators of primary gene, variant type and chromosome. The s
 (``features_v2``) adds a binary target, a review-evidence score and gene-level driver
 and location features, coerces every candidate to a finite number and drops constant
 columns. Gene-level tables join by gene symbol against broadcast-sized dimensions, so
-building either table never shuffles the variants.
+building either table does not shuffle the variants while those tables are small
+enough for Spark's size-checked broadcast.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from variantlab.functions.vocab import (
     TARGET_NEGATIVE_LABELS,
     TARGET_POSITIVE_LABELS,
 )
-from variantlab.operators.annotate import sized_broadcast
 
 ALLELE_REVIEW_COLUMNS = [
     "VariationID", "VariantLength", "IsSNV", "IsIndel", "ReferenceAlleleLength", "AlternateAlleleLength",
@@ -173,7 +173,7 @@ def v2_candidates(clean: DataFrame, hgnc: DataFrame, drivers: DataFrame, driver_
                        "IntOGenHasAmbiguousRole", "IntOGenMaxSampleFraction")
         .join(driver_feats.withColumnRenamed("SYMBOL", "_gene"), "_gene", "left")
     )
-    out = rows.join(sized_broadcast(gene_side), "_gene", "left").join(sized_broadcast(driver_side), "_gene", "left")
+    out = rows.join(gene_side, "_gene", "left").join(driver_side, "_gene", "left")
     # Variants without a driver record get the driver features of an absent gene.
     absent = {
         "IntOGenHasLoFRole": 0.0, "IntOGenHasActivatingRole": 0.0, "IntOGenHasAmbiguousRole": 0.0,

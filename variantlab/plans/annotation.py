@@ -92,7 +92,7 @@ def enrich_ensembl(spark: SparkSession, root: str) -> DataFrame:
     clean = preprocess_variants(spark, root)
     hgnc = clean_hgnc(spark, root).select(F.col("symbol").alias("_s"), "ensembl_gene_id")
     left = clean.select("VariationID", "GeneSymbol", normalize_symbol(F.col("PrimaryGene")).alias("_g"))
-    with_hgnc = left.join(A.sized_broadcast(hgnc), left["_g"] == hgnc["_s"], "left").drop("_g", "_s")
+    with_hgnc = left.join(hgnc, left["_g"] == hgnc["_s"], "left").drop("_g", "_s")
     lookup = A.ensembl_lookup(clean, ensembl_records(spark, root))
     return A.ensembl_annotation(with_hgnc, lookup).select(
         "VariationID", "GeneSymbol", "hgnc_ensembl_gene_id", "ensembl_primary_gene", *A.ENSEMBL_COLUMNS

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlab.functions.vocab import BENIGN_LABELS, CONFLICTING_MARKER, PATHOGENIC_LABELS, UNCERTAIN_LABELS
 from variantlab.operators import variants as V
+from variantlab.plans import sql_parts as Q
 from variantlab.operators.variants import keep_first
 from variantlab.sources.files import write_stage
 from variantlab.sources.tables import load_table
@@ -82,3 +84,63 @@ def cross_assembly_pairs(spark: SparkSession, root: str) -> DataFrame:
         (F.col("a38.Start") - F.col("a37.Start")).alias("shift"),
         F.coalesce(F.col("a37.Chromosome") == F.col("a38.Chromosome"), F.lit(False)).alias("same_chromosome"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_SIG = f"lower({Q.strip('ClinicalSignificance')})"
+
+# The ingested variants: panel, GRCh38 and classified rows, first row per variant.
+INGESTED_CTE = f"""ingested AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY VariationID, Assembly ORDER BY row_order) AS _rn
+    FROM clinvar_variants
+    WHERE list_has_any(string_split(GeneSymbol, ';'), {Q.PANEL_LIST})
+      AND Assembly = 'GRCh38'
+      AND ClinicalSignificance IS NOT NULL
+      AND {Q.strip('ClinicalSignificance')} <> '-'
+  ) WHERE _rn = 1
+)"""
+
+# The clean variants: primary gene, clinical class, length and type flags.
+CLEAN_CTE = f"""{INGESTED_CTE},
+labelled AS (
+  SELECT *,
+    list_filter({Q.PANEL_LIST}, lambda g: list_contains(
+      list_transform(string_split(GeneSymbol, ';'), lambda t: {Q.strip('t')}), g))[1] AS PrimaryGene,
+    CASE WHEN {_SIG} IN ({Q.quoted(PATHOGENIC_LABELS)}) THEN 'pathogenic'
+         WHEN {_SIG} IN ({Q.quoted(BENIGN_LABELS)}) THEN 'benign'
+         WHEN {_SIG} IN ({Q.quoted(UNCERTAIN_LABELS)}) THEN 'uncertain'
+         WHEN contains({_SIG}, '{CONFLICTING_MARKER}') THEN 'conflicting' END AS TargetClass
+  FROM ingested
+),
+clean AS (
+  SELECT *, Stop - Start + 1 AS VariantLength,
+    {Q.flag("Type = 'single nucleotide variant'")} AS IsSNV,
+    {Q.flag("Type IN ('Indel', 'Insertion', 'Deletion')")} AS IsIndel,
+    {Q.flag("TargetClass = 'pathogenic'")} AS IsPathogenic
+  FROM labelled WHERE PrimaryGene IS NOT NULL AND TargetClass IS NOT NULL
+)"""
+
+INGEST_VARIANTS_SQL = f"WITH {INGESTED_CTE} SELECT * FROM ingested"
+PREPROCESS_VARIANTS_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
+
+GENE_VARIANT_BURDEN_SQL = f"""WITH {CLEAN_CTE}
+SELECT PrimaryGene, count(*) AS variants,
+  count(*) FILTER (WHERE TargetClass = 'pathogenic') AS pathogenic,
+  count(*) FILTER (WHERE TargetClass = 'benign') AS benign,
+  count(*) FILTER (WHERE TargetClass = 'uncertain') AS uncertain,
+  count(*) FILTER (WHERE TargetClass = 'conflicting') AS conflicting,
+  CASE WHEN count(*) FILTER (WHERE TargetClass IN ('pathogenic', 'benign')) > 0 THEN
+    count(*) FILTER (WHERE TargetClass = 'pathogenic') * 1.0
+    / count(*) FILTER (WHERE TargetClass IN ('pathogenic', 'benign')) END AS pathogenic_share
+FROM clean GROUP BY PrimaryGene"""
+
+CROSS_ASSEMBLY_PAIRS_SQL = """WITH firsts AS (
+  SELECT VariationID, Assembly, Start, Chromosome FROM (
+    SELECT *, row_number() OVER (PARTITION BY VariationID, Assembly ORDER BY row_order) AS _rn
+    FROM clinvar_variants WHERE Assembly IN ('GRCh37', 'GRCh38')) WHERE _rn = 1
+)
+SELECT a.VariationID, a.Start AS start_37, b.Start AS start_38, b.Start - a.Start AS shift,
+  coalesce(a.Chromosome = b.Chromosome, false) AS same_chromosome
+FROM firsts a JOIN firsts b ON a.VariationID = b.VariationID AND a.Assembly = 'GRCh37' AND b.Assembly = 'GRCh38'"""

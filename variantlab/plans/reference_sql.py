@@ -1,19 +1,31 @@
 """Reference SQL: independent DuckDB statements of what several jobs return.
 
-Each ``.sql`` file in this folder is named after the job it states and reads the input
-tables as views of the same names. Tests run them with DuckDB and compare the results
-with the Spark jobs.
+Each statement lives beside its job as a top-level constant and reads the input tables as
+views of the same names. Tests run them with DuckDB and compare the results with the
+Spark jobs.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent / "sql"
-
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> SQL text for every statement in the ``sql`` folder."""
-    if not _HERE.is_dir():
-        return {}
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Job name -> SQL text."""
+    from variantlab.plans import clinical, somatic
+
+    return {
+        "ingest_variants": clinical.INGEST_VARIANTS_SQL,
+        "preprocess_variants": clinical.PREPROCESS_VARIANTS_SQL,
+        "gene_variant_burden": clinical.GENE_VARIANT_BURDEN_SQL,
+        "cross_assembly_pairs": clinical.CROSS_ASSEMBLY_PAIRS_SQL,
+        "somatic_calls": somatic.SOMATIC_CALLS_SQL,
+        "somatic_recurrence": somatic.SOMATIC_RECURRENCE_SQL,
+        "somatic_integration": somatic.SOMATIC_INTEGRATION_SQL,
+        "rank_somatic_matches": somatic.RANK_SOMATIC_MATCHES_SQL,
+        "somatic_summary": somatic.SOMATIC_SUMMARY_SQL,
+        "quarantine_bad_mutations": somatic.QUARANTINE_BAD_MUTATIONS_SQL,
+        "distinct_mutation_rows": somatic.DISTINCT_MUTATION_ROWS_SQL,
+        "sample_mutation_burden": somatic.SAMPLE_MUTATION_BURDEN_SQL,
+        "somatic_hotspots_top": somatic.SOMATIC_HOTSPOTS_TOP_SQL,
+        "panel_gene_comutation": somatic.PANEL_GENE_COMUTATION_SQL,
+        "panel_gene_evidence": somatic.PANEL_GENE_EVIDENCE_SQL,
+    }

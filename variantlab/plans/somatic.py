@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from variantlab.functions.vocab import PANEL
 from variantlab.operators import somatic as S
-from variantlab.plans.clinical import preprocess_variants
+from variantlab.operators.variants import CLEAN_COLUMNS
+from variantlab.plans import sql_parts as Q
+from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.responses import file_listing
 from variantlab.sources.tables import load_table
@@ -134,3 +136,104 @@ def panel_gene_evidence(spark: SparkSession, root: str) -> DataFrame:
           for c in ("clinical_variants", "pathogenic", "tumour_rows", "tumour_samples", "matched_variants")],
         F.coalesce(F.col("is_driver"), F.lit(0)).cast("int").alias("is_driver"),
     )
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_START = Q.truncated(Q.number("Start_Position"))
+
+# Panel-gene tumour calls with a normalised locus.
+CALLS_CTE = f"""calls AS (
+  SELECT * FROM (
+    SELECT Hugo_Symbol, replace(Chromosome, 'chr', '') AS Chromosome, {_START} AS Start_Position,
+      End_Position, Reference_Allele, Tumor_Seq_Allele2, Variant_Classification, Variant_Type,
+      Tumor_Sample_Barcode
+    FROM tumour_mutations WHERE list_contains({Q.PANEL_LIST}, Hugo_Symbol)
+  ) WHERE Hugo_Symbol IS NOT NULL AND Chromosome IS NOT NULL AND Start_Position IS NOT NULL
+    AND Reference_Allele IS NOT NULL AND Tumor_Seq_Allele2 IS NOT NULL
+)"""
+
+RECURRENCE_CTE = f"""{CALLS_CTE},
+recurrence AS (
+  SELECT Hugo_Symbol, Chromosome, Start_Position, Reference_Allele, Tumor_Seq_Allele2,
+    count(DISTINCT Tumor_Sample_Barcode) AS TCGA_SampleCount,
+    count(*) AS TCGA_MutationCount,
+    array_to_string(list_sort(list_distinct(list(coalesce(Variant_Classification, 'nan')))), ';')
+      AS TCGA_VariantClassifications,
+    array_to_string(list_sort(list_distinct(list(coalesce(Variant_Type, 'nan')))), ';') AS TCGA_VariantTypes
+  FROM calls GROUP BY ALL
+)"""
+
+SOMATIC_CALLS_SQL = f"WITH {CALLS_CTE} SELECT * FROM calls"
+SOMATIC_RECURRENCE_SQL = f"WITH {RECURRENCE_CTE} SELECT * FROM recurrence"
+
+_CLEAN_COLS = ", ".join(
+    "l.Chromosome" if c == "Chromosome" else f"l.{c}" for c in CLEAN_COLUMNS
+)
+INTEGRATION_CTE = f"""{CLEAN_CTE},
+{RECURRENCE_CTE},
+loci AS (
+  SELECT * REPLACE (replace(Chromosome, 'chr', '') AS Chromosome) FROM clean
+),
+matches AS (
+  SELECT {_CLEAN_COLS}, r.Hugo_Symbol, r.Start_Position, r.Reference_Allele, r.Tumor_Seq_Allele2,
+    r.TCGA_SampleCount, r.TCGA_MutationCount, r.TCGA_VariantClassifications, r.TCGA_VariantTypes
+  FROM loci l JOIN recurrence r
+    ON l.PrimaryGene = r.Hugo_Symbol AND l.Chromosome = r.Chromosome AND l.Start = r.Start_Position
+   AND l.ReferenceAllele = r.Reference_Allele AND l.AlternateAllele = r.Tumor_Seq_Allele2
+)"""
+
+SOMATIC_INTEGRATION_SQL = f"WITH {INTEGRATION_CTE} SELECT * FROM matches"
+
+RANK_SOMATIC_MATCHES_SQL = f"""WITH {INTEGRATION_CTE}
+SELECT row_number() OVER (ORDER BY TCGA_SampleCount DESC, NumberSubmitters DESC NULLS LAST, VariationID)
+    AS rank, VariationID, PrimaryGene, TCGA_SampleCount, TCGA_MutationCount, NumberSubmitters
+FROM matches"""
+
+SOMATIC_SUMMARY_SQL = f"""WITH {INTEGRATION_CTE}
+SELECT 'TCGA-BRCA' AS tcga_project, list_sort({Q.PANEL_LIST}) AS selected_cancer_genes,
+  (SELECT count(*) FROM calls) AS tcga_filtered_mutation_rows,
+  (SELECT count(DISTINCT Tumor_Sample_Barcode) FROM calls) AS tcga_unique_samples,
+  (SELECT count(*) FROM matches) AS clinvar_tcga_exact_matches,
+  (SELECT count(DISTINCT VariationID) FROM matches) AS matched_unique_variants,
+  (SELECT coalesce(list_sort(list(DISTINCT PrimaryGene)), []) FROM matches) AS matched_genes"""
+
+QUARANTINE_BAD_MUTATIONS_SQL = f"""SELECT * FROM (
+  SELECT Hugo_Symbol, Chromosome, Start_Position, Reference_Allele, Tumor_Seq_Allele2, Tumor_Sample_Barcode,
+    CASE WHEN Chromosome IS NULL THEN 'missing_chromosome'
+         WHEN {_START} IS NULL THEN 'bad_start'
+         WHEN Reference_Allele IS NULL OR Tumor_Seq_Allele2 IS NULL THEN 'missing_allele' END AS reason
+  FROM tumour_mutations WHERE list_contains({Q.PANEL_LIST}, Hugo_Symbol)
+) WHERE reason IS NOT NULL"""
+
+DISTINCT_MUTATION_ROWS_SQL = "SELECT DISTINCT * FROM tumour_mutations"
+
+SAMPLE_MUTATION_BURDEN_SQL = f"""SELECT Tumor_Sample_Barcode, count(*) AS mutation_rows,
+  count(DISTINCT Hugo_Symbol) AS distinct_genes,
+  count(*) FILTER (WHERE list_contains({Q.PANEL_LIST}, Hugo_Symbol)) AS panel_rows
+FROM tumour_mutations WHERE Tumor_Sample_Barcode IS NOT NULL GROUP BY Tumor_Sample_Barcode"""
+
+SOMATIC_HOTSPOTS_TOP_SQL = f"""WITH {RECURRENCE_CTE}
+SELECT * FROM (
+  SELECT row_number() OVER (PARTITION BY Hugo_Symbol ORDER BY TCGA_SampleCount DESC, TCGA_MutationCount DESC,
+    Start_Position, Chromosome, Reference_Allele, Tumor_Seq_Allele2) AS rank, *
+  FROM recurrence) WHERE rank <= 10"""
+
+PANEL_GENE_COMUTATION_SQL = f"""WITH {CALLS_CTE},
+genes AS (SELECT DISTINCT Tumor_Sample_Barcode AS s, Hugo_Symbol AS g FROM calls WHERE Tumor_Sample_Barcode IS NOT NULL)
+SELECT a.g AS gene_a, b.g AS gene_b, count(*) AS samples
+FROM genes a JOIN genes b ON a.s = b.s AND a.g < b.g GROUP BY ALL"""
+
+PANEL_GENE_EVIDENCE_SQL = f"""WITH {INTEGRATION_CTE},
+cleaned_drivers AS (
+  SELECT {Q.normalize_symbol('SYMBOL')} AS SYMBOL FROM intogen_drivers
+  WHERE coalesce(lower({Q.strip('IS_DRIVER')}) = 'true', false)
+)
+SELECT g.gene,
+  (SELECT count(*) FROM clean WHERE PrimaryGene = g.gene) AS clinical_variants,
+  (SELECT count(*) FROM clean WHERE PrimaryGene = g.gene AND TargetClass = 'pathogenic') AS pathogenic,
+  (SELECT count(*) FROM calls WHERE Hugo_Symbol = g.gene) AS tumour_rows,
+  (SELECT count(DISTINCT Tumor_Sample_Barcode) FROM calls WHERE Hugo_Symbol = g.gene) AS tumour_samples,
+  (SELECT count(DISTINCT VariationID) FROM matches WHERE PrimaryGene = g.gene) AS matched_variants,
+  CASE WHEN EXISTS (SELECT 1 FROM cleaned_drivers WHERE SYMBOL = g.gene AND SYMBOL <> '') THEN 1 ELSE 0 END AS is_driver
+FROM (SELECT unnest({Q.PANEL_LIST}) AS gene) g"""
