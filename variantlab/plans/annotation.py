@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlab.functions.columns import normalize_symbol
+from variantlab.functions.vocab import PREFERRED_WORKFLOW
 from variantlab.operators import annotate as A
-from variantlab.plans.clinical import preprocess_variants
+from variantlab.plans import sql_parts as Q
+from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.sources import responses as R
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import load_table
@@ -220,3 +222,266 @@ def locus_group_counts(spark: SparkSession, root: str) -> DataFrame:
         counts = ranked_counts(genes, column, top=top, dropna=False)
         parts.append(counts.select(F.lit(column).alias("dimension"), "rank", "value", "count"))
     return parts[0].unionByName(parts[1])
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+# One approved nomenclature record per normalised symbol, with flags.
+HGNC_CTE = f"""hgnc AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT * REPLACE ({Q.normalize_symbol('symbol')} AS symbol),
+      {Q.flag("contains(lower(locus_group), 'protein-coding')")} AS IsProteinCoding,
+      {Q.flag('gene_group IS NOT NULL')} AS HasGeneGroup,
+      {Q.flag('alias_symbol IS NOT NULL')} AS HasAliasSymbol,
+      {Q.flag('prev_symbol IS NOT NULL')} AS HasPreviousSymbol,
+      row_number() OVER (PARTITION BY {Q.normalize_symbol('symbol')} ORDER BY row_order) AS _rn
+    FROM hgnc_genes
+    WHERE {Q.normalize_symbol('symbol')} <> '' AND status = 'Approved'
+  ) WHERE _rn = 1
+)"""
+
+# Normalised cohort records of confirmed drivers.
+DRIVERS_CTE = f"""drivers AS (
+  SELECT {Q.normalize_symbol('SYMBOL')} AS SYMBOL, TRANSCRIPT, COHORT,
+    {Q.normalize_symbol('CANCER_TYPE')} AS CANCER_TYPE,
+    {Q.strip("coalesce(METHODS, '')")} AS METHODS,
+    {Q.strip("coalesce(ROLE, 'Unknown')")} AS ROLE,
+    coalesce(lower({Q.strip('IS_DRIVER')}) = 'true', false) AS IS_DRIVER,
+    {Q.number('MUTATIONS')} AS MUTATIONS, {Q.number('SAMPLES')} AS SAMPLES,
+    {Q.number('PCT_SAMPLES_COHORT')} AS PCT_SAMPLES_COHORT,
+    {Q.number('QVALUE_COMBINATION')} AS QVALUE_COMBINATION, {Q.number('TOTAL_SAMPLES')} AS TOTAL_SAMPLES
+  FROM intogen_drivers
+  WHERE {Q.normalize_symbol('SYMBOL')} <> '' AND coalesce(lower({Q.strip('IS_DRIVER')}) = 'true', false)
+)"""
+
+
+def _pipe_sql(c: str) -> str:
+    v = Q.strip(c)
+    return f"coalesce(array_to_string(list_sort(list(DISTINCT {v}) FILTER (WHERE {v} <> '')), '|'), '')"
+
+
+DRIVER_GENES_CTE = f"""{DRIVERS_CTE},
+driver_genes AS (
+  SELECT *, 1 AS IsIntOGenDriver,
+    {Q.flag("list_contains(string_split(IntOGenRoles, '|'), 'LoF')")} AS IntOGenHasLoFRole,
+    {Q.flag("list_contains(string_split(IntOGenRoles, '|'), 'Act')")} AS IntOGenHasActivatingRole,
+    {Q.flag("list_contains(string_split(IntOGenRoles, '|'), 'ambiguous')")} AS IntOGenHasAmbiguousRole
+  FROM (
+    SELECT SYMBOL,
+      {_pipe_sql('CANCER_TYPE')} AS IntOGenCancerTypes, {_pipe_sql('COHORT')} AS IntOGenCohorts,
+      {_pipe_sql('METHODS')} AS IntOGenMethods, {_pipe_sql('ROLE')} AS IntOGenRoles,
+      {_pipe_sql('TRANSCRIPT')} AS IntOGenTranscripts,
+      count(*) AS IntOGenDriverRecords, count(DISTINCT CANCER_TYPE) AS IntOGenCancerTypeCount,
+      count(DISTINCT COHORT) AS IntOGenCohortCount,
+      coalesce(sum(MUTATIONS), 0.0) AS IntOGenTotalMutations,
+      coalesce(sum(SAMPLES), 0.0) AS IntOGenTotalMutatedSamples,
+      max(PCT_SAMPLES_COHORT) AS IntOGenMaxSampleFraction, min(QVALUE_COMBINATION) AS IntOGenMinQValue,
+      max(TOTAL_SAMPLES) AS IntOGenMaxCohortSize
+    FROM drivers GROUP BY SYMBOL)
+)"""
+
+ENSEMBL_RECORDS_CTE = """ensembl_records AS (
+  SELECT symbol,
+    CASE WHEN status = 200 THEN json_extract_string(try_cast(body AS JSON), '$.id') END AS ensembl_gene_id,
+    CASE WHEN status = 200 THEN json_extract_string(try_cast(body AS JSON), '$.seq_region_name') END
+      AS ensembl_chromosome,
+    CASE WHEN status = 200 THEN try_cast(json_extract(try_cast(body AS JSON), '$.start') AS BIGINT) END
+      AS ensembl_start,
+    CASE WHEN status = 200 THEN try_cast(json_extract(try_cast(body AS JSON), '$.end') AS BIGINT) END
+      AS ensembl_end,
+    CASE WHEN status = 200 THEN try_cast(json_extract(try_cast(body AS JSON), '$.strand') AS INTEGER) END
+      AS ensembl_strand,
+    CASE WHEN status = 200 THEN json_extract_string(try_cast(body AS JSON), '$.biotype') END AS ensembl_biotype,
+    CASE WHEN status = 200 THEN json_extract_string(try_cast(body AS JSON), '$.assembly_name') END
+      AS ensembl_assembly
+  FROM ensembl_responses
+)"""
+
+CIVIC_RECORDS_CTE = """civic_records AS (
+  SELECT symbol,
+    try_cast(json_extract(j, '$.data.genes.nodes[0].id') AS BIGINT) AS civic_id,
+    json_extract_string(j, '$.data.genes.nodes[0].name') AS civic_gene,
+    try_cast(json_extract(j, '$.data.genes.nodes[0].entrezId') AS BIGINT) AS civic_entrez_id,
+    json_extract_string(j, '$.data.genes.nodes[0].description') AS civic_description
+  FROM (SELECT symbol, try_cast(body AS JSON) AS j FROM civic_responses)
+  WHERE coalesce(json_array_length(j, '$.errors'), 0) = 0
+    AND coalesce(json_array_length(j, '$.data.genes.nodes'), 0) > 0
+)"""
+
+
+def _first_listed(x: str) -> str:
+    toks = f"list_filter(list_transform(string_split({x}, ';'), lambda t: {Q.strip('t')}), lambda t: t <> '')"
+    return f"coalesce({toks}[1], '')"
+
+
+LOOKUP_CTE = f"""{ENSEMBL_RECORDS_CTE},
+lookup AS (
+  SELECT s.GeneSymbol, s.ensembl_primary_gene, r.* EXCLUDE (symbol)
+  FROM (
+    SELECT GeneSymbol, {_first_listed('GeneSymbol')} AS ensembl_primary_gene
+    FROM (SELECT DISTINCT {Q.strip('GeneSymbol')} AS GeneSymbol FROM clean)
+    WHERE GeneSymbol IS NOT NULL AND GeneSymbol <> ''
+  ) s LEFT JOIN ensembl_records r ON s.ensembl_primary_gene = r.symbol
+)"""
+
+CLEAN_HGNC_SQL = f"WITH {HGNC_CTE} SELECT * FROM hgnc"
+CLEAN_INTOGEN_SQL = f"WITH {DRIVERS_CTE} SELECT * FROM drivers"
+DRIVER_GENES_SQL = f"WITH {DRIVER_GENES_CTE} SELECT * FROM driver_genes"
+ENSEMBL_RECORDS_SQL = f"WITH {ENSEMBL_RECORDS_CTE} SELECT * FROM ensembl_records"
+CIVIC_RECORDS_SQL = f"WITH {CIVIC_RECORDS_CTE} SELECT * FROM civic_records"
+ENSEMBL_LOOKUP_SQL = f"WITH {CLEAN_CTE}, {LOOKUP_CTE} SELECT * FROM lookup"
+
+LOCATION_FEATURES_SQL = f"""WITH {HGNC_CTE}
+SELECT symbol,
+  {Q.flag(f"{Q.strip('location')} <> ''")} AS HasChromosomeLocation,
+  {Q.flag(f"regexp_matches({Q.strip('location')}, '^[0-9]')")} AS IsAutosomalGene,
+  {Q.flag(f"starts_with(upper({Q.strip('location')}), 'X')")} AS IsXChromosomeGene,
+  {Q.flag(f"starts_with(upper({Q.strip('location')}), 'Y')")} AS IsYChromosomeGene
+FROM hgnc"""
+
+DRIVER_FEATURES_SQL = f"""WITH {DRIVER_GENES_CTE}
+SELECT SYMBOL,
+  0.0 - log10(least(greatest(coalesce(IntOGenMinQValue, 1.0), 1e-300), 1.0)) AS IntOGenEvidenceScore,
+  ln(1 + IntOGenDriverRecords) AS LogIntOGenDriverRecords,
+  ln(1 + IntOGenCancerTypeCount) AS LogIntOGenCancerTypeCount,
+  ln(1 + IntOGenCohortCount) AS LogIntOGenCohortCount,
+  CASE WHEN IntOGenTotalMutations > -1 THEN ln(1 + IntOGenTotalMutations) ELSE 0.0 END AS LogIntOGenTotalMutations,
+  CASE WHEN IntOGenTotalMutatedSamples > -1 THEN ln(1 + IntOGenTotalMutatedSamples) ELSE 0.0 END
+    AS LogIntOGenMutatedSamples,
+  IntOGenTotalMutations / (IntOGenTotalMutatedSamples + 1) AS IntOGenMutationBurdenRatio,
+  IntOGenCancerTypeCount / (IntOGenCohortCount + 1) AS IntOGenCancerBreadth
+FROM driver_genes"""
+
+ENRICH_HGNC_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}
+SELECT c.VariationID, {Q.normalize_symbol('c.PrimaryGene')} AS PrimaryGene, h.hgnc_id, h.name AS hgnc_name,
+  h.locus_group, h.location, h.entrez_id, h.IsProteinCoding, h.HasGeneGroup, h.HasAliasSymbol,
+  h.HasPreviousSymbol, {Q.flag('h.hgnc_id IS NOT NULL')} AS HasHGNCAnnotation
+FROM clean c LEFT JOIN hgnc h ON {Q.normalize_symbol('c.PrimaryGene')} = h.symbol"""
+
+_COUNTS = ["IsIntOGenDriver", "IntOGenDriverRecords", "IntOGenCancerTypeCount", "IntOGenCohortCount",
+           "IntOGenTotalMutations", "IntOGenTotalMutatedSamples", "IntOGenMaxCohortSize",
+           "IntOGenHasLoFRole", "IntOGenHasActivatingRole", "IntOGenHasAmbiguousRole"]
+_TEXTS = ["IntOGenCancerTypes", "IntOGenCohorts", "IntOGenMethods", "IntOGenRoles", "IntOGenTranscripts"]
+ENRICH_INTOGEN_CTE = f"""{CLEAN_CTE}, {DRIVER_GENES_CTE},
+enriched_intogen AS (
+  SELECT c.VariationID, {Q.normalize_symbol('c.PrimaryGene')} AS PrimaryGene,
+    {", ".join(f"coalesce(CAST(trunc(d.{x}) AS BIGINT), 0) AS {x}" for x in _COUNTS)},
+    {", ".join(f"coalesce(d.{x}, 'Not annotated') AS {x}" for x in _TEXTS)},
+    d.IntOGenMinQValue, d.IntOGenMaxSampleFraction
+  FROM clean c LEFT JOIN driver_genes d ON {Q.normalize_symbol('c.PrimaryGene')} = d.SYMBOL
+)"""
+ENRICH_INTOGEN_SQL = f"WITH {ENRICH_INTOGEN_CTE} SELECT * FROM enriched_intogen"
+
+ENRICH_ENSEMBL_CTE = f"""{CLEAN_CTE}, {HGNC_CTE}, {LOOKUP_CTE},
+enriched_ensembl AS (
+  SELECT c.VariationID, c.GeneSymbol, h.ensembl_gene_id AS hgnc_ensembl_gene_id, l.ensembl_primary_gene,
+    l.ensembl_gene_id, l.ensembl_chromosome, l.ensembl_start, l.ensembl_end, l.ensembl_strand,
+    l.ensembl_biotype, l.ensembl_assembly
+  FROM clean c
+  LEFT JOIN hgnc h ON {Q.normalize_symbol('c.PrimaryGene')} = h.symbol
+  LEFT JOIN lookup l ON c.GeneSymbol = l.GeneSymbol
+)"""
+ENRICH_ENSEMBL_SQL = f"WITH {ENRICH_ENSEMBL_CTE} SELECT * FROM enriched_ensembl"
+
+ENRICH_CIVIC_CTE = f"""{CLEAN_CTE}, {CIVIC_RECORDS_CTE},
+asked AS (
+  SELECT * FROM civic_records WHERE symbol IN (SELECT PrimaryGene FROM clean WHERE PrimaryGene IS NOT NULL)
+),
+enriched_civic AS (
+  SELECT c.VariationID, c.PrimaryGene, a.civic_id, a.civic_gene, a.civic_entrez_id, a.civic_description
+  FROM clean c LEFT JOIN asked a ON c.PrimaryGene = a.civic_gene
+)"""
+ENRICH_CIVIC_SQL = f"WITH {ENRICH_CIVIC_CTE} SELECT * FROM enriched_civic"
+
+DUPLICATE_ANNOTATION_KEYS_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}, {DRIVER_GENES_CTE}, {LOOKUP_CTE}
+SELECT 'hgnc' AS side, symbol AS key_value, count(*) AS rows FROM hgnc GROUP BY symbol HAVING count(*) > 1
+UNION ALL
+SELECT 'intogen', SYMBOL, count(*) FROM driver_genes GROUP BY SYMBOL HAVING count(*) > 1
+UNION ALL
+SELECT 'ensembl', GeneSymbol, count(*) FROM lookup GROUP BY GeneSymbol HAVING count(*) > 1"""
+
+HGNC_COVERAGE_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}
+SELECT (SELECT count(*) FROM hgnc) AS approved_genes, count(*) AS variant_rows,
+  count(h.hgnc_id) AS annotated_rows,
+  CASE WHEN count(*) > 0 THEN count(h.hgnc_id) * 1.0 / count(*) ELSE 0.0 END AS annotation_rate
+FROM clean c LEFT JOIN hgnc h ON {Q.normalize_symbol('c.PrimaryGene')} = h.symbol"""
+
+INTOGEN_COVERAGE_SQL = f"""WITH {ENRICH_INTOGEN_CTE}
+SELECT (SELECT count(*) FROM intogen_drivers) AS raw_rows, (SELECT count(*) FROM drivers) AS driver_rows,
+  (SELECT count(*) FROM driver_genes) AS driver_gene_rows, count(*) AS variant_rows,
+  count(*) FILTER (WHERE IsIntOGenDriver = 1) AS driver_variant_rows,
+  CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE IsIntOGenDriver = 1) * 1.0 / count(*) ELSE 0.0 END
+    AS driver_variant_fraction,
+  count(DISTINCT PrimaryGene) FILTER (WHERE IsIntOGenDriver = 1) AS matched_genes
+FROM enriched_intogen"""
+
+ENSEMBL_COVERAGE_SQL = f"""WITH {ENRICH_ENSEMBL_CTE}
+SELECT count(*) AS total_rows, count(ensembl_gene_id) AS matched_rows,
+  count(*) - count(ensembl_gene_id) AS unmatched_rows,
+  CASE WHEN count(*) > 0 THEN 100.0 * count(ensembl_gene_id) / count(*) ELSE 0.0 END AS match_rate_percent
+FROM enriched_ensembl"""
+
+CIVIC_COVERAGE_SQL = f"""WITH {ENRICH_CIVIC_CTE}
+SELECT (SELECT count(DISTINCT PrimaryGene) FROM clean) AS genes_requested,
+  (SELECT count(*) FROM asked) AS genes_answered,
+  count(*) AS rows_after_join, count(civic_id) AS rows_with_civic
+FROM enriched_civic"""
+
+GENE_DRIVER_SUMMARY_SQL = f"""WITH {ENRICH_INTOGEN_CTE}
+SELECT row_number() OVER (ORDER BY IsIntOGenDriver DESC, IntOGenCancerTypeCount DESC, PrimaryGene) AS rank, *
+FROM (
+  SELECT PrimaryGene, IsIntOGenDriver, IntOGenRoles, IntOGenCancerTypeCount, IntOGenCohortCount,
+    IntOGenTotalMutations, IntOGenMinQValue, count(*) AS variant_rows
+  FROM enriched_intogen GROUP BY ALL)"""
+
+DRIVER_ROLE_COUNTS_SQL = f"""WITH {DRIVER_GENES_CTE}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, IntOGenRoles) AS rank, IntOGenRoles AS value,
+    count(*) AS count
+  FROM driver_genes GROUP BY IntOGenRoles) WHERE rank <= 15"""
+
+LOCUS_GROUP_COUNTS_SQL = f"""WITH {HGNC_CTE}
+SELECT * FROM (
+  SELECT 'locus_group' AS dimension,
+    row_number() OVER (ORDER BY count(*) DESC, locus_group NULLS LAST) AS rank, locus_group AS value,
+    count(*) AS count
+  FROM hgnc GROUP BY locus_group) WHERE rank <= 10
+UNION ALL
+SELECT * FROM (
+  SELECT 'locus_type' AS dimension, row_number() OVER (ORDER BY count(*) DESC, locus_type NULLS LAST) AS rank,
+    locus_type AS value, count(*) AS count
+  FROM hgnc GROUP BY locus_type) WHERE rank <= 15"""
+
+GDC_HITS_CTE = """hits AS (
+  SELECT page, pos, json_extract(j, '$.data.hits[' || pos || ']') AS hit FROM (
+    SELECT page, try_cast(body AS JSON) AS j,
+      unnest(range(CAST(coalesce(json_array_length(try_cast(body AS JSON), '$.data.hits'), 0) AS BIGINT))) AS pos
+    FROM gdc_file_pages WHERE status = 200)
+)"""
+
+GDC_FILE_MANIFEST_SQL = f"""WITH {GDC_HITS_CTE}
+SELECT json_extract_string(hit, '$.file_id') AS file_id, json_extract_string(hit, '$.file_name') AS file_name,
+  try_cast(json_extract(hit, '$.file_size') AS BIGINT) AS file_size, json_extract_string(hit, '$.md5sum') AS md5sum,
+  coalesce(json_extract_string(hit, '$.analysis.workflow_type'), 'Unknown') AS workflow_type
+FROM hits
+WHERE json_extract_string(hit, '$.access') = 'open'
+  AND json_extract_string(hit, '$.data_category') = 'Simple Nucleotide Variation'
+  AND json_extract_string(hit, '$.data_type') = 'Masked Somatic Mutation'
+  AND json_extract_string(hit, '$.data_format') = 'MAF'
+  AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), 'TCGA-BRCA')"""
+
+PREFERRED_MAF_FILE_SQL = f"""WITH {GDC_HITS_CTE},
+manifest AS (
+  SELECT page, pos, json_extract_string(hit, '$.file_id') AS file_id,
+    json_extract_string(hit, '$.file_name') AS file_name,
+    try_cast(json_extract(hit, '$.file_size') AS BIGINT) AS file_size, json_extract_string(hit, '$.md5sum') AS md5sum,
+    coalesce(json_extract_string(hit, '$.analysis.workflow_type'), 'Unknown') AS workflow_type
+  FROM hits
+  WHERE json_extract_string(hit, '$.access') = 'open'
+    AND json_extract_string(hit, '$.data_category') = 'Simple Nucleotide Variation'
+    AND json_extract_string(hit, '$.data_type') = 'Masked Somatic Mutation'
+    AND json_extract_string(hit, '$.data_format') = 'MAF'
+    AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), 'TCGA-BRCA')
+)
+SELECT file_id, file_name, file_size, md5sum, workflow_type FROM manifest
+ORDER BY (workflow_type = '{PREFERRED_WORKFLOW}') DESC, coalesce(file_size, 0) DESC, page, pos LIMIT 1"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text."""
-    from variantlab.plans import clinical, somatic
+    from variantlab.plans import annotation, clinical, somatic
 
     return {
         "ingest_variants": clinical.INGEST_VARIANTS_SQL,
@@ -28,4 +28,26 @@ def reference_sql() -> dict[str, str]:
         "somatic_hotspots_top": somatic.SOMATIC_HOTSPOTS_TOP_SQL,
         "panel_gene_comutation": somatic.PANEL_GENE_COMUTATION_SQL,
         "panel_gene_evidence": somatic.PANEL_GENE_EVIDENCE_SQL,
+        "clean_hgnc": annotation.CLEAN_HGNC_SQL,
+        "clean_intogen": annotation.CLEAN_INTOGEN_SQL,
+        "driver_genes": annotation.DRIVER_GENES_SQL,
+        "ensembl_records": annotation.ENSEMBL_RECORDS_SQL,
+        "civic_records": annotation.CIVIC_RECORDS_SQL,
+        "ensembl_lookup": annotation.ENSEMBL_LOOKUP_SQL,
+        "location_features": annotation.LOCATION_FEATURES_SQL,
+        "driver_features": annotation.DRIVER_FEATURES_SQL,
+        "enrich_hgnc": annotation.ENRICH_HGNC_SQL,
+        "enrich_intogen": annotation.ENRICH_INTOGEN_SQL,
+        "enrich_ensembl": annotation.ENRICH_ENSEMBL_SQL,
+        "enrich_civic": annotation.ENRICH_CIVIC_SQL,
+        "duplicate_annotation_keys": annotation.DUPLICATE_ANNOTATION_KEYS_SQL,
+        "hgnc_coverage": annotation.HGNC_COVERAGE_SQL,
+        "intogen_coverage": annotation.INTOGEN_COVERAGE_SQL,
+        "ensembl_coverage": annotation.ENSEMBL_COVERAGE_SQL,
+        "civic_coverage": annotation.CIVIC_COVERAGE_SQL,
+        "gene_driver_summary": annotation.GENE_DRIVER_SUMMARY_SQL,
+        "driver_role_counts": annotation.DRIVER_ROLE_COUNTS_SQL,
+        "locus_group_counts": annotation.LOCUS_GROUP_COUNTS_SQL,
+        "gdc_file_manifest": annotation.GDC_FILE_MANIFEST_SQL,
+        "preferred_maf_file": annotation.PREFERRED_MAF_FILE_SQL,
     }
