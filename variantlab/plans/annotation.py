@@ -339,8 +339,7 @@ SELECT symbol,
   {Q.flag(f"starts_with(upper({Q.strip('location')}), 'Y')")} AS IsYChromosomeGene
 FROM hgnc"""
 
-DRIVER_FEATURES_SQL = f"""WITH {DRIVER_GENES_CTE}
-SELECT SYMBOL,
+DRIVER_FEATURES_QUERY = """SELECT SYMBOL,
   0.0 - log10(least(greatest(coalesce(IntOGenMinQValue, 1.0), 1e-300), 1.0)) AS IntOGenEvidenceScore,
   ln(1 + IntOGenDriverRecords) AS LogIntOGenDriverRecords,
   ln(1 + IntOGenCancerTypeCount) AS LogIntOGenCancerTypeCount,
@@ -351,6 +350,7 @@ SELECT SYMBOL,
   IntOGenTotalMutations / (IntOGenTotalMutatedSamples + 1) AS IntOGenMutationBurdenRatio,
   IntOGenCancerTypeCount / (IntOGenCohortCount + 1) AS IntOGenCancerBreadth
 FROM driver_genes"""
+DRIVER_FEATURES_SQL = f"WITH {DRIVER_GENES_CTE}\n{DRIVER_FEATURES_QUERY}"
 
 ENRICH_HGNC_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}
 SELECT c.VariationID, {Q.normalize_symbol('c.PrimaryGene')} AS PrimaryGene, h.hgnc_id, h.name AS hgnc_name,

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from variantlab.ml import prepare as M
 from variantlab.operators import annotate as A
 from variantlab.operators import features as FE
+from variantlab.plans import annotation as annotation_sql
 from variantlab.plans.annotation import clean_hgnc, driver_genes
-from variantlab.plans.clinical import preprocess_variants
+from variantlab.functions.vocab import TARGET_NEGATIVE_LABELS, TARGET_POSITIVE_LABELS
+from variantlab.plans import sql_parts as Q
+from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import table_path
 
@@ -125,3 +128,97 @@ def write_features_v2(spark: SparkSession, root: str, out: str) -> DataFrame:
     write_stage(table, f"{out}/features_v2")
     write_report(feature_metadata(spark, root, f"{out}/features_v2"), f"{out}/features_v2_metadata")
     return spark.read.parquet(f"{out}/features_v2")
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_REVIEW = "lower(ReviewStatus)"
+_ALLELE_REVIEW = f"""allele_review AS (
+  SELECT VariationID, VariantLength, IsSNV, IsIndel,
+    length(coalesce(ReferenceAllele, '')) AS ReferenceAlleleLength,
+    length(coalesce(AlternateAllele, '')) AS AlternateAlleleLength,
+    length(coalesce(AlternateAllele, '')) - length(coalesce(ReferenceAllele, '')) AS AlleleLengthDifference,
+    NumberSubmitters,
+    {Q.flag(f"contains({_REVIEW}, 'expert panel') OR contains({_REVIEW}, 'practice guideline')")} AS HasExpertReview,
+    {Q.flag('NumberSubmitters >= 2')} AS HasMultipleSubmitters,
+    IsPathogenic
+  FROM clean
+)"""
+
+ALLELE_REVIEW_FEATURES_SQL = f"WITH {CLEAN_CTE}, {_ALLELE_REVIEW} SELECT * FROM allele_review"
+
+_SCORE = f"""CASE WHEN contains({_REVIEW}, 'single submitter') THEN 1
+  WHEN contains({_REVIEW}, 'multiple submitters') THEN 2
+  WHEN contains({_REVIEW}, 'expert panel') THEN 3
+  WHEN contains({_REVIEW}, 'practice guideline') THEN 4 ELSE 0 END"""
+REVIEW_SCORE_SQL = f"WITH {CLEAN_CTE} SELECT VariationID, {_SCORE} AS ReviewEvidenceScore FROM clean"
+
+_LABEL = "lower(" + Q.strip("coalesce(ClinicalSignificance, '')") + ")"
+_TARGET_CTE = f"""targeted AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN {_LABEL} IN ({Q.quoted(TARGET_POSITIVE_LABELS)}) THEN 1
+                   WHEN {_LABEL} IN ({Q.quoted(TARGET_NEGATIVE_LABELS)}) THEN 0 END AS Target
+    FROM clean) WHERE Target IS NOT NULL
+)"""
+BINARY_TARGET_SQL = f"WITH {CLEAN_CTE}, {_TARGET_CTE} SELECT VariationID, AlleleID, PrimaryGene, Target FROM targeted"
+
+ONE_HOT_LEVELS_SQL = f"""WITH {CLEAN_CTE},
+levels AS (
+  SELECT DISTINCT 0 AS src, 'PrimaryGene' AS source_column, CAST(PrimaryGene AS VARCHAR) AS level FROM clean
+    WHERE PrimaryGene IS NOT NULL
+  UNION ALL SELECT DISTINCT 1, 'Type', CAST(Type AS VARCHAR) FROM clean WHERE Type IS NOT NULL
+  UNION ALL SELECT DISTINCT 2, 'Chromosome', CAST(Chromosome AS VARCHAR) FROM clean WHERE Chromosome IS NOT NULL
+)
+SELECT row_number() OVER (ORDER BY src, level) AS position, source_column, level,
+  source_column || '_' || level AS feature_name
+FROM levels"""
+
+CONSTANT_FEATURES_SQL = f"""WITH {CLEAN_CTE}, {_ALLELE_REVIEW}
+SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{c}', (SELECT count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) <= 1 FROM allele_review))" for i, c in enumerate(FE.NUMERIC_V1))})
+  AS t(position, feature, removed)"""
+
+STANDARDIZE_STATS_SQL = f"""WITH {CLEAN_CTE}, {_ALLELE_REVIEW}
+{" UNION ALL ".join(f"SELECT '{c}' AS feature, avg(coalesce({c}, 0)) AS mean, stddev_pop(coalesce({c}, 0)) AS std, CASE WHEN stddev_pop(coalesce({c}, 0)) = 0 THEN 1.0 ELSE stddev_pop(coalesce({c}, 0)) END AS scale FROM allele_review" for c in FE.NUMERIC_V1)}"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {CLEAN_CTE},
+counts AS (SELECT IsPathogenic AS label, count(*) AS rows FROM clean GROUP BY IsPathogenic)
+SELECT label, rows, (SELECT sum(rows) FROM counts) / (2.0 * rows) AS weight,
+  (SELECT sum(rows) FILTER (WHERE label = 0) FROM counts) * 1.0
+    / (SELECT sum(rows) FILTER (WHERE label = 1) FROM counts) AS positive_weight
+FROM counts"""
+
+_V2_FEATURES = [c for c in FE.V2_CANDIDATES if c not in ("PositionVCF", "Length")]
+
+
+def _finite(x: str) -> str:
+    d = f"try_cast({x} AS DOUBLE)"
+    return f"(CASE WHEN {d} IS NULL OR isnan({d}) OR isinf({d}) THEN 0.0 ELSE {d} END)"
+
+
+_LOC = Q.strip("h.location")
+SANITIZED_CTE = f"""{CLEAN_CTE}, {_TARGET_CTE}, {annotation_sql.HGNC_CTE}, {annotation_sql.DRIVER_GENES_CTE},
+driver_features AS ({annotation_sql.DRIVER_FEATURES_QUERY}),
+candidates AS (
+  SELECT t.VariationID, t.AlleleID, t.PrimaryGene, t.Start, t.Stop, t.NumberSubmitters,
+    {_SCORE.replace("ReviewStatus", "t.ReviewStatus")} AS ReviewEvidenceScore,
+    h.HasGeneGroup, h.HasAliasSymbol, h.HasPreviousSymbol,
+    CASE WHEN h.symbol IS NOT NULL THEN {Q.flag(f"{_LOC} <> ''")} END AS HasChromosomeLocation,
+    CASE WHEN h.symbol IS NOT NULL THEN {Q.flag(f"regexp_matches({_LOC}, '^[0-9]')")} END AS IsAutosomalGene,
+    CASE WHEN h.symbol IS NOT NULL THEN {Q.flag(f"starts_with(upper({_LOC}), 'X')")} END AS IsXChromosomeGene,
+    CASE WHEN h.symbol IS NOT NULL THEN {Q.flag(f"starts_with(upper({_LOC}), 'Y')")} END AS IsYChromosomeGene,
+    d.IntOGenHasLoFRole, d.IntOGenHasActivatingRole, d.IntOGenHasAmbiguousRole,
+    f.IntOGenEvidenceScore, f.LogIntOGenDriverRecords, f.LogIntOGenCancerTypeCount, f.LogIntOGenCohortCount,
+    f.LogIntOGenTotalMutations, f.LogIntOGenMutatedSamples, f.IntOGenMutationBurdenRatio, f.IntOGenCancerBreadth,
+    d.IntOGenMaxSampleFraction, t.Target
+  FROM targeted t
+  LEFT JOIN hgnc h ON {Q.normalize_symbol('t.PrimaryGene')} = h.symbol
+  LEFT JOIN driver_genes d ON {Q.normalize_symbol('t.PrimaryGene')} = d.SYMBOL
+  LEFT JOIN driver_features f ON {Q.normalize_symbol('t.PrimaryGene')} = f.SYMBOL
+),
+sanitized AS (
+  SELECT VariationID, AlleleID, PrimaryGene, {", ".join(f"{_finite(c)} AS {c}" for c in _V2_FEATURES)}, Target
+  FROM candidates
+)"""
+
+SANITIZE_FEATURES_SQL = f"""WITH {SANITIZED_CTE}
+SELECT * EXCLUDE (AlleleID, PrimaryGene) FROM sanitized"""

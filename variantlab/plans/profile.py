@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlab.operators import profile as P
-from variantlab.plans.clinical import clinvar, ingest_variants, preprocess_variants
+from variantlab.plans.clinical import CLEAN_CTE, INGESTED_CTE, clinvar, ingest_variants, preprocess_variants
+from variantlab.sources.tables import CLINVAR_SCHEMA
 
 PATHOGENIC_LABELS = {0: "Not pathogenic", 1: "Pathogenic"}
 
@@ -89,3 +90,47 @@ def explore_variants(spark: SparkSession, root: str) -> DataFrame:
     for part in (missing, assembly, genes, significance, types):
         report = report.unionByName(part)
     return report
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------------------------
+
+_INGEST_COLUMNS = CLINVAR_SCHEMA.fieldNames()
+
+SIGNIFICANCE_COUNTS_SQL = f"""WITH {INGESTED_CTE}
+SELECT row_number() OVER (ORDER BY count(*) DESC, ClinicalSignificance) AS rank,
+  ClinicalSignificance AS value, count(*) AS count
+FROM ingested GROUP BY ClinicalSignificance"""
+
+GENE_SYMBOL_COUNTS_SQL = f"""WITH {INGESTED_CTE}
+SELECT GeneSymbol AS value, count(*) AS count FROM ingested WHERE GeneSymbol IS NOT NULL
+GROUP BY GeneSymbol ORDER BY GeneSymbol LIMIT 30"""
+
+VARIANT_TYPE_TOP_SQL = f"""WITH {INGESTED_CTE},
+top AS (SELECT Type AS value, count(*) AS count FROM ingested WHERE Type IS NOT NULL
+        GROUP BY Type ORDER BY count(*) DESC, Type LIMIT 10)
+SELECT row_number() OVER (ORDER BY count, value DESC) AS rank, value, count FROM top"""
+
+ASSEMBLY_COUNTS_SQL = "SELECT Assembly AS value, count(*) AS count FROM clinvar_variants GROUP BY Assembly"
+
+TARGET_CLASS_COUNTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT 'TargetClass' AS dimension, TargetClass AS value, count(*) AS count FROM clean GROUP BY TargetClass
+UNION ALL SELECT 'PrimaryGene', PrimaryGene, count(*) FROM clean GROUP BY PrimaryGene
+UNION ALL SELECT 'IsPathogenic', CASE IsPathogenic WHEN 1 THEN 'Pathogenic' ELSE 'Not pathogenic' END, count(*)
+  FROM clean GROUP BY IsPathogenic"""
+
+MISSING_COUNTS_SQL = f"""WITH {INGESTED_CTE},
+nulls AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls FROM ingested"
+                      for c in _INGEST_COLUMNS)}
+)
+SELECT row_number() OVER (ORDER BY nulls DESC, column_name) AS rank, column_name, nulls FROM nulls"""
+
+TABLE_PROFILE_SQL = f"""WITH {INGESTED_CTE},
+cols AS (
+  SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{f.name}', '{f.dataType.simpleString()}')"
+                                   for i, f in enumerate(CLINVAR_SCHEMA.fields))})
+    AS t(position, column_name, data_type)
+)
+SELECT position, column_name, data_type, (SELECT count(*) FROM ingested) AS row_count,
+  {len(_INGEST_COLUMNS)} AS column_count, {len(_INGEST_COLUMNS) - 2} AS feature_count
+FROM cols"""

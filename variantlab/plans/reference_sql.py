@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text."""
-    from variantlab.plans import annotation, clinical, somatic
+    from variantlab.plans import annotation, clinical, features, profile, somatic
 
     return {
         "ingest_variants": clinical.INGEST_VARIANTS_SQL,
@@ -50,4 +50,19 @@ def reference_sql() -> dict[str, str]:
         "locus_group_counts": annotation.LOCUS_GROUP_COUNTS_SQL,
         "gdc_file_manifest": annotation.GDC_FILE_MANIFEST_SQL,
         "preferred_maf_file": annotation.PREFERRED_MAF_FILE_SQL,
+        "significance_counts": profile.SIGNIFICANCE_COUNTS_SQL,
+        "gene_symbol_counts": profile.GENE_SYMBOL_COUNTS_SQL,
+        "variant_type_top": profile.VARIANT_TYPE_TOP_SQL,
+        "assembly_counts": profile.ASSEMBLY_COUNTS_SQL,
+        "target_class_counts": profile.TARGET_CLASS_COUNTS_SQL,
+        "missing_counts": profile.MISSING_COUNTS_SQL,
+        "table_profile": profile.TABLE_PROFILE_SQL,
+        "allele_review_features": features.ALLELE_REVIEW_FEATURES_SQL,
+        "review_score": features.REVIEW_SCORE_SQL,
+        "binary_target": features.BINARY_TARGET_SQL,
+        "one_hot_levels": features.ONE_HOT_LEVELS_SQL,
+        "constant_features": features.CONSTANT_FEATURES_SQL,
+        "standardize_stats": features.STANDARDIZE_STATS_SQL,
+        "class_weights": features.CLASS_WEIGHTS_SQL,
+        "sanitize_features": features.SANITIZE_FEATURES_SQL,
     }
