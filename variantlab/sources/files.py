@@ -3,9 +3,10 @@
 Raw sources arrive as tab-separated text (the clinical variant dump, mutation annotation
 files, nomenclature and driver tables). They are read as strings with a header, the
 declared columns are selected by name, pandas-style missing-value tokens are nulled and
-the values cast. Gzip is decided by the file's first two bytes, not its suffix; a
-misnamed file is decoded in an executor task. Stages are written with Spark's writers,
-replacing earlier output.
+the values cast by name (never by position). Compression follows Spark's codec-by-suffix
+rule (``.gz``); gzip text is not splittable, so a large dump should be landed once as
+Parquet and read from there. Stages are written with Spark's writers, replacing earlier
+output.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def _typed(name: str, dtype: T.DataType) -> Column:
 
 def read_tsv(spark: SparkSession, paths: str | Sequence[str], comment: str | None = None) -> DataFrame:
     """Tab-separated text with a header, every column read as a string."""
-    reader = spark.read.option("sep", "\t").option("header", "true").option("quote", "\u0000")
+    reader = (spark.read.option("sep", "\t").option("header", "true").option("quote", "\u0000")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if comment:
         reader = reader.option("comment", comment)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
