@@ -59,9 +59,10 @@ def explore_variants(spark: SparkSession, root: str) -> DataFrame:
     Sections: ``shape`` (rows, columns, features), ``missing`` (nulls per column),
     ``assembly`` (all values, nulls kept), ``gene_symbol`` (30 first values in code-point
     order), ``clinical_significance`` (15 most frequent) and ``type`` (20 most frequent).
-    The ingested table is persisted once and read by every section.
+    Every section is an aggregate over the same ingested table, so Spark reuses the
+    shuffle of the first-record step across sections (exchange reuse) instead of caching.
     """
-    variants = ingest_variants(spark, root).persist()
+    variants = ingest_variants(spark, root)
     n_cols = len(variants.columns)
     shape = variants.agg(F.count(F.lit(1)).alias("rows")).select(
         F.explode(F.array(
