@@ -310,3 +310,17 @@ def test_manifest_and_preferred_file(spark):
     assert got == {"a": "Unknown", "c": "Aliquot Ensemble Somatic Variant Merging and Masking",
                    "d": "Aliquot Ensemble Somatic Variant Merging and Masking"}
     assert preferred_file(manifest).collect()[0].file_id == "d"
+
+
+def test_union_batches_prefers_earlier_batches(spark):
+    later = variants(spark, [base(1, VariationID=9, row_order=1, ClinicalSignificance="Benign")])
+    earlier = variants(spark, [base(2, VariationID=9, row_order=50)])
+    out = V.keep_first(V.union_batches([earlier, later]), ["VariationID", "Assembly"]).collect()
+    assert [r.AlleleID for r in out] == [2]
+    empty = variants(spark, [])
+    try:
+        V.union_batches([empty, empty])
+    except V.EmptyInputError:
+        pass
+    else:
+        raise AssertionError("no rows at all must fail")

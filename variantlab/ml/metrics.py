@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from variantlab.operators.ordering import one_row
+
 AUC_BUCKETS = 4096
 CLASS_NAMES = {0: "Not pathogenic", 1: "Pathogenic"}
 
@@ -83,7 +85,7 @@ def binary_metrics(pred: DataFrame) -> DataFrame:
         _safe_div(F.lit(2.0) * F.col("precision_pathogenic") * F.col("recall_pathogenic"),
                   F.col("precision_pathogenic") + F.col("recall_pathogenic")),
     )
-    return scores.crossJoin(roc_auc(pred)).select(
+    return one_row(scores, roc_auc(pred)).select(
         "accuracy", "precision_pathogenic", "recall_pathogenic", "f1_pathogenic", "roc_auc",
         F.col("n").cast("long").alias("test_samples"),
     )

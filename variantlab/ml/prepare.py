@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from variantlab.operators.ordering import with_scalars
+
 ROWS_PER_BUCKET = 200_000
 MAX_BUCKET_BITS = 20
 
@@ -100,7 +102,7 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     pos_w = F.when(F.col("_pos") > 0, F.coalesce(F.col("_neg"), F.lit(0)) / F.col("_pos")).otherwise(
         F.raise_error(F.lit("no positive rows: the positive-class weight is undefined"))
     )
-    return counts.crossJoin(totals).select(
+    return with_scalars(counts, totals).select(
         "label", "rows",
         (F.col("_n") / (F.lit(2.0) * F.col("rows"))).alias("weight"),
         pos_w.cast("double").alias("positive_weight"),

@@ -58,3 +58,21 @@ def preview(df: DataFrame, columns: Sequence[str], n: int, order: Sequence[Colum
     if non_null:
         narrow = narrow.dropna()
     return narrow.orderBy(*order).limit(n)
+
+
+def one_row(*parts: DataFrame) -> DataFrame:
+    """Single-row aggregates placed side by side as scalar subqueries (no join).
+
+    Each part must return exactly one row; its columns keep their names.
+    """
+    spark = parts[0].sparkSession
+    packed = [p.select(F.struct(*[F.col(f"`{c}`") for c in p.columns]).alias("_r")).scalar().alias(f"_p{i}")
+              for i, p in enumerate(parts)]
+    row = spark.range(1).select(*packed)
+    return row.select(*[F.col(f"_p{i}").getField(c).alias(c) for i, p in enumerate(parts) for c in p.columns])
+
+
+def with_scalars(df: DataFrame, part: DataFrame) -> DataFrame:
+    """Append the columns of a single-row aggregate to every row of ``df`` (scalar subquery)."""
+    packed = part.select(F.struct(*[F.col(f"`{c}`") for c in part.columns]).alias("_r")).scalar()
+    return df.select("*", *[packed.getField(c).alias(c) for c in part.columns])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from variantlab.operators.ordering import global_rank
+from variantlab.operators.ordering import global_rank, with_scalars
 
 
 def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
@@ -61,7 +61,7 @@ def table_profile(df: DataFrame) -> DataFrame:
     meta = spark.createDataFrame(fields, "position int, column_name string, data_type string")
     n_cols = len(fields)
     rows = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-    return meta.crossJoin(rows).select(
+    return with_scalars(meta, rows).select(
         "position", "column_name", "data_type", "row_count",
         F.lit(n_cols).cast("int").alias("column_count"),
         F.lit(n_cols - 2).cast("int").alias("feature_count"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from variantlab.functions.columns import flag, join_sorted, to_number, truncate_to_long
 from variantlab.functions.vocab import PANEL, TUMOUR_PROJECT
-from variantlab.operators.ordering import global_rank
+from variantlab.operators.ordering import global_rank, one_row
 from variantlab.operators.variants import CLEAN_COLUMNS
 from variantlab.sources.tables import require_columns
 
@@ -124,7 +124,7 @@ def somatic_summary(calls: DataFrame, matches: DataFrame, panel: Sequence[str] =
         F.count_distinct(F.col("VariationID")).alias("matched_unique_variants"),
         F.array_sort(F.collect_set("PrimaryGene")).alias("matched_genes"),
     )
-    return call_stats.crossJoin(match_stats).select(
+    return one_row(call_stats, match_stats).select(
         F.lit(project).alias("tcga_project"),
         F.array(*[F.lit(g) for g in sorted(panel)]).alias("selected_cancer_genes"),
         F.col("tcga_filtered_mutation_rows").cast("long"),

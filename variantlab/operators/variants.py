@@ -65,6 +65,28 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "row_order") ->
     return out.select(*[F.col(k) for k in keys], "_first.*").select(*df.columns)
 
 
+class EmptyInputError(ValueError):
+    """Raised when no batch of the input holds a qualifying row."""
+
+
+def union_batches(frames: Sequence[DataFrame], order: str = "row_order") -> DataFrame:
+    """UNION ALL of filtered batches in arrival order; no rows at all is an error.
+
+    The batch number leads the row order: ``order`` becomes ``batch * 2**40 + order``
+    (orders within a batch stay below 2**40), so first-record selection over the union
+    prefers earlier batches. The emptiness check is one small job.
+    """
+    if not frames:
+        raise EmptyInputError("no batches given")
+    out = None
+    for i, frame in enumerate(frames):
+        tagged = frame.withColumn("_batch", F.lit(i).cast("long"))
+        out = tagged if out is None else out.unionByName(tagged)
+    if out.isEmpty():
+        raise EmptyInputError("no batch holds a qualifying row")
+    return out.withColumn(order, F.col("_batch") * F.lit(1 << 40) + F.col(order)).drop("_batch")
+
+
 def ingest_variants(raw: DataFrame, panel: Sequence[str] = PANEL, assembly: str = "GRCh38") -> DataFrame:
     """Panel, assembly and classification filters, then the first row per variant."""
     require_columns(raw, VARIANT_COLUMNS, "clinical variant table")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from variantlab.functions.columns import normalize_symbol
 from variantlab.functions.vocab import PREFERRED_WORKFLOW
 from variantlab.operators import annotate as A
+from variantlab.operators.ordering import one_row
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.sources import responses as R
@@ -142,7 +143,7 @@ def hgnc_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("variant_rows"),
         F.count(F.when(F.col("HasHGNCAnnotation") == 1, 1)).alias("annotated_rows"),
     )
-    return genes.crossJoin(rows).select(
+    return one_row(genes, rows).select(
         F.col("approved_genes").cast("long"), F.col("variant_rows").cast("long"),
         F.col("annotated_rows").cast("long"),
         A.rate(F.col("annotated_rows"), F.col("variant_rows")).alias("annotation_rate"),
@@ -159,7 +160,7 @@ def intogen_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("IsIntOGenDriver") == 1, 1)).alias("driver_variant_rows"),
         F.count_distinct(F.when(F.col("IsIntOGenDriver") == 1, F.col("PrimaryGene"))).alias("matched_genes"),
     )
-    return raw.crossJoin(drivers).crossJoin(genes).crossJoin(variants).select(
+    return one_row(raw, drivers, genes, variants).select(
         *[F.col(c).cast("long") for c in ("raw_rows", "driver_rows", "driver_gene_rows", "variant_rows",
                                           "driver_variant_rows")],
         A.rate(F.col("driver_variant_rows"), F.col("variant_rows")).alias("driver_variant_fraction"),
@@ -186,7 +187,7 @@ def civic_coverage(spark: SparkSession, root: str) -> DataFrame:
     rows = A.enrich_civic(clean, records).agg(
         F.count(F.lit(1)).alias("rows_after_join"), F.count("civic_id").alias("rows_with_civic")
     )
-    return requested.crossJoin(answered).crossJoin(rows).select(
+    return one_row(requested, answered, rows).select(
         *[F.col(c).cast("long") for c in ("genes_requested", "genes_answered", "rows_after_join", "rows_with_civic")]
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from variantlab.ml import prepare as M
 from variantlab.operators import annotate as A
 from variantlab.operators import features as FE
+from variantlab.operators.ordering import one_row
 from variantlab.plans import annotation as annotation_sql
 from variantlab.plans.annotation import clean_hgnc, driver_genes
 from variantlab.functions.vocab import TARGET_NEGATIVE_LABELS, TARGET_POSITIVE_LABELS
@@ -110,7 +111,7 @@ def feature_metadata(spark: SparkSession, root: str, output_file: str | None = N
             "target_distribution"),
         F.sum("n").cast("long").alias("final_rows"),
     )
-    return original.crossJoin(dist).select(
+    return one_row(original, dist).select(
         F.lit(table_path(root, "clinvar_variants")).alias("input_file"),
         F.lit(output_file).cast("string").alias("output_file"),
         "original_rows",
