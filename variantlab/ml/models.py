@@ -42,7 +42,7 @@ def train_logistic(train: DataFrame, features: Sequence[str], label: str, weight
                    c: float = 1.0, max_iter: int = 2000):
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, weightCol=weight, regParam=1.0 / (c * sum_weights),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-8,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6,
     )
     return lr.fit(assemble(train, features))
 

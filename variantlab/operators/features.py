@@ -109,35 +109,35 @@ def binary_target(clean: DataFrame) -> DataFrame:
 # --- one-hot indicators ---------------------------------------------------------------------
 
 
-def one_hot_levels(df: DataFrame, columns: Sequence[str] = ONE_HOT_SOURCES) -> DataFrame:
-    """Indicator columns per source column: distinct non-null values in code-point order.
+def fitted_levels(df: DataFrame, columns: Sequence[str] = ONE_HOT_SOURCES) -> list[tuple[str, str]]:
+    """The one-hot levels as (column, level) pairs, in column then code-point order.
 
-    One aggregate pass collects each column's distinct values; the result is bounded by
-    the columns' cardinality (genes, types, chromosomes), not by the row count.
+    One aggregate pass collects each column's distinct non-null values (combined
+    map-side); the result is fitted state bounded by the columns' cardinality (genes,
+    variant types, chromosomes), not by the row count.
     """
-    sets = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns])
-    parts = []
-    for i, c in enumerate(columns):
-        parts.append(sets.select(F.lit(i).alias("_src"), F.lit(c).alias("source_column"),
-                                 F.posexplode(F.col(c)).alias("_pos", "level")))
-    levels = parts[0]
-    for p in parts[1:]:
-        levels = levels.unionByName(p)
-    from pyspark.sql import Window
-
-    # The level table is bounded by the columns' cardinality, so one ordered window is small.
-    order = Window.orderBy("_src", "_pos")
-    return levels.select(
-        F.row_number().over(order).cast("int").alias("position"),
-        "source_column", "level",
-        F.concat(F.col("source_column"), F.lit("_"), F.col("level")).alias("feature_name"),
-    )
+    row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns]).first()
+    return [(c, v) for c in columns for v in (row[c] or [])]
 
 
-def fitted_levels(df: DataFrame, columns: Sequence[str] = ONE_HOT_SOURCES) -> list[tuple[str, str]]:
-    """The one-hot levels as (column, level) pairs: fitted state, bounded by cardinality."""
-    rows = one_hot_levels(df, columns).orderBy("position").collect()
-    return [(r["source_column"], r["level"]) for r in rows]
+def fitted_levels_and_counts(df: DataFrame, columns: Sequence[str], label: str
+                             ) -> tuple[list[tuple[str, str]], dict[int, int]]:
+    """One-hot levels and rows per 0/1 label value from a single aggregate pass."""
+    row = df.agg(
+        *[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in columns],
+        F.count_if(F.col(label) == 0).alias("_n0"),
+        F.count_if(F.col(label) == 1).alias("_n1"),
+    ).first()
+    levels = [(c, v) for c in columns for v in (row[c] or [])]
+    counts = {k: int(row[f"_n{k}"]) for k in (0, 1) if row[f"_n{k}"]}
+    return levels, counts
+
+
+def one_hot_levels(df: DataFrame, columns: Sequence[str] = ONE_HOT_SOURCES) -> DataFrame:
+    """Indicator columns per source column: distinct non-null values in code-point order."""
+    levels = fitted_levels(df, columns)
+    rows = [(i + 1, c, v, f"{c}_{v}") for i, (c, v) in enumerate(levels)]
+    return df.sparkSession.createDataFrame(rows, "position int, source_column string, level string, feature_name string")
 
 
 def one_hot(df: DataFrame, levels: Sequence[tuple[str, str]], drop: bool = True) -> DataFrame:

@@ -8,12 +8,13 @@ a third of the rows is reduced inside each map task before the shuffle).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantlab.functions.columns import flag, raw_tokens, strip, tokens
+from variantlab.functions.columns import WHITESPACE_CLASS, flag, raw_tokens, strip
 from variantlab.functions.vocab import (
     BENIGN_LABELS,
     CONFLICTING_MARKER,
@@ -94,10 +95,20 @@ def ingest_variants(raw: DataFrame, panel: Sequence[str] = PANEL, assembly: str
     return keep_first(selected, ["VariationID", "Assembly"])
 
 
+def has_token(symbols: Column, gene: str) -> Column:
+    """The ';' list holds ``gene`` as a whole token once surrounding whitespace is ignored.
+
+    A cheap substring test guards the regular expression, so long copy-number gene lists
+    are scanned once per panel gene instead of being split and stripped token by token.
+    """
+    ws = WHITESPACE_CLASS
+    pattern = f"(^|;){ws}*{re.escape(gene)}{ws}*(;|$)"
+    return symbols.contains(gene) & symbols.rlike(pattern)
+
+
 def primary_gene(symbols: Column, panel: Sequence[str] = PANEL) -> Column:
     """First panel gene, in panel order, among the stripped ';' tokens; else null."""
-    toks = tokens(symbols)
-    return F.get(F.filter(panel_array(panel), lambda g: F.array_contains(toks, g)), 0)
+    return F.coalesce(*[F.when(has_token(symbols, g), F.lit(g)) for g in panel])
 
 
 def significance_class(significance: Column) -> Column:

@@ -58,17 +58,16 @@ def prepare_v1(spark: SparkSession, root: str, test_size: float = 0.2, seed: int
     if key in _PREPARED:
         return _PREPARED[key]
     clean = preprocess_variants(spark, root)
-    levels = FE.fitted_levels(clean)
+    levels, counts = FE.fitted_levels_and_counts(clean, FE.ONE_HOT_SOURCES, LABEL)
     table = FE.features_v1(clean, levels)
     features = FE.NUMERIC_V1 + [f"{c}_{v}" for c, v in levels]
     table = M.fill_zero(table, features)
-    split = M.stratified_split(table, LABEL, ID, test_size, seed)
+    split = M.stratified_split(table, LABEL, ID, test_size, seed, counts)
     path = scratch_path(spark, "features-v1-split")
     write_stage(split, path)
-    stored = spark.read.parquet(path)
-    counts = M.class_counts(stored.filter(F.col("split") == "train"), LABEL)
-    weights = M.balanced_weights(counts)
-    prepared = Prepared(path, features, counts, weights)
+    # The split is exact, so the training rows per class are the quotas themselves.
+    train_counts = M.split_quotas(counts, test_size)
+    prepared = Prepared(path, features, train_counts, M.balanced_weights(train_counts))
     _PREPARED[key] = prepared
     return prepared
 
@@ -225,16 +224,16 @@ def quick_classifier(spark: SparkSession, root: str, test_size: float = 0.3, see
     rows, the row's own content (hashed) is its identifier for the seeded split.
     """
     table = quick_table(preprocess_variants(spark, root))
-    levels = FE.fitted_levels(table, ["Gene", "VariantType"])
+    levels, all_counts = FE.fitted_levels_and_counts(table, ["Gene", "VariantType"], LABEL)
     numeric = ["VariantLength", "NumberSubmitters", "HasExpertReview"]
     encoded = FE.one_hot(table, levels)
     features = numeric + [f"{c}_{v}" for c, v in levels]
-    split = M.stratified_split(encoded, LABEL, "_row_id", test_size, seed)
+    split = M.stratified_split(encoded, LABEL, "_row_id", test_size, seed, all_counts)
     path = scratch_path(spark, "quick-classifier-split")
     write_stage(split, path)
     stored = spark.read.parquet(path)
     train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
-    counts = M.class_counts(train, LABEL)
+    counts = M.split_quotas(all_counts, test_size)
     scaling = M.fitted_scaling(train, features)
     weighted = M.with_weights(M.standardize(train, scaling), LABEL, M.balanced_weights(counts))
     model = MD.train_logistic(weighted, features, LABEL, "weight", float(sum(counts.values())))
