@@ -211,12 +211,18 @@ def panel_gene_comutation(calls: DataFrame) -> DataFrame:
     return pairs.groupBy("gene_a", "gene_b").agg(F.count(F.lit(1)).cast("long").alias("samples"))
 
 
-def approx_samples_per_gene(mutations: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct samples per gene (relative error ``rsd``)."""
+def approx_samples_per_gene(mutations: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Estimated distinct samples per gene from a mergeable HyperLogLog sketch.
+
+    ``hll_sketch_agg`` builds one sketch per gene map-side and merges them in the shuffle,
+    so a hot gene never gathers its rows; small sets are kept as exact coupon lists, and
+    with ``lg_config_k = 16`` the relative standard error of large counts is about 0.4%.
+    """
+    sketch = F.hll_sketch_agg(F.col("Tumor_Sample_Barcode"), lg_config_k)
     return (
         mutations.filter(F.col("Hugo_Symbol").isNotNull())
         .groupBy("Hugo_Symbol")
-        .agg(F.approx_count_distinct("Tumor_Sample_Barcode", rsd).cast("double").alias("samples_estimate"))
+        .agg(F.round(F.hll_sketch_estimate(sketch)).cast("double").alias("samples_estimate"))
     )
 
 

@@ -11,6 +11,7 @@ from variantlab.operators import annotate as A
 from variantlab.operators.ordering import one_row
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
+from variantlab.plans.sql_parts import GDC_HITS_CTE
 from variantlab.sources import responses as R
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import load_table
@@ -453,13 +454,6 @@ SELECT * FROM (
     locus_type AS value, count(*) AS count
   FROM hgnc GROUP BY locus_type) WHERE rank <= 15"""
 
-GDC_HITS_CTE = """hits AS (
-  SELECT page, pos, json_extract(j, '$.data.hits[' || pos || ']') AS hit FROM (
-    SELECT page, try_cast(body AS JSON) AS j,
-      unnest(range(CAST(coalesce(json_array_length(try_cast(body AS JSON), '$.data.hits'), 0) AS BIGINT))) AS pos
-    FROM gdc_file_pages WHERE status = 200)
-)"""
-
 GDC_FILE_MANIFEST_SQL = f"""WITH {GDC_HITS_CTE}
 SELECT json_extract_string(hit, '$.file_id') AS file_id, json_extract_string(hit, '$.file_name') AS file_name,
   try_cast(json_extract(hit, '$.file_size') AS BIGINT) AS file_size, json_extract_string(hit, '$.md5sum') AS md5sum,

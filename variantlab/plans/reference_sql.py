@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
         "somatic_hotspots_top": somatic.SOMATIC_HOTSPOTS_TOP_SQL,
         "panel_gene_comutation": somatic.PANEL_GENE_COMUTATION_SQL,
         "panel_gene_evidence": somatic.PANEL_GENE_EVIDENCE_SQL,
+        "maf_file_mutation_counts": somatic.MAF_FILE_MUTATION_COUNTS_SQL,
         "clean_hgnc": annotation.CLEAN_HGNC_SQL,
         "clean_intogen": annotation.CLEAN_INTOGEN_SQL,
         "driver_genes": annotation.DRIVER_GENES_SQL,

@@ -10,6 +10,7 @@ from variantlab.operators import somatic as S
 from variantlab.operators.variants import CLEAN_COLUMNS
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
+from variantlab.plans.sql_parts import GDC_HITS_CTE
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.responses import file_listing
 from variantlab.sources.tables import load_table
@@ -91,7 +92,7 @@ def panel_gene_comutation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_samples_per_gene(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct tumour samples per gene (HyperLogLog++, about 1% error)."""
+    """Estimated distinct tumour samples per gene (mergeable HyperLogLog sketch)."""
     return S.approx_samples_per_gene(mutations(spark, root))
 
 
@@ -237,3 +238,19 @@ SELECT g.gene,
   (SELECT count(DISTINCT VariationID) FROM matches WHERE PrimaryGene = g.gene) AS matched_variants,
   CASE WHEN EXISTS (SELECT 1 FROM cleaned_drivers WHERE SYMBOL = g.gene AND SYMBOL <> '') THEN 1 ELSE 0 END AS is_driver
 FROM (SELECT unnest({Q.PANEL_LIST}) AS gene) g"""
+
+MAF_FILE_MUTATION_COUNTS_SQL = f"""WITH {GDC_HITS_CTE},
+listing AS (
+  SELECT file_id, file_name, file_size, data_format FROM (
+    SELECT json_extract_string(hit, '$.file_id') AS file_id, json_extract_string(hit, '$.file_name') AS file_name,
+      try_cast(json_extract(hit, '$.file_size') AS BIGINT) AS file_size,
+      json_extract_string(hit, '$.data_format') AS data_format,
+      row_number() OVER (PARTITION BY json_extract_string(hit, '$.file_id') ORDER BY page, pos) AS _rn
+    FROM hits) WHERE _rn = 1
+),
+per_file AS (
+  SELECT file_id, count(*) AS mutation_rows, count(DISTINCT Tumor_Sample_Barcode) AS samples
+  FROM tumour_mutations GROUP BY file_id
+)
+SELECT p.file_id, p.mutation_rows, p.samples, l.file_name, l.file_size, l.data_format
+FROM per_file p LEFT JOIN listing l ON p.file_id IS NOT DISTINCT FROM l.file_id"""

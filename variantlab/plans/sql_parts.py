@@ -34,8 +34,17 @@ def truncated(x: str) -> str:
 
 
 def normalize_symbol(x: str) -> str:
-    return f"upper({strip(f'coalesce({x}, {chr(39)}{chr(39)})')})"
+    return "upper(" + strip(f"coalesce({x}, '')") + ")"
 
 
 def flag(predicate: str) -> str:
     return f"(CASE WHEN {predicate} THEN 1 ELSE 0 END)"
+
+
+# Every file record of every status-200 file-search page, with its page and position.
+GDC_HITS_CTE = """hits AS (
+  SELECT page, pos, json_extract(j, '$.data.hits[' || pos || ']') AS hit FROM (
+    SELECT page, try_cast(body AS JSON) AS j,
+      unnest(range(CAST(coalesce(json_array_length(try_cast(body AS JSON), '$.data.hits'), 0) AS BIGINT))) AS pos
+    FROM gdc_file_pages WHERE status = 200)
+)"""
