@@ -55,3 +55,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = sorted(S.somatic_recurrence(S.somatic_calls(calls.coalesce(1))).collect())
     b = sorted(S.somatic_recurrence(S.somatic_calls(calls.repartition(7))).collect())
     assert a == b
+
+
+def test_hotspots_keep_top_rows_before_the_shuffle(spark, sf0001):
+    plan = plan_of(somatic.somatic_hotspots_top(spark, sf0001))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_recurrence_combines_before_each_shuffle(spark, sf0001):
+    plan = plan_of(somatic.somatic_recurrence(spark, sf0001))
+    assert plan.count("partial_count") >= 2

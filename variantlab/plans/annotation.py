@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlab.functions.columns import normalize_symbol
-from variantlab.functions.vocab import PREFERRED_WORKFLOW
+from variantlab.functions.vocab import PREFERRED_WORKFLOW, TUMOUR_PROJECT
 from variantlab.operators import annotate as A
 from variantlab.operators.ordering import one_row
 from variantlab.plans import sql_parts as Q
@@ -463,7 +463,7 @@ WHERE json_extract_string(hit, '$.access') = 'open'
   AND json_extract_string(hit, '$.data_category') = 'Simple Nucleotide Variation'
   AND json_extract_string(hit, '$.data_type') = 'Masked Somatic Mutation'
   AND json_extract_string(hit, '$.data_format') = 'MAF'
-  AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), 'TCGA-BRCA')"""
+  AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), '{TUMOUR_PROJECT}')"""
 
 PREFERRED_MAF_FILE_SQL = f"""WITH {GDC_HITS_CTE},
 manifest AS (
@@ -476,7 +476,7 @@ manifest AS (
     AND json_extract_string(hit, '$.data_category') = 'Simple Nucleotide Variation'
     AND json_extract_string(hit, '$.data_type') = 'Masked Somatic Mutation'
     AND json_extract_string(hit, '$.data_format') = 'MAF'
-    AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), 'TCGA-BRCA')
+    AND list_contains(json_extract_string(hit, '$.cases[*].project.project_id'), '{TUMOUR_PROJECT}')
 )
 SELECT file_id, file_name, file_size, md5sum, workflow_type FROM manifest
 ORDER BY (workflow_type = '{PREFERRED_WORKFLOW}') DESC, coalesce(file_size, 0) DESC, page, pos LIMIT 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.functions.vocab import PANEL
+from variantlab.functions.vocab import PANEL, TUMOUR_PROJECT
 from variantlab.operators import somatic as S
 from variantlab.operators.variants import CLEAN_COLUMNS
 from variantlab.plans import sql_parts as Q
@@ -192,7 +192,7 @@ SELECT row_number() OVER (ORDER BY TCGA_SampleCount DESC, NumberSubmitters DESC
 FROM matches"""
 
 SOMATIC_SUMMARY_SQL = f"""WITH {INTEGRATION_CTE}
-SELECT 'TCGA-BRCA' AS tcga_project, list_sort({Q.PANEL_LIST}) AS selected_cancer_genes,
+SELECT '{TUMOUR_PROJECT}' AS tcga_project, list_sort({Q.PANEL_LIST}) AS selected_cancer_genes,
   (SELECT count(*) FROM calls) AS tcga_filtered_mutation_rows,
   (SELECT count(DISTINCT Tumor_Sample_Barcode) FROM calls) AS tcga_unique_samples,
   (SELECT count(*) FROM matches) AS clinvar_tcga_exact_matches,

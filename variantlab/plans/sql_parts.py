@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL statements (DuckDB dialect).
+"""Building blocks for the jobs' SQL statements of expected results (DuckDB dialect).
 
-The reference statements restate what a job returns in plain SQL over the input tables,
+Each statement restates what a job returns in plain SQL over the input tables,
 independently of the Spark code, so tests can compare the two. These helpers spell the
 shared rules (whitespace stripping, lenient numbers, the gene panel) once.
 """

@@ -27,3 +27,13 @@ def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFra
     rest = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in rest])).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def compact(spark: SparkSession, table: str, keys: Sequence[str], out: str) -> DataFrame:
+    """Rewrite the current view of an upsert log as one plain table at ``out``.
+
+    Readers can switch to ``out`` while new micro-batches keep appending to ``table``;
+    ``out`` must be a new path (it is written, never cleared).
+    """
+    read_latest(spark, table, keys).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
