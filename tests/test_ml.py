@@ -182,3 +182,17 @@ def test_class_weights_require_positive_rows(spark):
     got = {r.label: (r.weight, r.positive_weight) for r in M.class_weights(ok, "IsPathogenic").collect()}
     assert got == {0: (4 / 6, 3.0), 1: (2.0, 3.0)}
     assert F is not None
+
+
+def test_roc_auc_exact_for_crowded_scores(spark):
+    rng = np.random.default_rng(5)
+    scores = 0.5 + rng.integers(0, 3000, size=5000) * 1e-9  # many distinct, tightly packed scores
+    labels = (rng.random(5000) < 0.4).astype(int)
+    rows = [(i, int(y), 0, float(s)) for i, (s, y) in enumerate(zip(scores, labels))]
+    df = spark.createDataFrame(rows, MD.PREDICTION_SCHEMA)
+    pos = np.sort(scores[labels == 1])
+    neg = np.sort(scores[labels == 0])
+    below = np.searchsorted(neg, pos, side="left")
+    ties = np.searchsorted(neg, pos, side="right") - below
+    want = (below + 0.5 * ties).sum() / (len(pos) * len(neg))
+    assert math.isclose(MT.roc_auc(df).collect()[0].roc_auc, want, rel_tol=1e-12)

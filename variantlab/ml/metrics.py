@@ -4,13 +4,14 @@ Input: a predictions frame with ``Actual`` (0/1), ``Predicted`` (0/1) and
 ``PathogenicProbability`` in [0, 1]. Every metric is an aggregate over it.
 
 The exact ROC area needs, for each distinct score, the negatives scored below it. That is
-a running sum in score order; to keep it distributed, scores are bucketed by range
-(probabilities lie in [0, 1]), the running sum is taken inside each bucket's window and
-shifted by the negatives of all lower buckets (a table of one row per bucket).
+a running sum in score order; to keep it distributed, distinct scores are bucketed at
+approximate quantiles, the running sum is taken inside each bucket's window and shifted
+by the negatives of all lower buckets (a table of one row per bucket).
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,19 +50,31 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
 
 
 def roc_auc(pred: DataFrame, score: str = "PathogenicProbability", label: str = "Actual") -> DataFrame:
-    """Exact area under the ROC curve, ties counting half; null with a single class."""
+    """Exact area under the ROC curve, ties counting half; null with a single class.
+
+    Rows are first reduced to one per distinct score. The distinct scores are cut into
+    buckets of about equal size at approximate quantiles (edges from Spark's quantile
+    sketch, placed by a binary search), so even scores crowded into a narrow range spread
+    over many tasks; each bucket's window adds the negatives below a score within the
+    bucket to the negatives of all lower buckets.
+    """
     s = F.col(score).cast("double")
     per_score = pred.groupBy(s.alias("_s")).agg(
         F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")
     )
-    bucket = F.least(F.greatest(F.floor(F.col("_s") * AUC_BUCKETS), F.lit(0)), F.lit(AUC_BUCKETS)).cast("long")
-    per_score = per_score.withColumn("_b", bucket)
+    probs = [i / AUC_BUCKETS for i in range(1, AUC_BUCKETS)]
+    edges = sorted({e for e in per_score.approxQuantile("_s", probs, 1.0 / (4 * AUC_BUCKETS)) if e is not None})
+    splits = [-float("inf")] + edges + [float("inf")]
+    if len(splits) < 3:
+        splits = [-float("inf"), 0.0, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_bd", handleInvalid="keep").transform(per_score)
+    per_score = bucketed.withColumn("_b", F.col("_bd").cast("long")).drop("_bd")
     below_in_bucket = F.coalesce(F.sum("_neg").over(
         Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     bucket_neg = per_score.groupBy("_b").agg(F.sum("_neg").alias("_bn"))
     offsets = bucket_neg.select("_b", F.coalesce(F.sum("_bn").over(
         Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    # One row per score bucket (at most AUC_BUCKETS + 1), so the offsets are broadcast.
+    # One row per bucket (at most AUC_BUCKETS + 1), so the offsets are broadcast.
     ranked = per_score.withColumn("_below", below_in_bucket).join(F.broadcast(offsets), "_b")
     pairs = F.col("_pos") * (F.col("_off") + F.col("_below") + F.col("_neg") / F.lit(2.0))
     totals = ranked.agg(F.sum(pairs).alias("_w"), F.sum("_pos").alias("P"), F.sum("_neg").alias("N"))
