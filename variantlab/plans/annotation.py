@@ -12,6 +12,7 @@ from variantlab.operators.ordering import one_row
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.plans.sql_parts import GDC_HITS_CTE
+from variantlab.session import checkpoint_dir
 from variantlab.sources import responses as R
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import load_table
@@ -116,10 +117,13 @@ def duplicate_annotation_keys(spark: SparkSession, root: str) -> DataFrame:
 def annotate_variants(spark: SparkSession, root: str) -> DataFrame:
     """Clean variants with nomenclature, driver, coordinate and description annotations.
 
-    The many-to-one guard runs first as its own action; then four joins against small,
-    deduplicated gene tables build one wide row per variant (per description record).
+    The clean variants are stored once (reliable checkpoint) because both the
+    many-to-one guard, which runs first as its own action, and the joins read them; then
+    four joins against small, deduplicated gene tables build one wide row per variant
+    (per description record).
     """
-    clean = preprocess_variants(spark, root)
+    checkpoint_dir(spark)
+    clean = preprocess_variants(spark, root).checkpoint(eager=True)
     hgnc = clean_hgnc(spark, root)
     drivers = driver_genes(spark, root)
     lookup = A.ensembl_lookup(clean, ensembl_records(spark, root))

@@ -14,6 +14,7 @@ from variantlab.plans.annotation import clean_hgnc, driver_genes
 from variantlab.functions.vocab import TARGET_NEGATIVE_LABELS, TARGET_POSITIVE_LABELS
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
+from variantlab.session import checkpoint_dir
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import table_path
 
@@ -88,7 +89,15 @@ def sanitize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _features_v2_parts(spark: SparkSession, root: str):
+    """The sanitised candidates (stored once) and the kept and removed feature names.
+
+    The sanitised table is written with a reliable checkpoint before the constant-column
+    pass, so the fitting pass and the output read the same stored rows instead of running
+    the whole join pipeline twice.
+    """
+    checkpoint_dir(spark)
     sanitized = FE.sanitize_features(_v2_inputs(spark, root), keep=("VariationID", "AlleleID", "PrimaryGene"))
+    sanitized = sanitized.checkpoint(eager=True)
     feats = FE.present_candidates(sanitized)
     flags = FE.constant_features(sanitized, feats).orderBy("position").collect()
     kept = [r["feature"] for r in flags if not r["removed"]]
