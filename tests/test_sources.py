@@ -83,3 +83,17 @@ def test_stage_csv_round_trip_keeps_quotes_and_spaces(spark, scratch_dir):
     back = read_stage(spark, f"{scratch_dir}/stage", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert F is not None
+
+
+def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):
+    table = load_table(spark, sf001, "clinvar_variants")
+    dump = table.repartitionByRange(3, "row_order").sortWithinPartitions("row_order").drop("row_order") \
+        .withColumnRenamed("AlleleID", "#AlleleID")
+    dump.write.mode("overwrite").option("sep", "\t").option("header", "true").option("nullValue", "") \
+        .option("quote", "\u0000").option("ignoreLeadingWhiteSpace", "false") \
+        .option("ignoreTrailingWhiteSpace", "false").option("maxRecordsPerFile", 2000).csv(f"{scratch_dir}/dump")
+    back = read_clinvar(spark, f"{scratch_dir}/dump")
+    got = [(r.row_order, r.AlleleID, r.Assembly) for r in back.orderBy("row_order").collect()]
+    want = [(r.AlleleID, r.Assembly) for r in table.orderBy("row_order").collect()]
+    assert [g[0] for g in got] == list(range(len(want)))
+    assert [g[1:] for g in got] == want

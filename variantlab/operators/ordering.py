@@ -76,3 +76,30 @@ def with_scalars(df: DataFrame, part: DataFrame) -> DataFrame:
     """Append the columns of a single-row aggregate to every row of ``df`` (scalar subquery)."""
     packed = part.select(F.struct(*[F.col(f"`{c}`") for c in part.columns]).alias("_r")).scalar()
     return df.select("*", *[packed.getField(c).alias(c) for c in part.columns])
+
+
+def file_line_order(df: DataFrame, name: str = "row_order") -> DataFrame:
+    """Number the rows of a file scan 0, 1, 2, ... in file-path order, then line order.
+
+    No sort of the rows is needed: every input split (file and block offset) is read by
+    one task in line order, so a row's position inside its split is its
+    ``monotonically_increasing_id`` minus the split's smallest id. One small aggregate
+    gives each split's row count, and a window over the splits (one row per split, about
+    input size / split size rows) turns the counts into starting offsets, which are
+    broadcast back. Must be applied directly to a file scan, before any shuffle.
+    """
+    scanned = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_f"),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.monotonically_increasing_id().alias("_m"),
+    )
+    splits = scanned.groupBy("_f", "_blk").agg(F.min("_m").alias("_m0"), F.count(F.lit(1)).alias("_n"))
+    offsets = splits.select(
+        "_f", "_blk", "_m0",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_f", "_blk").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_off"),
+    )
+    numbered = scanned.join(F.broadcast(offsets), ["_f", "_blk"], "inner")
+    return numbered.withColumn(name, (F.col("_off") + F.col("_m") - F.col("_m0")).cast("long")).drop(
+        "_f", "_blk", "_m", "_m0", "_off")

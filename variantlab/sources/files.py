@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from variantlab.operators.ordering import global_rank
+from variantlab.operators.ordering import file_line_order
 from variantlab.sources.tables import (
     CLINVAR_SCHEMA,
     HGNC_SCHEMA,
@@ -62,21 +62,15 @@ def read_tsv(spark: SparkSession, paths: str | Sequence[str], comment: str | Non
 def read_clinvar(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The clinical variant dump: keeps the 19 named columns, '#AlleleID' renamed to AlleleID.
 
-    Input order is preserved as ``row_order`` from the file path, the block offset and the
-    row's position, assigned at the scan before any shuffle.
+    Input order is kept as ``row_order``: the line number across the files in path order,
+    assigned at the scan before any shuffle (``file_line_order``).
     """
     raw = read_tsv(spark, paths)
     if "#AlleleID" in raw.columns:
         raw = raw.withColumnRenamed("#AlleleID", "AlleleID")
     fields = [f for f in CLINVAR_SCHEMA.fields if f.name != "row_order"]
     require_columns(raw, [f.name for f in fields], "clinical variant file")
-    scanned = raw.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    ordered = global_rank(scanned, [F.col("_file"), F.col("_block"), F.col("_pos")], "row_order")
+    ordered = file_line_order(raw, "row_order")
     return ordered.select(*[_typed(f.name, f.dataType) for f in fields], "row_order")
 
 
@@ -95,8 +89,8 @@ def read_hgnc(spark: SparkSession, path: str) -> DataFrame:
     raw = read_tsv(spark, path)
     fields = [f for f in HGNC_SCHEMA.fields if f.name != "row_order"]
     require_columns(raw, [f.name for f in fields], "gene nomenclature file")
-    return raw.select(*[_typed(f.name, f.dataType) for f in fields],
-                      F.monotonically_increasing_id().alias("row_order"))
+    ordered = file_line_order(raw, "row_order")
+    return ordered.select(*[_typed(f.name, f.dataType) for f in fields], "row_order")
 
 
 def read_intogen(spark: SparkSession, root: str, file_name: str = "Compendium_Cancer_Genes.tsv") -> DataFrame:
