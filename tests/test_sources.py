@@ -97,3 +97,28 @@ def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):
     want = [(r.AlleleID, r.Assembly) for r in table.orderBy("row_order").collect()]
     assert [g[0] for g in got] == list(range(len(want)))
     assert [g[1:] for g in got] == want
+
+
+def test_maf_compression_is_decided_by_content(spark, scratch_dir):
+    import gzip
+    import os
+
+    header = ["Hugo_Symbol", "Chromosome", "Start_Position", "End_Position", "Reference_Allele",
+              "Tumor_Seq_Allele2", "Variant_Classification", "Variant_Type", "Tumor_Sample_Barcode"]
+    # Made-up mutation lines for the test.
+    text = "\n".join(["#version 2.4", "\t".join(header),
+                      "\t".join(["TP53", "chr17", "100", "100", "C", "T", "Silent", "SNP", "S1"]),
+                      "\t".join(["ATM", "chr11", "200", "200", "G", "A", "Missense_Mutation", "SNP", "S2"])]) + "\n"
+    folder = os.path.join(scratch_dir, "maf")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "a.maf.gz"), "wt") as fh:  # named and compressed
+        fh.write(text)
+    with gzip.open(os.path.join(folder, "b.maf"), "wt") as fh:  # compressed, misnamed
+        fh.write(text)
+    with open(os.path.join(folder, "c.maf.gz"), "w") as fh:  # plain, misnamed
+        fh.write(text)
+    with open(os.path.join(folder, "d.maf"), "w") as fh:  # plain, named
+        fh.write(text)
+    rows = read_maf(spark, folder).collect()
+    assert len(rows) == 8
+    assert sorted({(r.Hugo_Symbol, r.End_Position) for r in rows}) == [("ATM", 200), ("TP53", 100)]

@@ -3,10 +3,10 @@
 Raw sources arrive as tab-separated text (the clinical variant dump, mutation annotation
 files, nomenclature and driver tables). They are read as strings with a header, the
 declared columns are selected by name, pandas-style missing-value tokens are nulled and
-the values cast by name (never by position). Compression follows Spark's codec-by-suffix
-rule (``.gz``); gzip text is not splittable, so a large dump should be landed once as
-Parquet and read from there. Stages are written with Spark's writers, replacing earlier
-output.
+the values cast by name (never by position). Mutation files are checked for the gzip
+magic bytes, so a misnamed file is still decoded; gzip text is not splittable, so a large
+dump should be landed once as Parquet and read from there. Stages are written with
+Spark's writers, replacing earlier output.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from variantlab.operators.ordering import file_line_order
+from variantlab.session import ship_package
 from variantlab.sources.tables import (
     CLINVAR_SCHEMA,
     HGNC_SCHEMA,
@@ -74,12 +75,97 @@ def read_clinvar(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return ordered.select(*[_typed(f.name, f.dataType) for f in fields], "row_order")
 
 
+GZIP_MAGIC = (0x1F, 0x8B)
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Data files behind paths, globs or folders (hidden '_' and '.' files skipped)."""
+    out = []
+    for p in [paths] if isinstance(paths, str) else paths:
+        hpath, fs = _hadoop_fs(spark, p)
+        for status in fs.globStatus(hpath) or []:
+            if status.isDirectory():
+                it = fs.listFiles(status.getPath(), True)
+                while it.hasNext():
+                    out.append(it.next().getPath().toString())
+            else:
+                out.append(status.getPath().toString())
+    return sorted(f for f in out if not f.rsplit("/", 1)[-1].startswith(("_", ".")))
+
+
+def is_gzip(spark: SparkSession, path: str) -> bool:
+    """True when the file starts with the gzip magic bytes (read on the driver: two bytes)."""
+    hpath, fs = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return (stream.read(), stream.read()) == GZIP_MAGIC
+    finally:
+        stream.close()
+
+
+def _decode_text_files(spark: SparkSession, files: list[str], comment: str, columns: list[str]) -> DataFrame:
+    """Tab-separated files whose compression does not match their name.
+
+    Spark picks the codec from the suffix, so these are read as bytes and decoded by
+    content in executor tasks, one file per task (gzip cannot be split in any case).
+    """
+    import gzip
+    import io
+
+    import pandas as pd
+
+    def decode(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                raw = bytes(content)
+                stream = gzip.GzipFile(fileobj=io.BytesIO(raw)) if raw[:2] == bytes(GZIP_MAGIC) else io.BytesIO(raw)
+                header, rows = None, []
+                for line in io.TextIOWrapper(stream, encoding="utf-8"):
+                    line = line.rstrip("\r\n")
+                    if line.startswith(comment) or not line:
+                        continue
+                    fields = line.split("\t")
+                    if header is None:
+                        header = fields
+                        continue
+                    rows.append(fields)
+                if header is not None:
+                    yield pd.DataFrame({"header": [header] * len(rows), "fields": rows})
+
+    ship_package(spark)
+    raw = spark.read.format("binaryFile").load(files).select("path", "content")
+    decoded = raw.mapInPandas(decode, "header array<string>, fields array<string>")
+    mapped = decoded.select(F.map_from_arrays("header", "fields").alias("_m"))
+    return mapped.select(*[F.col("_m").getItem(c).alias(c) for c in columns])
+
+
 def read_maf(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Mutation annotation files: '#' comment lines skipped, the nine required columns checked."""
-    raw = read_tsv(spark, paths, comment="#")
+    """Mutation annotation files: '#' comment lines skipped, the nine required columns checked.
+
+    Gzip is decided by each file's first two bytes, not its name: files whose name and
+    content agree use Spark's text reader; the others are decoded by content.
+    """
+    files = list_files(spark, paths)
+    if not files:
+        raise FileNotFoundError(f"no mutation annotation files under {paths}")
+    agree = [f for f in files if f.endswith(".gz") == is_gzip(spark, f)]
+    other = [f for f in files if f not in agree]
+    frames = []
+    if agree:
+        frames.append(read_tsv(spark, agree, comment="#"))
+    columns = frames[0].columns if frames else MAF_REQUIRED
+    if other:
+        frames.append(_decode_text_files(spark, other, "#", columns))
+    raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
     require_columns(raw, MAF_REQUIRED, "mutation annotation file")
     return raw.select(
-        *[_null_tokens(F.col(c)).alias(c) for c in raw.columns if c != "End_Position"],
+        *[_null_tokens(F.col(f"`{c}`")).alias(c) for c in raw.columns if c != "End_Position"],
         _null_tokens(F.col("End_Position")).try_cast("double").try_cast("long").alias("End_Position"),
     )
 
