@@ -86,6 +86,32 @@ def cross_assembly_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def record_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Clinical records revised later in the file: first versus last record per variant.
+
+    For every (VariationID, Assembly) with more than one row in the whole table, the
+    first and last rows in file order are compared: significance text, submitter count
+    and evaluation date. Ingest keeps the first record, so this report shows what later
+    revisions it sets aside. One aggregation per key (``min``/``max`` over structs led by
+    the row order, combined map-side).
+    """
+    raw = clinvar(spark, root)
+    snap = F.struct("row_order", "ClinicalSignificance", "NumberSubmitters", "LastEvaluated")
+    per_key = raw.groupBy("VariationID", "Assembly").agg(
+        F.count(F.lit(1)).cast("long").alias("records"), F.min(snap).alias("_first"), F.max(snap).alias("_last"),
+    ).filter(F.col("records") > 1)
+    return per_key.select(
+        "VariationID", "Assembly", "records",
+        F.col("_first.row_order").alias("first_row_order"), F.col("_last.row_order").alias("last_row_order"),
+        F.col("_first.ClinicalSignificance").alias("first_significance"),
+        F.col("_last.ClinicalSignificance").alias("last_significance"),
+        (~F.col("_first.ClinicalSignificance").eqNullSafe(F.col("_last.ClinicalSignificance"))).alias(
+            "significance_changed"),
+        (F.col("_last.NumberSubmitters") - F.col("_first.NumberSubmitters")).alias("submitters_delta"),
+        F.col("_first.LastEvaluated").alias("first_evaluated"), F.col("_last.LastEvaluated").alias("last_evaluated"),
+    )
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------------------------
 
 _SIG = f"lower({Q.strip('ClinicalSignificance')})"
@@ -144,3 +170,13 @@ CROSS_ASSEMBLY_PAIRS_SQL = """WITH firsts AS (
 SELECT a.VariationID, a.Start AS start_37, b.Start AS start_38, b.Start - a.Start AS shift,
   coalesce(a.Chromosome = b.Chromosome, false) AS same_chromosome
 FROM firsts a JOIN firsts b ON a.VariationID = b.VariationID AND a.Assembly = 'GRCh37' AND b.Assembly = 'GRCh38'"""
+
+RECORD_REVISIONS_SQL = """SELECT VariationID, Assembly, count(*) AS records,
+  min(row_order) AS first_row_order, max(row_order) AS last_row_order,
+  arg_min_null(ClinicalSignificance, row_order) AS first_significance,
+  arg_max_null(ClinicalSignificance, row_order) AS last_significance,
+  arg_min_null(ClinicalSignificance, row_order) IS DISTINCT FROM arg_max_null(ClinicalSignificance, row_order)
+    AS significance_changed,
+  arg_max_null(NumberSubmitters, row_order) - arg_min_null(NumberSubmitters, row_order) AS submitters_delta,
+  arg_min_null(LastEvaluated, row_order) AS first_evaluated, arg_max_null(LastEvaluated, row_order) AS last_evaluated
+FROM clinvar_variants GROUP BY VariationID, Assembly HAVING count(*) > 1"""

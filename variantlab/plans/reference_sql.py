@@ -17,6 +17,7 @@ def reference_sql() -> dict[str, str]:
         "preprocess_variants": clinical.PREPROCESS_VARIANTS_SQL,
         "gene_variant_burden": clinical.GENE_VARIANT_BURDEN_SQL,
         "cross_assembly_pairs": clinical.CROSS_ASSEMBLY_PAIRS_SQL,
+        "record_revisions": clinical.RECORD_REVISIONS_SQL,
         "somatic_calls": somatic.SOMATIC_CALLS_SQL,
         "somatic_recurrence": somatic.SOMATIC_RECURRENCE_SQL,
         "somatic_integration": somatic.SOMATIC_INTEGRATION_SQL,
