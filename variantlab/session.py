@@ -48,10 +48,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    # spark.checkpoint.dir is fixed once the context starts, so the local folder is set
+    # on the context only; later calls find it through getCheckpointDir().
     folder = tempfile.mkdtemp(prefix="variantlab-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     sc.setCheckpointDir(folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
