@@ -143,6 +143,24 @@ def test_recurrence_counts_samples_rows_and_null_classes(spark):
     assert (r.TCGA_SampleCount, r.TCGA_MutationCount, r.TCGA_VariantClassifications) == (1, 5, "Silent;nan")
 
 
+def test_recurrence_of_a_hot_locus_matches_brute_force(spark):
+    classes = ["Missense_Mutation", "Silent", None, "Nonsense_Mutation"]
+    types = ["SNP", "DNP", None]
+    rows = [call(Tumor_Sample_Barcode=f"S{i % 300}", Variant_Classification=classes[i % 4],
+                 Variant_Type=types[i % 3]) for i in range(1200)]
+    rows += [call(Tumor_Sample_Barcode=None), call(Tumor_Sample_Barcode=None), call(Start_Position="101")]
+    rows += rows[:50]
+    rec = {r.Start_Position: r for r in S.somatic_recurrence(S.somatic_calls(mutations(spark, rows))).collect()}
+    for start, r in rec.items():
+        here = [x for x in rows if int(x["Start_Position"]) == start]
+        samples = {x["Tumor_Sample_Barcode"] for x in here if x["Tumor_Sample_Barcode"] is not None}
+        assert r.TCGA_SampleCount == len(samples)
+        assert r.TCGA_MutationCount == len(here)
+        assert r.TCGA_VariantClassifications == ";".join(sorted({x["Variant_Classification"] or "nan" for x in here}))
+        assert r.TCGA_VariantTypes == ";".join(sorted({x["Variant_Type"] or "nan" for x in here}))
+    assert sorted(rec) == [100, 101]
+
+
 def test_quarantine_reasons(spark):
     rows = [call(Chromosome=None), call(Start_Position="unknown"), call(Tumor_Seq_Allele2=None),
             call(Start_Position=None, Reference_Allele=None), call(), call(Hugo_Symbol="EGFR", Chromosome=None)]

@@ -49,27 +49,57 @@ def somatic_calls(mutations: DataFrame, panel: Sequence[str] = PANEL) -> DataFra
     return calls.dropna(subset=LOCUS_KEYS)
 
 
-def somatic_recurrence(calls: DataFrame) -> DataFrame:
-    """Per exact locus and allele: distinct samples, rows, classifications and types.
+SAMPLE_LOCUS_KEYS = LOCUS_KEYS + ["Tumor_Sample_Barcode"]
 
-    Level one groups by locus and sample (map-side combined), level two by locus; the
-    second level sees at most one row per sample of a locus, never the raw rows.
+
+def sample_locus_counts(calls: DataFrame) -> DataFrame:
+    """Per locus and sample: rows, and the sets of classifications and types seen.
+
+    The sets hold values of two small vocabularies (a null is the text 'nan'), so every
+    row of this table is small whatever the number of calls behind it.
     """
-    per_sample = calls.groupBy(*LOCUS_KEYS, "Tumor_Sample_Barcode").agg(
+    return calls.groupBy(*SAMPLE_LOCUS_KEYS).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.collect_set(F.coalesce(F.col("Variant_Classification"), F.lit("nan"))).alias("_classes"),
         F.collect_set(F.coalesce(F.col("Variant_Type"), F.lit("nan"))).alias("_types"),
     )
-    return per_sample.groupBy(*LOCUS_KEYS).agg(
-        F.count("Tumor_Sample_Barcode").alias("TCGA_SampleCount"),
-        F.sum("_rows").cast("long").alias("TCGA_MutationCount"),
-        join_sorted(F.array_distinct(F.flatten(F.collect_list("_classes"))), ";").alias(
+
+
+def locus_recurrence(per_sample: DataFrame) -> DataFrame:
+    """Roll per-(locus, sample) rows up to one row per locus.
+
+    Each sample row is spread into one row per set member (position 0 carries the sample
+    and its row count), so the locus-level sets are built from single values: a hotspot
+    seen in millions of samples keeps buffers no larger than the text it outputs, never
+    one entry per sample.
+    """
+    tagged = F.concat(
+        F.transform("_classes", lambda v: F.struct(F.lit(0).alias("kind"), v.alias("value"))),
+        F.transform("_types", lambda v: F.struct(F.lit(1).alias("kind"), v.alias("value"))),
+    )
+    items = per_sample.select(*SAMPLE_LOCUS_KEYS, "_rows", F.posexplode(tagged).alias("_pos", "_item"))
+    head = F.col("_pos") == 0
+    return items.groupBy(*LOCUS_KEYS).agg(
+        F.count_if(head & F.col("Tumor_Sample_Barcode").isNotNull()).alias("TCGA_SampleCount"),
+        F.sum(F.when(head, F.col("_rows"))).cast("long").alias("TCGA_MutationCount"),
+        join_sorted(F.collect_set(F.when(F.col("_item.kind") == 0, F.col("_item.value"))), ";").alias(
             "TCGA_VariantClassifications"
         ),
-        join_sorted(F.array_distinct(F.flatten(F.collect_list("_types"))), ";").alias("TCGA_VariantTypes"),
+        join_sorted(F.collect_set(F.when(F.col("_item.kind") == 1, F.col("_item.value"))), ";").alias(
+            "TCGA_VariantTypes"
+        ),
     )
 
 
+def somatic_recurrence(calls: DataFrame) -> DataFrame:
+    """Per exact locus and allele: distinct samples, rows, classifications and types.
+
+    Level one groups by locus and sample (map-side combined), level two by locus; the
+    second level sees at most a few small rows per sample of a locus, never the raw rows.
+    """
+    return locus_recurrence(sample_locus_counts(calls))
+
+
 def clinical_loci(clean: DataFrame) -> DataFrame:
     """Clean variants with 'chr' removed from Chromosome and a complete locus key."""
     return clean.withColumn("Chromosome", without_chr(F.col("Chromosome"))).dropna(subset=CLINICAL_KEYS)

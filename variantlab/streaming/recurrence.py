@@ -1,43 +1,30 @@
 """Streaming per-locus tumour recurrence over arriving mutation files.
 
-State per locus holds the row count and the sets of samples, classifications and types
-seen so far (bounded by the number of samples, not rows), so each micro-batch updates
-only the loci it touches and the result equals the batch recurrence table whatever the
-batch boundaries. Changed loci are upserted into the output table; offsets and state
-live in the checkpoint folder, so a restart resumes without loss or repeats.
+State is kept per locus and sample: the row count and the small sets of
+classifications and types seen so far. Keying by sample keeps every state row small,
+even for a hotspot locus found in most samples, and each micro-batch updates only the
+pairs it touches. Changed pairs are upserted into the output table, and readers roll
+the current pairs up to loci with the same aggregation as the batch recurrence job, so
+the result equals it whatever the batch boundaries. Offsets and state live in the
+checkpoint folder, so a restart resumes without loss or repeats.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from variantlab.functions.columns import join_sorted
-from variantlab.operators.somatic import LOCUS_KEYS, RECURRENCE_COLUMNS, somatic_calls
+from variantlab.operators.somatic import (
+    RECURRENCE_COLUMNS, SAMPLE_LOCUS_KEYS, locus_recurrence, sample_locus_counts, somatic_calls,
+)
 from variantlab.sources.tables import MUTATION_SCHEMA
 from variantlab.streaming.ingest import use_rocksdb_state
 from variantlab.streaming.upsert import read_latest, write_batch
 
 
-def locus_state(stream: DataFrame) -> DataFrame:
-    calls = somatic_calls(stream)
-    return calls.groupBy(*LOCUS_KEYS).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.collect_set("Tumor_Sample_Barcode").alias("_samples"),
-        F.collect_set(F.coalesce(F.col("Variant_Classification"), F.lit("nan"))).alias("_classes"),
-        F.collect_set(F.coalesce(F.col("Variant_Type"), F.lit("nan"))).alias("_types"),
-    )
-
-
-def finish(state: DataFrame) -> DataFrame:
-    return state.select(
-        *LOCUS_KEYS,
-        F.size("_samples").cast("long").alias("TCGA_SampleCount"),
-        F.col("_rows").cast("long").alias("TCGA_MutationCount"),
-        join_sorted(F.col("_classes"), ";").alias("TCGA_VariantClassifications"),
-        join_sorted(F.col("_types"), ";").alias("TCGA_VariantTypes"),
-    )
+def pair_state(stream: DataFrame) -> DataFrame:
+    """Running per-(locus, sample) counts and sets over the arriving calls."""
+    return sample_locus_counts(somatic_calls(stream))
 
 
 def start_recurrence(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -48,10 +35,10 @@ def start_recurrence(spark: SparkSession, source: str, table: str, checkpoint: s
     reader = spark.readStream.schema(MUTATION_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    state = locus_state(reader.parquet(source))
+    state = pair_state(reader.parquet(source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(finish(batch), batch_id, table)
+        write_batch(batch, batch_id, table)
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -59,4 +46,4 @@ def start_recurrence(spark: SparkSession, source: str, table: str, checkpoint: s
 
 
 def current_recurrence(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, LOCUS_KEYS).select(RECURRENCE_COLUMNS)
+    return locus_recurrence(read_latest(spark, table, SAMPLE_LOCUS_KEYS)).select(RECURRENCE_COLUMNS)
