@@ -14,7 +14,7 @@ from variantlab.plans.annotation import clean_hgnc, driver_genes
 from variantlab.functions.vocab import TARGET_NEGATIVE_LABELS, TARGET_POSITIVE_LABELS
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
-from variantlab.session import checkpoint_dir
+from variantlab.session import checkpoint_dir, scratch_path
 from variantlab.sources.files import write_report, write_stage
 from variantlab.sources.tables import table_path
 
@@ -55,7 +55,7 @@ def class_weights(spark: SparkSession, root: str) -> DataFrame:
     return M.class_weights(preprocess_variants(spark, root), "IsPathogenic")
 
 
-def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+def split_rows(spark: SparkSession, root: str) -> DataFrame:
     """Train/test assignment of clean variants with exact per-class quotas (test 0.2, seed 42)."""
     clean = preprocess_variants(spark, root).select("VariationID", "IsPathogenic")
     return M.stratified_split(clean, "IsPathogenic", "VariationID", 0.2, 42).select(
@@ -65,10 +65,19 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
 
 def write_split(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Persist the split so every model trains and tests on the same rows."""
-    write_stage(stratified_split(spark, root), out)
+    write_stage(split_rows(spark, root), out)
     return spark.read.parquet(out)
 
 
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """The split, written once under the checkpoint folder and read back.
+
+    Every consumer of the returned frame reads the same stored assignment, so models
+    trained and tested from it see the same rows even if the inputs change later.
+    """
+    return write_split(spark, root, scratch_path(spark, "stratified-split"))
+
+
 def sample_test_rows(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
     """A seeded uniform sample of ``n`` clean variants without replacement (a top-k by hash)."""
     clean = preprocess_variants(spark, root).select("VariationID")
