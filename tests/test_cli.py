@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from variantlab.__main__ import jobs, main
+from variantlab.sources.files import read_current
 
 
 def test_lists_jobs():
@@ -15,6 +16,6 @@ def test_lists_jobs():
 def test_runs_a_job(spark, sf0001, scratch_dir):
     out = f"{scratch_dir}/summary"
     assert main(["run", "somatic_summary", sf0001, out, "--format", "json"]) == 0
-    rows = spark.read.json(out).collect()
+    rows = read_current(spark, out, "json").collect()
     assert len(rows) == 1 and rows[0].tcga_project == "TCGA-BRCA"
     assert main(["run", "no_such_job", sf0001, out]) == 2

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from variantlab.sources.files import read_clinvar, read_hgnc, read_intogen, read_maf, read_stage, write_stage
+from variantlab.sources.files import (
+    current_version, read_clinvar, read_current, read_hgnc, read_intogen, read_maf, write_stage,
+)
 from variantlab.sources.tables import (
     CLINVAR_SCHEMA,
     HGNC_SCHEMA,
@@ -80,11 +82,20 @@ def test_stage_csv_round_trip_keeps_quotes_and_spaces(spark, scratch_dir):
     # Made-up free text with quotes, commas and padding.
     df = spark.createDataFrame([(1, ' padded "quoted", text '), (2, None)], "id int, note string")
     write_stage(df, f"{scratch_dir}/stage", "csv")
-    back = read_stage(spark, f"{scratch_dir}/stage", df.schema)
+    back = read_current(spark, f"{scratch_dir}/stage", "csv", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     assert F is not None
 
 
+def test_stage_rewrite_adds_a_version_and_keeps_the_old_one(spark, scratch_dir):
+    stage = f"{scratch_dir}/versions"
+    first = write_stage(spark.range(3), stage)
+    second = write_stage(spark.range(5), stage)
+    assert first != second and current_version(spark, stage) == second
+    assert read_current(spark, stage).count() == 5
+    assert spark.read.parquet(first).count() == 3
+
+
 def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):
     table = load_table(spark, sf001, "clinvar_variants")
     dump = table.repartitionByRange(3, "row_order").sortWithinPartitions("row_order").drop("row_order") \

@@ -58,3 +58,31 @@ def test_refresh_is_incremental_and_idempotent(spark, sf0001, scratch_dir):
         assert refresh.refresh_batch(spark, rows, batch_id, target)
     assert not refresh.refresh_batch(spark, batches[1][1], "b2", target)
     assert _rows(refresh.clean_table(spark, target)) == _rows(V.preprocess_variants(V.ingest_variants(raw)))
+
+
+def test_refresh_ignores_an_unfinished_attempt(spark, sf0001, scratch_dir):
+    raw = load_table(spark, sf0001, "clinvar_variants")
+    target = f"{scratch_dir}/target"
+    cut = raw.agg(F.percentile_approx("row_order", 0.5)).first()[0]
+    early, late = raw.filter(F.col("row_order") <= cut), raw.filter(F.col("row_order") > cut)
+    assert refresh.refresh_batch(spark, early, "b1", target)
+    # An attempt at b2 that stopped before reaching the ledger: its rows are on disk only.
+    partial = V.preprocess_variants(V.ingest_variants(late)).limit(5)
+    tags = {"batch": F.lit("b2"), "attempt": F.lit("stopped")}
+    partial.withColumns(tags).write.parquet(f"{target}/clean/b2-stopped")
+    assert _rows(refresh.clean_table(spark, target)) == _rows(V.preprocess_variants(V.ingest_variants(early)))
+    assert refresh.refresh_batch(spark, late, "b2", target)
+    assert _rows(refresh.clean_table(spark, target)) == _rows(V.preprocess_variants(V.ingest_variants(raw)))
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir):
+    from variantlab.streaming.upsert import read_latest, write_batch
+
+    table = f"{scratch_dir}/log"
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0, table)
+    changed = spark.createDataFrame([(2, "c"), (3, None)], "k long, v string")
+    write_batch(changed, 1, table)
+    once = _rows(read_latest(spark, table, ["k"]))
+    write_batch(changed, 1, table)
+    assert once == [(1, "a"), (2, "c"), (3, None)]
+    assert _rows(read_latest(spark, table, ["k"])) == once

@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result")
     run.add_argument("job")
     run.add_argument("root", help="folder holding <table>.parquet inputs")
-    run.add_argument("out", help="output path (replaced if it exists)")
+    run.add_argument("out", help="stage path; each run adds a new version folder and prints it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
 
@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = session(f"variantlab-{args.job}")
     from variantlab.sources.files import write_stage
 
-    write_stage(registry[args.job](spark, args.root), args.out, args.format)
+    print(write_stage(registry[args.job](spark, args.root), args.out, args.format))
     return 0
 
 

@@ -121,7 +121,7 @@ def spark_importances(model, features: Sequence[str]) -> dict[str, float]:
 def tree_nodes(model, spark: SparkSession) -> list[dict]:
     """The fitted tree's nodes from the saved model's data folder (bounded by depth)."""
     path = scratch_path(spark, "tree-model")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     rows = spark.read.parquet(f"{path}/data").collect()
     return [r.asDict(recursive=True) for r in rows]
 

@@ -135,8 +135,7 @@ def annotate_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_annotated_variants(spark: SparkSession, root: str, out: str) -> DataFrame:
-    write_stage(annotate_variants(spark, root), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_stage(annotate_variants(spark, root), out))
 
 
 # --- reports ------------------------------------------------------------------------------------

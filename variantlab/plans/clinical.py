@@ -32,17 +32,17 @@ def preprocess_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_variants(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Ingest and write the variants table, replacing earlier output; returns the table."""
+    """Ingest and write a new version of the variants table, replacing earlier output."""
     df = ingest_variants(spark, root)
-    write_stage(df, out, fmt)
-    return spark.read.parquet(out) if fmt == "parquet" else df
+    folder = write_stage(df, out, fmt)
+    return spark.read.parquet(folder) if fmt == "parquet" else df
 
 
 def write_clean_variants(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Preprocess and write the clean variant table, replacing earlier output."""
+    """Preprocess and write a new version of the clean variant table, replacing earlier output."""
     df = preprocess_variants(spark, root)
-    write_stage(df, out, fmt)
-    return spark.read.parquet(out) if fmt == "parquet" else df
+    folder = write_stage(df, out, fmt)
+    return spark.read.parquet(folder) if fmt == "parquet" else df
 
 
 def gene_variant_burden(spark: SparkSession, root: str) -> DataFrame:

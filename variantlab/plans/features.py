@@ -65,8 +65,7 @@ def split_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def write_split(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Persist the split so every model trains and tests on the same rows."""
-    write_stage(split_rows(spark, root), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_stage(split_rows(spark, root), out))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +143,9 @@ def feature_metadata(spark: SparkSession, root: str, output_file: str | None = N
 def write_features_v2(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the second model table and its JSON metadata under ``out``."""
     table = features_v2(spark, root)
-    write_stage(table, f"{out}/features_v2")
-    write_report(feature_metadata(spark, root, f"{out}/features_v2"), f"{out}/features_v2_metadata")
-    return spark.read.parquet(f"{out}/features_v2")
+    folder = write_stage(table, f"{out}/features_v2")
+    write_report(feature_metadata(spark, root, folder), f"{out}/features_v2_metadata")
+    return spark.read.parquet(folder)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------------------------

@@ -51,11 +51,9 @@ def write_somatic_integration(spark: SparkSession, root: str, out: str) -> DataF
     The calls are written first and re-read, so the summary and the matches share one
     scan of the mutation table instead of two.
     """
-    write_stage(somatic_calls(spark, root), f"{out}/somatic_calls")
-    calls = spark.read.parquet(f"{out}/somatic_calls")
+    calls = spark.read.parquet(write_stage(somatic_calls(spark, root), f"{out}/somatic_calls"))
     matches = S.match_somatic(preprocess_variants(spark, root), S.somatic_recurrence(calls))
-    write_stage(matches, f"{out}/somatic_matches")
-    stored = spark.read.parquet(f"{out}/somatic_matches")
+    stored = spark.read.parquet(write_stage(matches, f"{out}/somatic_matches"))
     write_report(S.somatic_summary(calls, stored), f"{out}/somatic_summary")
     return stored
 
@@ -67,8 +65,7 @@ def quarantine_bad_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the rejected rows to a quarantine table, replacing earlier output."""
-    write_stage(quarantine_bad_mutations(spark, root), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(write_stage(quarantine_bad_mutations(spark, root), out))
 
 
 def distinct_mutation_rows(spark: SparkSession, root: str) -> DataFrame:

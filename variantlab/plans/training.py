@@ -63,8 +63,7 @@ def prepare_v1(spark: SparkSession, root: str, test_size: float = 0.2, seed: int
     features = FE.NUMERIC_V1 + [f"{c}_{v}" for c, v in levels]
     table = M.fill_zero(table, features)
     split = M.stratified_split(table, LABEL, ID, test_size, seed, counts)
-    path = scratch_path(spark, "features-v1-split")
-    write_stage(split, path)
+    path = write_stage(split, scratch_path(spark, "features-v1-split"))
     # The split is exact, so the training rows per class are the quotas themselves.
     train_counts = M.split_quotas(counts, test_size)
     prepared = Prepared(path, features, train_counts, M.balanced_weights(train_counts))
@@ -140,8 +139,7 @@ def predictions(spark: SparkSession, root: str, kind: str) -> DataFrame:
 def run_training(spark: SparkSession, root: str, kind: str, out: str) -> DataFrame:
     """Fit on training rows, write test predictions and a JSON metrics report under ``out``."""
     preds = predictions(spark, root, kind)
-    write_stage(preds, f"{out}/predictions")
-    stored = spark.read.parquet(f"{out}/predictions")
+    stored = spark.read.parquet(write_stage(preds, f"{out}/predictions"))
     report = MT.binary_metrics(stored)
     if kind == "tree":
         tree = fit_tree(spark, root)
@@ -229,9 +227,7 @@ def quick_classifier(spark: SparkSession, root: str, test_size: float = 0.3, see
     encoded = FE.one_hot(table, levels)
     features = numeric + [f"{c}_{v}" for c, v in levels]
     split = M.stratified_split(encoded, LABEL, "_row_id", test_size, seed, all_counts)
-    path = scratch_path(spark, "quick-classifier-split")
-    write_stage(split, path)
-    stored = spark.read.parquet(path)
+    stored = spark.read.parquet(write_stage(split, scratch_path(spark, "quick-classifier-split")))
     train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
     counts = M.split_quotas(all_counts, test_size)
     scaling = M.fitted_scaling(train, features)

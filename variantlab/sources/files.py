@@ -5,12 +5,19 @@ files, nomenclature and driver tables). They are read as strings with a header,
 declared columns are selected by name, pandas-style missing-value tokens are nulled and
 the values cast by name (never by position). Mutation files are checked for the gzip
 magic bytes, so a misnamed file is still decoded; gzip text is not splittable, so a large
-dump should be landed once as Parquet and read from there. Stages are written with
-Spark's writers, replacing earlier output.
+dump should be landed once as Parquet and read from there.
+
+Stages are versioned: every write lands in a new ``version=<time-ordered id>`` folder
+under the stage path and readers take the newest, so a rerun replaces earlier output for
+its readers without deleting anything (a failed rerun leaves the previous version
+current, and nothing under a caller's path is ever removed).
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -202,32 +209,69 @@ def read_intogen(spark: SparkSession, root: str, file_name: str = "Compendium_Ca
     return raw.select(*[_null_tokens(F.col(c)).alias(c) for c in INTOGEN_SCHEMA.fieldNames()])
 
 
-def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """A comma-separated stage with a header; a missing path is an error."""
+VERSION_KEY = "version"
+_VERSION_IN_PATH = re.compile(rf"/{VERSION_KEY}=([0-9]{{20}}-[0-9a-f]{{8}})/")
+
+
+def _new_version() -> str:
+    """A folder name that sorts after every earlier one: wall-clock nanoseconds and a tag."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest version written under the stage ``path``.
+
+    Only the file listing is used (no data is read); a path with no version is an error.
+    """
+    listing = spark.read.format("text").option("recursiveFileLookup", "true").load(path).inputFiles()
+    versions = {m.group(1) for f in listing for m in [_VERSION_IN_PATH.search(f)] if m}
+    if not versions:
+        raise FileNotFoundError(f"no stage version under {path}")
+    return f"{path.rstrip('/')}/{VERSION_KEY}={max(versions)}"
+
+
+def read_current(spark: SparkSession, path: str, fmt: str = "parquet",
+                 schema: T.StructType | None = None) -> DataFrame:
+    """The newest version of a stage written by ``write_stage``."""
+    folder = current_version(spark, path)
+    if fmt == "csv":
+        return read_stage(spark, folder, schema)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.json(folder) if fmt == "json" else reader.parquet(folder)
+
+
+def read_stage(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """A comma-separated stage folder with a header; a missing path is an error."""
     reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return reader.csv(folder)
+
 
+def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Write a new version of the stage at ``path`` and return that version's folder.
 
-def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a stage, replacing earlier output. CSV keeps a header and quotes by doubling."""
-    writer = df.write.mode("overwrite")
+    The folder is new, so the write never replaces or deletes existing files; readers
+    switch to it through ``current_version``. CSV keeps a header and quotes by doubling.
+    """
+    folder = f"{path.rstrip('/')}/{VERSION_KEY}={_new_version()}"
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         (writer.option("header", "true").option("escape", '"')
          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-         .csv(path))
+         .csv(folder))
     elif fmt == "json":
-        writer.option("ignoreNullFields", "false").json(path)
+        writer.option("ignoreNullFields", "false").json(folder)
     else:
-        writer.parquet(path)
+        writer.parquet(folder)
+    return folder
 
 
-def write_report(df: DataFrame, path: str) -> None:
+def write_report(df: DataFrame, path: str) -> str:
     """Write a small report (metrics, summary, manifest) as JSON Lines, nulls kept."""
-    write_stage(df, path, "json")
+    return write_stage(df, path, "json")
 
 
 __all__ = [
     "MISSING_TOKENS", "MissingColumnsError", "read_clinvar", "read_hgnc", "read_intogen", "read_maf",
-    "read_stage", "read_tsv", "write_report", "write_stage",
+    "current_version", "read_current", "read_stage", "read_tsv", "write_report", "write_stage",
 ]

@@ -2,17 +2,23 @@
 
 Each batch's rows come after all earlier ones in file order, so a variant already in the
 table keeps its row: a batch only inserts variants not seen before. Two insert-only
-tables are kept under the target folder, each a set of per-batch folders: the first
-qualifying record per variant (``first_rows``) and its clean, labelled form (``clean``).
-A variant whose first qualifying record cannot be labelled stays in ``first_rows`` and
-so is never replaced by a later record. A ledger of finished batches makes reruns
-no-ops; a batch interrupted before it reached the ledger is redone, and its own earlier
-output is ignored when deciding what is new.
+tables are kept under the target folder: the first qualifying record per variant
+(``first_rows``) and its clean, labelled form (``clean``). Every attempt at a batch
+writes both into new folders of its own, tagged with the batch and attempt ids, and a
+ledger of finished attempts decides what readers see: only rows of attempts in the
+ledger count. A rerun of a finished batch is a no-op; a batch interrupted before it
+reached the ledger is redone as a new attempt, and the unfinished attempt's files are
+left in place but never read. Nothing is overwritten or deleted. A variant whose first
+qualifying record cannot be labelled stays in ``first_rows`` and so is never replaced by
+a later record.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from variantlab.operators.variants import (
@@ -27,36 +33,65 @@ KEYS = ["VariationID", "Assembly"]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    """Whether ``path`` exists; resolving a text source lists the path and reads no data."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def _ledger(spark: SparkSession, target: str) -> DataFrame | None:
+    """Finished attempts, one row per batch: (batch, attempt)."""
+    path = f"{target}/_batches"
+    if not _exists(spark, path):
+        return None
+    return spark.read.option("recursiveFileLookup", "true").parquet(path)
+
+
+def _finished_rows(spark: SparkSession, target: str, table: str) -> DataFrame | None:
+    """Rows of ``table`` written by finished attempts only (a semi join on the small ledger)."""
+    ledger = _ledger(spark, target)
+    path = f"{target}/{table}"
+    if ledger is None or not _exists(spark, path):
+        return None
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return rows.join(ledger, ["batch", "attempt"], "left_semi")
 
 
 def processed_batches(spark: SparkSession, target: str) -> set[str]:
-    ledger = f"{target}/_batches"
-    if not _exists(spark, ledger):
+    ledger = _ledger(spark, target)
+    if ledger is None:
         return set()
-    return {r["batch"] for r in spark.read.parquet(ledger).select("batch").distinct().collect()}
+    return {r["batch"] for r in ledger.select("batch").distinct().collect()}
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: str, target: str) -> bool:
     """Merge one batch of raw rows; returns False when the batch was already applied."""
     if batch_id in processed_batches(spark, target):
         return False
+    attempt = uuid.uuid4().hex[:12]
+    tags = {"batch": F.lit(batch_id), "attempt": F.lit(attempt)}
     firsts = keep_first(filter_classified(filter_gene_panel(batch.select(VARIANT_COLUMNS))), KEYS)
-    first_rows = f"{target}/first_rows"
-    if _exists(spark, first_rows):
-        known = spark.read.parquet(first_rows).filter(F.col("batch") != F.lit(batch_id)).select(*KEYS)
-        firsts = firsts.join(known, KEYS, "left_anti")
-    own = f"{first_rows}/batch={batch_id}"
-    firsts.write.mode("overwrite").parquet(own)
-    stored = spark.read.parquet(own)
-    preprocess_variants(stored).write.mode("overwrite").parquet(f"{target}/clean/batch={batch_id}")
-    spark.createDataFrame([(batch_id,)], "batch string").write.mode("append").parquet(f"{target}/_batches")
+    known = _finished_rows(spark, target, "first_rows")
+    if known is not None:
+        firsts = firsts.join(known.select(*KEYS), KEYS, "left_anti")
+    folder = f"{batch_id}-{attempt}"
+    own = f"{target}/first_rows/{folder}"
+    firsts.withColumns(tags).write.mode("errorifexists").parquet(own)
+    stored = spark.read.parquet(own).drop("batch", "attempt")
+    clean = preprocess_variants(stored).withColumns(tags)
+    clean.write.mode("errorifexists").parquet(f"{target}/clean/{folder}")
+    finished = spark.createDataFrame([(batch_id, attempt)], "batch string, attempt string")
+    finished.write.mode("errorifexists").parquet(f"{target}/_batches/{folder}")
     return True
 
 
 def clean_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current clean variant table."""
-    return spark.read.parquet(f"{target}/clean").drop("batch")
+    """The current clean variant table (rows of finished attempts only)."""
+    rows = _finished_rows(spark, target, "clean")
+    if rows is None:
+        raise FileNotFoundError(f"no finished batch under {target}")
+    return rows.drop("batch", "attempt")

@@ -1,13 +1,17 @@
 """An upsert table kept as an append-only log of micro-batch folders.
 
-Each micro-batch writes its changed rows to ``<table>/_batch=<id>`` (overwriting that
-folder, so a replayed batch is idempotent). Readers take, per key, the row of the
-highest batch id: ``max(struct(_batch, ...))`` per key, combined map-side. Compaction is
-a rewrite of that view into a new table.
+Each micro-batch writes its changed rows, tagged with the batch id, to a new folder of
+its own under ``<table>``; nothing is ever overwritten or deleted. Readers take, per key,
+the row of the highest batch id: ``max(struct(_batch, ...))`` per key, combined
+map-side. A replayed micro-batch (after a failure between the write and the stream's
+commit) writes the same rows again in another folder; both copies carry the same batch
+id and values, so the reader's per-key maximum is unchanged and the replay is
+idempotent. Compaction is a rewrite of that view into a new table.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +21,14 @@ BATCH_COLUMN = "_batch"
 
 
 def write_batch(df: DataFrame, batch_id: int, table: str) -> None:
-    """Write one micro-batch's changed rows into its own folder (replays overwrite it)."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={int(batch_id):012d}")
+    """Write one micro-batch's changed rows, tagged with its id, into a new folder."""
+    folder = f"{table.rstrip('/')}/batch-{int(batch_id):012d}-{uuid.uuid4().hex[:12]}"
+    df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long")).write.mode("errorifexists").parquet(folder)
 
 
 def read_latest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     """The current row per key: the one written by the latest batch."""
-    log = spark.read.parquet(table)
+    log = spark.read.option("recursiveFileLookup", "true").parquet(table)
     rest = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in rest])).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
