@@ -12,9 +12,9 @@ from variantlab.operators.ordering import one_row
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.plans.sql_parts import GDC_HITS_CTE
-from variantlab.session import checkpoint_dir
+from variantlab.session import checkpoint_dir, default_stage
 from variantlab.sources import responses as R
-from variantlab.sources.files import write_report, write_stage
+from variantlab.sources.files import stored_report, write_stage
 from variantlab.sources.tables import load_table
 
 # --- gene tables ----------------------------------------------------------------------------
@@ -74,11 +74,10 @@ def preferred_maf_file(spark: SparkSession, root: str) -> DataFrame:
     return R.preferred_file(manifest)
 
 
-def write_file_manifest(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Write the manifest as JSON; returns it."""
-    manifest = gdc_file_manifest(spark, root)
-    write_report(manifest, out)
-    return manifest
+def write_file_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the manifest as JSON; returns the stored manifest."""
+    out = out or default_stage(spark, "file_manifest")
+    return stored_report(gdc_file_manifest(spark, root), out)
 
 
 # --- per-variant enrichment -------------------------------------------------------------------

@@ -13,6 +13,7 @@ from variantlab.functions.vocab import BENIGN_LABELS, CONFLICTING_MARKER, PATHOG
 from variantlab.operators import variants as V
 from variantlab.plans import sql_parts as Q
 from variantlab.operators.variants import keep_first
+from variantlab.session import default_stage
 from variantlab.sources.files import write_stage
 from variantlab.sources.tables import load_table
 
@@ -31,15 +32,24 @@ def preprocess_variants(spark: SparkSession, root: str) -> DataFrame:
     return V.preprocess_variants(ingest_variants(spark, root))
 
 
-def write_variants(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Ingest and write a new version of the variants table, replacing earlier output."""
+def write_variants(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Ingest and write a new version of the variants table, replacing earlier output.
+
+    Without ``out`` the stage lives under the checkpoint folder. Returns the stored table.
+    """
+    out = out or default_stage(spark, "variants")
     df = ingest_variants(spark, root)
     folder = write_stage(df, out, fmt)
     return spark.read.parquet(folder) if fmt == "parquet" else df
 
 
-def write_clean_variants(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> DataFrame:
-    """Preprocess and write a new version of the clean variant table, replacing earlier output."""
+def write_clean_variants(spark: SparkSession, root: str, out: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Preprocess and write a new version of the clean variant table, replacing earlier output.
+
+    Without ``out`` the stage lives under the checkpoint folder. Returns the stored table.
+    """
+    out = out or default_stage(spark, "clean_variants")
     df = preprocess_variants(spark, root)
     folder = write_stage(df, out, fmt)
     return spark.read.parquet(folder) if fmt == "parquet" else df

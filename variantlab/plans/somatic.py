@@ -11,7 +11,8 @@ from variantlab.operators.variants import CLEAN_COLUMNS
 from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.plans.sql_parts import GDC_HITS_CTE
-from variantlab.sources.files import write_report, write_stage
+from variantlab.session import default_stage
+from variantlab.sources.files import stored_report, write_report, write_stage
 from variantlab.sources.responses import file_listing
 from variantlab.sources.tables import load_table
 
@@ -45,12 +46,27 @@ def somatic_summary(spark: SparkSession, root: str) -> DataFrame:
     return S.somatic_summary(somatic_calls(spark, root), somatic_integration(spark, root))
 
 
-def write_somatic_integration(spark: SparkSession, root: str, out: str) -> DataFrame:
+def write_somatic_calls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write a new version of the filtered calls table; returns the stored calls."""
+    out = out or default_stage(spark, "somatic_calls")
+    return spark.read.parquet(write_stage(somatic_calls(spark, root), out))
+
+
+def write_somatic_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the one-row integration summary as JSON; returns the stored report."""
+    out = out or default_stage(spark, "somatic_summary")
+    return stored_report(somatic_summary(spark, root), out)
+
+
+def write_somatic_integration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the calls, the matches table and the JSON summary under ``out``; returns matches.
 
+    Without ``out`` the stages live under the checkpoint folder.
+
     The calls are written first and re-read, so the summary and the matches share one
     scan of the mutation table instead of two.
     """
+    out = out or default_stage(spark, "somatic_integration")
     calls = spark.read.parquet(write_stage(somatic_calls(spark, root), f"{out}/somatic_calls"))
     matches = S.match_somatic(preprocess_variants(spark, root), S.somatic_recurrence(calls))
     stored = spark.read.parquet(write_stage(matches, f"{out}/somatic_matches"))
@@ -63,8 +79,9 @@ def quarantine_bad_mutations(spark: SparkSession, root: str) -> DataFrame:
     return S.quarantine_mutations(mutations(spark, root))
 
 
-def write_quarantine(spark: SparkSession, root: str, out: str) -> DataFrame:
+def write_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the rejected rows to a quarantine table, replacing earlier output."""
+    out = out or default_stage(spark, "quarantine")
     return spark.read.parquet(write_stage(quarantine_bad_mutations(spark, root), out))
 
 

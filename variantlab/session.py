@@ -60,6 +60,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def default_stage(spark: SparkSession, name: str) -> str:
+    """A stable stage path under the checkpoint folder, for jobs run without an output path.
+
+    Writes add versions under it (see ``variantlab.sources.files.write_stage``), so
+    repeated runs replace the stage for readers without deleting earlier files.
+    """
+    return f"{checkpoint_dir(spark)}/stages/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

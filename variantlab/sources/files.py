@@ -271,7 +271,13 @@ def write_report(df: DataFrame, path: str) -> str:
     return write_stage(df, path, "json")
 
 
+def stored_report(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a JSON report and return the stored rows, read with ``df``'s schema."""
+    folder = write_report(df, path)
+    return df.sparkSession.read.schema(df.schema).json(folder)
+
+
 __all__ = [
     "MISSING_TOKENS", "MissingColumnsError", "read_clinvar", "read_hgnc", "read_intogen", "read_maf",
-    "current_version", "read_current", "read_stage", "read_tsv", "write_report", "write_stage",
+    "current_version", "read_current", "read_stage", "read_tsv", "stored_report", "write_report", "write_stage",
 ]
