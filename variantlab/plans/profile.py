@@ -135,3 +135,31 @@ cols AS (
 SELECT position, column_name, data_type, (SELECT count(*) FROM ingested) AS row_count,
   {len(_INGEST_COLUMNS)} AS column_count, {len(_INGEST_COLUMNS) - 2} AS feature_count
 FROM cols"""
+
+
+def _ranked_section_sql(section: str, column: str, top: int, keep_null: bool = False) -> str:
+    """The ``top`` most frequent values of ``column``, ties by value (null last)."""
+    where = "" if keep_null else f"WHERE {column} IS NOT NULL"
+    return f"""SELECT '{section}' AS section, rank, value AS item, count FROM (
+    SELECT row_number() OVER (ORDER BY count(*) DESC, {column} ASC NULLS LAST) AS rank,
+      CAST({column} AS VARCHAR) AS value, count(*) AS count
+    FROM ingested {where} GROUP BY {column}
+  ) WHERE rank <= {top}"""
+
+
+EXPLORE_VARIANTS_SQL = f"""WITH {INGESTED_CTE},
+nulls AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS column_name, count(*) - count({c}) AS nulls FROM ingested"
+                      for c in _INGEST_COLUMNS)}
+)
+SELECT 'shape' AS section, 1 AS rank, 'rows' AS item, count(*) AS count FROM ingested
+UNION ALL SELECT 'shape', 2, 'columns', {len(_INGEST_COLUMNS)}
+UNION ALL SELECT 'shape', 3, 'features', {len(_INGEST_COLUMNS) - 2}
+UNION ALL SELECT 'missing', row_number() OVER (ORDER BY nulls DESC, column_name), column_name, nulls FROM nulls
+UNION ALL {_ranked_section_sql("assembly", "Assembly", 10, keep_null=True)}
+UNION ALL SELECT 'gene_symbol', row_number() OVER (ORDER BY value), value, count FROM (
+    SELECT GeneSymbol AS value, count(*) AS count FROM ingested WHERE GeneSymbol IS NOT NULL
+    GROUP BY GeneSymbol ORDER BY GeneSymbol LIMIT 30
+  )
+UNION ALL {_ranked_section_sql("clinical_significance", "ClinicalSignificance", 15)}
+UNION ALL {_ranked_section_sql("type", "Type", 20)}"""

@@ -59,6 +59,7 @@ def reference_sql() -> dict[str, str]:
         "target_class_counts": profile.TARGET_CLASS_COUNTS_SQL,
         "missing_counts": profile.MISSING_COUNTS_SQL,
         "table_profile": profile.TABLE_PROFILE_SQL,
+        "explore_variants": profile.EXPLORE_VARIANTS_SQL,
         "allele_review_features": features.ALLELE_REVIEW_FEATURES_SQL,
         "review_score": features.REVIEW_SCORE_SQL,
         "binary_target": features.BINARY_TARGET_SQL,
