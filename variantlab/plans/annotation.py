@@ -397,6 +397,44 @@ enriched_civic AS (
 )"""
 ENRICH_CIVIC_SQL = f"WITH {ENRICH_CIVIC_CTE} SELECT * FROM enriched_civic"
 
+# Driver-gene columns in the order the enriched table carries them.
+_DRIVER_GENE_COLUMNS = [
+    "IntOGenCancerTypes", "IntOGenCohorts", "IntOGenMethods", "IntOGenRoles", "IntOGenTranscripts",
+    "IntOGenDriverRecords", "IntOGenCancerTypeCount", "IntOGenCohortCount", "IntOGenTotalMutations",
+    "IntOGenTotalMutatedSamples", "IntOGenMaxSampleFraction", "IntOGenMinQValue", "IntOGenMaxCohortSize",
+    "IsIntOGenDriver", "IntOGenHasLoFRole", "IntOGenHasActivatingRole", "IntOGenHasAmbiguousRole",
+]
+
+
+def _filled_driver_column(x: str) -> str:
+    if x in _COUNTS:
+        return f"coalesce(CAST(trunc(d.{x}) AS BIGINT), 0) AS {x}"
+    if x in _TEXTS:
+        return f"coalesce(d.{x}, 'Not annotated') AS {x}"
+    return f"d.{x}"
+
+
+# All four annotations on the clean variants: the normalised PrimaryGene keys the
+# nomenclature, driver and description joins; the unstripped GeneSymbol keys the lookup.
+ANNOTATE_VARIANTS_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}, {DRIVER_GENES_CTE}, {LOOKUP_CTE}, {CIVIC_RECORDS_CTE},
+base AS (SELECT * REPLACE ({Q.normalize_symbol('PrimaryGene')} AS PrimaryGene) FROM clean),
+asked AS (
+  SELECT * FROM civic_records WHERE symbol IN (SELECT PrimaryGene FROM base WHERE PrimaryGene IS NOT NULL)
+)
+SELECT b.*,
+  h.hgnc_id, h.name AS hgnc_name, h.locus_group, h.locus_type, h.location, h.alias_symbol, h.prev_symbol,
+  h.gene_group, h.entrez_id, h.ensembl_gene_id AS hgnc_ensembl_gene_id, h.IsProteinCoding, h.HasGeneGroup,
+  h.HasAliasSymbol, h.HasPreviousSymbol, {Q.flag('h.hgnc_id IS NOT NULL')} AS HasHGNCAnnotation,
+  {", ".join(_filled_driver_column(x) for x in _DRIVER_GENE_COLUMNS)},
+  l.ensembl_primary_gene, l.ensembl_gene_id, l.ensembl_chromosome, l.ensembl_start, l.ensembl_end,
+  l.ensembl_strand, l.ensembl_biotype, l.ensembl_assembly,
+  a.civic_id, a.civic_gene, a.civic_entrez_id, a.civic_description
+FROM base b
+LEFT JOIN hgnc h ON b.PrimaryGene = h.symbol
+LEFT JOIN driver_genes d ON b.PrimaryGene = d.SYMBOL
+LEFT JOIN lookup l ON b.GeneSymbol = l.GeneSymbol
+LEFT JOIN asked a ON b.PrimaryGene = a.civic_gene"""
+
 DUPLICATE_ANNOTATION_KEYS_SQL = f"""WITH {CLEAN_CTE}, {HGNC_CTE}, {DRIVER_GENES_CTE}, {LOOKUP_CTE}
 SELECT 'hgnc' AS side, symbol AS key_value, count(*) AS rows FROM hgnc GROUP BY symbol HAVING count(*) > 1
 UNION ALL

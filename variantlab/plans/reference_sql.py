@@ -42,6 +42,7 @@ def reference_sql() -> dict[str, str]:
         "enrich_intogen": annotation.ENRICH_INTOGEN_SQL,
         "enrich_ensembl": annotation.ENRICH_ENSEMBL_SQL,
         "enrich_civic": annotation.ENRICH_CIVIC_SQL,
+        "annotate_variants": annotation.ANNOTATE_VARIANTS_SQL,
         "duplicate_annotation_keys": annotation.DUPLICATE_ANNOTATION_KEYS_SQL,
         "hgnc_coverage": annotation.HGNC_COVERAGE_SQL,
         "intogen_coverage": annotation.INTOGEN_COVERAGE_SQL,
