@@ -76,6 +76,20 @@ def test_features_v1_matches_its_parts(spark, sf001):
         assert table.filter(sum(F.col(f"`{c}`") for c in cols) > 1).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_features_v1_indicators_match_the_source_values(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    table = features.features_v1(spark, root)
+    indicators = [c for c in table.columns if c not in FE.ALLELE_REVIEW_COLUMNS]
+    got = {}
+    for r in table.select("VariationID", *[F.col(f"`{c}`") for c in indicators]).collect():
+        assert set(r[1:]) <= {0, 1}
+        got[r[0]] = {c for c, v in zip(indicators, r[1:]) if v == 1}
+    sources = clinical.preprocess_variants(spark, root).select("VariationID", *FE.ONE_HOT_SOURCES).collect()
+    want = {r.VariationID: {f"{c}_{r[c]}" for c in FE.ONE_HOT_SOURCES if r[c] is not None} for r in sources}
+    assert got == want
+
+
 def test_features_v2_drops_exactly_the_constant_columns(spark, sf001):
     table = features.features_v2(spark, sf001)
     sanitized = features.sanitize_features(spark, sf001)
