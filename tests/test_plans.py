@@ -3,6 +3,8 @@ results do not depend on how the input is partitioned."""
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 
 from variantlab.operators import somatic as S
@@ -65,3 +67,20 @@ def test_hotspots_keep_top_rows_before_the_shuffle(spark, sf0001):
 def test_recurrence_combines_before_each_shuffle(spark, sf0001):
     plan = plan_of(somatic.somatic_recurrence(spark, sf0001))
     assert plan.count("partial_count") >= 2
+    assert "collect_list" not in plan
+
+
+def test_streaming_recurrence_state_has_no_sample_sets(spark):
+    from variantlab.sources.tables import MUTATION_SCHEMA
+    from variantlab.streaming.recurrence import pair_state
+
+    state = pair_state(spark.createDataFrame([], MUTATION_SCHEMA))
+    assert "Tumor_Sample_Barcode" in state.columns
+    assert [f.name for f in state.schema.fields if f.dataType.typeName() == "array"] == ["_classes", "_types"]
+
+
+def test_library_writers_never_overwrite_or_delete():
+    root = pathlib.Path(__file__).resolve().parent.parent / "variantlab"
+    banned = ('mode("overwrite")', ".overwrite()", "rmtree", "os.remove", "unlink(", ".delete(")
+    found = [(p.name, b) for p in root.rglob("*.py") for b in banned if b in p.read_text()]
+    assert found == []
