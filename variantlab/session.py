@@ -76,14 +76,16 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
     Jobs that run Python on executors (Arrow batch scoring, explanation, histogram
-    passes) call this first; it zips the installed package and adds it with
-    ``addPyFile``, the programmatic form of ``--py-files``.
+    passes) call this first. On a cluster the package is part of the deployment
+    (``spark-submit --py-files variantlab.zip`` or installed on the executors), so
+    nothing is done. A local-mode session gets a zip of the package, built in a private
+    temporary folder and added with ``addPyFile``, so runs from a source checkout work.
     """
     import os
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="variantlab-pkg-")
