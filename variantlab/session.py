@@ -85,7 +85,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED or not spark.sparkContext.master.startswith("local"):
+    if app in _SHIPPED or not spark.sparkContext.master.partition("[")[0] == "local":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="variantlab-pkg-")
