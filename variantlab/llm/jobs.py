@@ -5,10 +5,13 @@ Every job has the signature ``job(spark, root) -> DataFrame`` and covers its who
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.llm import language, lines, mixing, quality_model, quality_rules
+from variantlab.llm import language, lines, mixing, near_duplicates, passages, pieces, quality_model, quality_rules, top_k
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +53,32 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     weights = quality_model.fit(docs, _table(spark, root, "labels").filter(_fold(5) != 0))
     scored = quality_model.score(docs.select("doc_id", (_fold(5) == 0).alias("held_out"), "text"), weights).drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in the tokenizer folder, by default that of TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """The piece ids of every document, and whether decoding them gives its text again."""
+    model = piece_model()
+    encoded = pieces.encode(_table(spark, root, "documents").select("doc_id", "text"), model)
+    decoded = pieces.decode(encoded, model)
+    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
+def search_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all other vectors."""
+    return top_k.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of texts that share nine tenths of their three-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, percent=90)
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    cut = passages.drop_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -37,37 +37,26 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _halves(key: Column, region: Column, size: Column, longer: Column) -> Column:
+def _halves(key: Column, region: Column, size: Column, longer: int | Column, keys_only: bool = False) -> Column:
     """A region cut to its right and to its left half, each keyed by the half left out.
 
     ``longer`` is 1 where the line plays the longer partner of a pair, whose region has one
     character more than ``size``.
     """
-    left = F.floor(size / 2).cast("int")
+    left, longer = F.shiftright(size, 1), F.lit(longer) if isinstance(longer, int) else longer
     part = lambda start, length: F.substring(region, start, length)
-    return F.array(
-        F.struct(
-            F.xxhash64(key, F.lit("left"), part(F.lit(1), left)).alias("key"),
-            part(left + 1, size - left + longer).alias("region"),
-            (size - left).alias("size"),
-            longer.alias("longer"),
-        ),
-        F.struct(
-            F.xxhash64(key, F.lit("right"), part(left + longer + 1, size - left)).alias("key"),
-            part(F.lit(1), left + longer).alias("region"),
-            left.alias("size"),
-            longer.alias("longer"),
-        ),
-    )
+    cuts = [
+        (F.xxhash64(key, F.lit(1), part(F.lit(1), left)), part(left + 1, size - left + longer), size - left),
+        (F.xxhash64(key, F.lit(2), part(left + longer + 1, size - left)), part(F.lit(1), left + longer), left),
+    ]
+    rest = lambda region, size: [] if keys_only else [region.alias("region"), size.alias("size")]
+    return F.array(*[F.struct(k.alias("key"), longer.alias("longer"), *rest(r, n)) for k, r, n in cuts])
 
 
-def _first_halves(line: Column) -> Column:
+def _first_halves(line: Column, keys_only: bool = False) -> Column:
     """The halves of a line in both roles, keyed also by the length of the shorter partner."""
-    roles = []
-    for longer in (0, 1):
-        size = F.length(line) - longer
-        roles.append(_halves(F.xxhash64(size), line, size, F.lit(longer)))
-    return F.concat(*roles)
+    sizes = [(F.length(line) - longer, longer) for longer in (0, 1)]
+    return F.concat(*[_halves(size, line, size, longer, keys_only) for size, longer in sizes])
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -133,8 +122,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     share a doc_id share their places, so a repeated row does not make its lines repeats.
     """
     lines = _lines(docs, min_chars)
-    keys = F.transform(_first_halves(F.col("line")), lambda h: F.struct(h["key"].alias("key"), h["longer"].alias("longer")))
-    hashed = stored(lines.select("place", "line_hash", keys.alias("halves")), "line-hashes")
+    hashed = stored(lines.select("place", "line_hash", _first_halves(F.col("line"), keys_only=True).alias("halves")), "line-hashes")
     first = hashed.groupBy("line_hash").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first < last")
     exact = hashed.join(stored(first, "line-firsts"), "line_hash").filter("place > first").select("place")
     candidates = stored(
