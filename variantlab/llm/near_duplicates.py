@@ -30,10 +30,12 @@ from variantlab.session import ship_package
 
 #: Texts of a family that one task compares with as many others.
 CELL = 512
-#: Where d + 1 blocks would hold fewer shingles than this on average, blocks are made larger
-#: and drawn from several sketches until SPARE keys are reached; a pair at the threshold is
-#: then missed with a probability of about one in a million.
-FULL_BLOCK, SPARE = 8, 96
+#: A block should hold this many shingles on average, or unrelated texts agree in it by chance.
+FULL_BLOCK = 8
+#: Keys per band. Two texts at the threshold agree in a third of d + 1 blocks, or in a sixth of
+#: full blocks where these are fewer, so the first MOST_KEYS blocks miss them with a chance
+#: under 1e-12, and SPARE_KEYS full blocks from several sketches with one under 1e-6.
+MOST_KEYS, SPARE_KEYS = 64, 96
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -53,20 +55,23 @@ def block_keys(found: np.ndarray, similarity: float) -> np.ndarray:
     for band in (first, first - 1) if place - 2 * first < 1 else (first,):
         most = math.ceil(ratio ** (2 * band + 3))
         unshared = math.floor(2 * most * (1 - similarity) / (1 + similarity) + 1e-9)
-        blocks, sketches = unshared + 1, 1
-        if blocks > max(16, most / FULL_BLOCK):
-            blocks = math.ceil(most / FULL_BLOCK)
-            sketches = math.ceil(SPARE / blocks)
+        if not unshared:  # only equal sets link, and these count as one already
+            continue
+        blocks, sketches, use = unshared + 1, 1, MOST_KEYS
+        least = min(3, blocks // 8)
+        if blocks > most / FULL_BLOCK:
+            blocks, use = math.ceil(most / FULL_BLOCK), SPARE_KEYS
+            sketches, least = math.ceil(use / blocks), min(4, blocks - 1)
         for seed in range(sketches):
             hashed = mixed(found + np.uint64(seed + 1))
             block = (hashed % np.uint64(blocks)).astype(np.int64)
             bits = np.zeros(blocks, np.uint64)
             np.bitwise_xor.at(bits, block, np.uint64(1) << (hashed >> np.uint64(58)))
-            # many texts agree in an almost empty block; large sketches agree elsewhere too
-            full = np.flatnonzero(np.bincount(block, minlength=blocks) >= min(3, blocks // 16))
+            # many texts agree in an almost empty block, and texts that link agree elsewhere too
+            full = np.flatnonzero(np.bincount(block, minlength=blocks)[:use] >= least)
             name = np.uint64((band + 2) * 1000 + seed)
             keys.append(mixed(mixed(bits[full]) + mixed(full.astype(np.uint64) + (name << np.uint64(32)))))
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
 
 
 def links_between(sets: list[np.ndarray], split: int | None, percent: int) -> list[tuple[int, int]]:
@@ -129,9 +134,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = stored(texts.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, keys array<long>"), "shingle-sets")
 
+    # Both sides of the large joins grow with the corpus: they are merged at every size.
     keyed = sets.select("set_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a < b")
-    met = keyed.join(stored(shared.select("key", "a"), "shared-blocks"), "key").select("a", F.col("set_id").alias("b"))
+    met = keyed.join(stored(shared.select("key", "a"), "shared-blocks").hint("merge"), "key").select("a", F.col("set_id").alias("b"))
     families = stored(connected_components(met), "families")
 
     linked = connected_components(_links(texts, sets, families, size, percent))
@@ -150,7 +156,7 @@ def _links(texts: DataFrame, sets: DataFrame, families: DataFrame, size: int, pe
     chosen = first.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     cells = (
-        texts.join(stored(chosen, "family-members"), F.col("doc_id") == F.col("first"))
+        texts.join(stored(chosen, "family-members").hint("merge"), F.col("doc_id") == F.col("first"))
         .dropDuplicates(["set_id"])
         .withColumn("other", others)
         .select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set_id", "text")
