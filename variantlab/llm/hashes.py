@@ -7,10 +7,10 @@ import xxhash
 
 
 class _WordHashes(dict):
-    """Hashes of words, remembered up to a million words."""
+    """Hashes of words, remembered up to 200,000 words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
