@@ -27,7 +27,7 @@ from variantlab.session import ship_package
 
 MARK = "▁"
 #: Characters of text whose words are sorted together, and entries kept in each cache.
-CHUNK, CACHE = 1_000_000, 150_000
+CHUNK, CACHE = 1_000_000, 200_000
 
 
 class PieceModel:
@@ -42,7 +42,7 @@ class PieceModel:
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.unknown = model.unk_id()
         self.opening = MARK if model.encode("a", out_type=str)[0][0] == MARK else ""  # put before every text
-        self.longest = max(map(len, self.ids))
+        self.endings = {piece[k:] for piece in self.ids for k in range(len(piece))}
         self.text = [b"" if i in special else model.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
@@ -73,6 +73,7 @@ class PieceModel:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new words in sorted order, sharing the states of common prefixes."""
+        ids, endings, follows = self.ids, self.endings, self.follows
         last, previous = [""], ""
         for word in sorted(words):
             shared = 0
@@ -82,10 +83,15 @@ class PieceModel:
                 shared += 1
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self.may_follow(last[start], piece):
-                        last.append(piece)
+                options, start = [end - 1], end - 2
+                while start >= 0 and (piece := word[start:end]) in endings:
+                    if piece in ids:
+                        options.append(start)
+                    start -= 1
+                for start in reversed(options):
+                    pair = (last[start], word[start:end])
+                    if follows[pair] if pair in follows else self.may_follow(*pair):
+                        last.append(pair[1])
                         break
             found, end = [], len(word)
             while end:
