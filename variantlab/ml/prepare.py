@@ -61,7 +61,8 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
         "_h": h,
         "_b": F.shiftrightunsigned(h, 64 - bits) if bits > 0 else F.lit(0).cast("long"),
     })
-    in_bucket = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", id_col))
+    # unsigned order, as the buckets have it, so that their number does not change the split
+    in_bucket = F.row_number().over(Window.partitionBy(label, "_b").orderBy(F.col("_h") < 0, "_h", id_col))
     ranked = keyed.withColumn("_r", in_bucket)
     sizes = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

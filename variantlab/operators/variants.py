@@ -56,14 +56,13 @@ def filter_classified(df: DataFrame, assembly: str = "GRCh38") -> DataFrame:
 def keep_first(df: DataFrame, keys: Sequence[str], order: str = "row_order") -> DataFrame:
     """First row per key in ``order``; null keys compare equal.
 
-    Implemented as ``min(struct(order, *rest))`` per key: a declarative aggregate with a
-    partial (map-side) phase, so hot keys are collapsed before the shuffle. ``order`` must
-    be unique within a key for the result to be deterministic.
+    Each column is taken by ``min_by`` on ``order``: an aggregate with a partial (map-side)
+    phase, so hot keys are collapsed before the shuffle, and columns that the caller does
+    not use are never read. ``order`` must be unique within a key, but for copies of a row.
     """
     rest = [c for c in df.columns if c not in keys and c != order]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_first")
-    out = df.groupBy(*keys).agg(first)
-    return out.select(*[F.col(k) for k in keys], "_first.*").select(*df.columns)
+    firsts = [F.min_by(F.col(c), F.col(order)).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(F.min(order).alias(order), *firsts).select(*df.columns)
 
 
 class EmptyInputError(ValueError):

@@ -37,7 +37,7 @@ CIVIC_NODE = T.StructType([
     T.StructField("description", T.StringType()),
 ])
 CIVIC_BODY = T.StructType([
-    T.StructField("errors", T.ArrayType(T.StructType([T.StructField("message", T.StringType())]))),
+    T.StructField("errors", T.ArrayType(T.StringType())),
     T.StructField("data", T.StructType([
         T.StructField("genes", T.StructType([T.StructField("nodes", T.ArrayType(CIVIC_NODE))])),
     ])),

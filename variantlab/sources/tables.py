@@ -85,20 +85,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_LOADED: dict[tuple[str, str], DataFrame] = {}
-
-
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table from ``root`` and conform it to its declared schema.
 
-    Input tables are read-only, so the conformed frame (its file listing and schema) is
-    reused for the life of the Spark application instead of being listed again by every
-    job that reads it.
+    The files are listed anew each time, so files added to a table are seen by the next job.
     """
-    key = (spark.sparkContext.applicationId, table_path(root, name))
-    if key not in _LOADED:
-        _LOADED[key] = read_declared(spark, key[1], SCHEMAS[name], name)
-    return _LOADED[key]
+    return read_declared(spark, table_path(root, name), SCHEMAS[name], name)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: str) -> DataFrame:
