@@ -27,7 +27,7 @@ from variantlab.session import ship_package
 
 MARK = "▁"
 #: Characters of text whose words are sorted together, and entries kept in each cache.
-CHUNK, CACHE = 1_000_000, 200_000
+CHUNK, CACHE = 1_000_000, 400_000
 
 
 class PieceModel:
