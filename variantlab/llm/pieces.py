@@ -177,7 +177,7 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
-            texts = (None if ids.as_py() is None else model.decode(ids.as_py()) for ids in batch.column("piece_ids"))
+            texts = (model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("piece_ids"))
             yield batch.append_column("decoded_text", pa.array(texts, pa.string()))
 
     return _with_column(encoded, "decoded_text", T.StringType(), run)
