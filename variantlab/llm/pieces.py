@@ -15,7 +15,7 @@ that the SentencePiece library gives.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import pyarrow as pa
@@ -28,6 +28,20 @@ from variantlab.session import ship_package
 MARK = "▁"
 #: Characters of text whose words are sorted together, and entries kept in each cache.
 CHUNK, CACHE = 1_000_000, 400_000
+NEVER = float("-inf")
+
+
+class Memory(dict):
+    """Results of a function by its argument, forgotten when there are CACHE of them."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= CACHE:
+            self.clear()
+        self[key] = result = self.function(key)
+        return result
 
 
 class PieceModel:
@@ -42,62 +56,66 @@ class PieceModel:
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.unknown = model.unk_id()
         self.opening = MARK if model.encode("a", out_type=str)[0][0] == MARK else ""  # put before every text
-        self.endings = {piece[k:] for piece in self.ids for k in range(len(piece))}
+        self.beginnings = {piece[:k] for piece in self.ids for k in range(len(piece) + 1)} | {""}
         self.text = [b"" if i in special else model.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that span words")
         self.words = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n+")
-        self.follows: dict[tuple[str, str], bool] = {}
+        self.apart, self.matches, self.numbers = Memory(self.stay_apart), Memory(self.match), Memory(self.ids_of)
         self.known: dict[str, tuple[int, ...]] = {}
 
     def merge(self, text: str) -> list[str]:
         """Merge characters pair by pair, the best-scored and then the leftmost pair first."""
-        parts = list(text)
-        while True:
-            options = [(self.score[a + b], -k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
-            if not options:
-                return parts
-            k = -max(options)[1]
+        parts, score = list(text), self.score.get
+        gains = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while gains and (best := max(gains)) > NEVER:
+            k = gains.index(best)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def may_follow(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` stays apart from the piece ``before`` it ("" at a word's start)."""
-        pair = (before, piece)
-        if pair not in self.follows:
-            if len(self.follows) >= CACHE:
-                self.follows.clear()
-            self.follows[pair] = self.merge(before + piece) == [x for x in pair if x]
-        return self.follows[pair]
+            del gains[k]
+            for pair in range(max(0, k - 1), min(k + 1, len(gains))):
+                gains[pair] = score(parts[pair] + parts[pair + 1], NEVER)
+        return parts
+
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether the second piece may follow the first, or start a word where that is ""."""
+        return self.merge("".join(pair)) == [piece for piece in pair if piece]
+
+    def match(self, text: str) -> tuple[str, list[tuple[int, str]]]:
+        """The longest end of ``text`` that begins a piece, and the pieces that end ``text``, longest first.
+
+        Put before the next character, that end is all that later matches need to know.
+        """
+        last = text[-1]
+        while text not in self.beginnings:
+            text = text[1:]
+        ends = [(len(text) - k, text[k:]) for k in range(len(text)) if text[k:] in self.ids]
+        return text, ends if last in self.ids else [*ends, (1, last)]
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new words in sorted order, sharing the states of common prefixes."""
-        ids, endings, follows = self.ids, self.endings, self.follows
-        last, previous = [""], ""
+        matches, apart = self.matches, self.apart
+        begun, last, previous = [""], [""], ""
         for word in sorted(words):
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                options, start = [end - 1], end - 2
-                while start >= 0 and (piece := word[start:end]) in endings:
-                    if piece in ids:
-                        options.append(start)
-                    start -= 1
-                for start in reversed(options):
-                    pair = (last[start], word[start:end])
-                    if follows[pair] if pair in follows else self.may_follow(*pair):
-                        last.append(pair[1])
+            del begun[shared + 1 :], last[shared + 1 :]
+            for char in word[shared:]:
+                text, pieces = matches[begun[-1] + char]
+                begun.append(text)
+                for size, piece in pieces:
+                    if apart[last[-size], piece]:
+                        last.append(piece)
                         break
             found, end = [], len(word)
             while end:
                 found.append(last[end])
                 end -= len(last[end])
-            self.known[word] = tuple(chain.from_iterable(map(self.ids_of, reversed(found))))
+            self.known[word] = tuple(chain.from_iterable(map(self.numbers.__getitem__, reversed(found))))
             previous = word
 
     def ids_of(self, piece: str) -> list[int]:
