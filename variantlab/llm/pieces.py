@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import pyarrow as pa
@@ -26,8 +27,10 @@ from pyspark.sql import types as T
 from variantlab.session import ship_package
 
 MARK = "▁"
-#: Characters of text whose words are sorted together, and entries kept in each cache.
-CHUNK, CACHE = 1_000_000, 400_000
+#: Characters of text whose words are sorted together.
+CHUNK = 500_000
+#: Words whose ids are kept, and entries of each other cache. Rare words fill the first, so a larger one gains little.
+WORDS, CACHE = 120_000, 400_000
 NEVER = float("-inf")
 
 
@@ -56,7 +59,6 @@ class PieceModel:
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.unknown = model.unk_id()
         self.opening = MARK if model.encode("a", out_type=str)[0][0] == MARK else ""  # put before every text
-        self.beginnings = {piece[:k] for piece in self.ids for k in range(len(piece) + 1)} | {""}
         self.text = [b"" if i in special else model.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
@@ -66,6 +68,10 @@ class PieceModel:
         self.apart, self.matches, self.numbers = Memory(self.stay_apart), Memory(self.match), Memory(self.ids_of)
         self.known: dict[str, tuple[int, ...]] = {}
 
+    @cached_property
+    def beginnings(self) -> set[str]:
+        return {piece[:k] for piece in self.ids for k in range(len(piece) + 1)} | {""}
+
     def merge(self, text: str) -> list[str]:
         """Merge characters pair by pair, the best-scored and then the leftmost pair first."""
         parts, score = list(text), self.score.get
@@ -126,7 +132,7 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
         cut = [self.words.findall(self.opening + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.known) > CACHE:
+        if len(self.known) > WORDS:
             self.known.clear()
         self.learn(set(chain.from_iterable(cut)).difference(self.known))
         return (list(chain.from_iterable(map(self.known.__getitem__, words))) for words in cut)
