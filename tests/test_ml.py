@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from variantlab.ml import metrics as MT
 from variantlab.ml import models as MD
 from variantlab.ml import prepare as M
-from variantlab.ml.boosting import BoostParams, train_boosted
+from variantlab.ml.boosting import BoostParams, sampled_rows, train_boosted
 from variantlab.ml.explain import expected_value, prepare_model, shap_matrix
 
 
@@ -123,13 +123,29 @@ def test_boosted_model_learns_and_respects_limits(spark):
     assert math.isclose(sum(imp.values()), 1.0) and max(imp, key=imp.get) == "f0"
 
 
-def test_distributed_and_compact_training_agree(spark):
-    df = M.with_weights(_toy_frame(spark, n=300), "y", {0: 1.0, 1: 2.0})
-    compact = train_boosted(df, ["f0", "f1", "f2"], "y", "weight", BoostParams(rounds=5, max_depth=3, subsample=1.0))
-    spread = train_boosted(df.repartition(3), ["f0", "f1", "f2"], "y", "weight",
-                           BoostParams(rounds=5, max_depth=3, subsample=1.0, compact_max_rows=0, checkpoint_every=2))
+def test_boosted_model_does_not_depend_on_partitions(spark):
+    df = M.with_weights(_toy_frame(spark, n=900), "y", {0: 1.0, 1: 2.0})
     x = df.toPandas()[["f0", "f1", "f2"]].to_numpy()
-    assert np.allclose(compact.margin_of_values(x), spread.margin_of_values(x), atol=1e-9)
+    params = BoostParams(rounds=6, max_depth=3, checkpoint_every=2)
+    margins = []
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        for partitions in (4, 7):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            margins.append(train_boosted(df.repartition(partitions), ["f0", "f1", "f2"], "y", "weight", params).margin_of_values(x))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert np.array_equal(*margins)
+
+
+def test_row_samples_have_the_wanted_share():
+    key = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
+    drawn = [sampled_rows(key, np.ones(len(key)), 0.85, r) for r in range(2)]
+    assert all(abs(d.mean() - 0.85) < 0.01 for d in drawn)
+    assert abs((drawn[0] * drawn[1]).mean() - 0.85**2) < 0.01  # rounds draw independently
+    assert set(sampled_rows(key, np.full(len(key), 10), 0.85, 0)) == {8.0, 9.0}
 
 
 def _brute_shap(model, x_row, n_features):

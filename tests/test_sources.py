@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from variantlab.session import default_stage
 from variantlab.sources.files import (
     current_version, read_clinvar, read_current, read_hgnc, read_intogen, read_maf, write_stage,
 )
@@ -94,6 +97,11 @@ def test_stage_rewrite_adds_a_version_and_keeps_the_old_one(spark, scratch_dir):
     assert first != second and current_version(spark, stage) == second
     assert read_current(spark, stage).count() == 5
     assert spark.read.parquet(first).count() == 3
+    with pytest.raises(AnalysisException):  # a plain read finds no version rather than both
+        spark.read.parquet(stage)
+    with pytest.raises(FileNotFoundError):
+        current_version(spark, f"{scratch_dir}/nothing")
+    assert default_stage(spark, "x", "/a") != default_stage(spark, "x", "/b")
 
 
 def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):

@@ -76,7 +76,7 @@ def preferred_maf_file(spark: SparkSession, root: str) -> DataFrame:
 
 def write_file_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the manifest as JSON; returns the stored manifest."""
-    out = out or default_stage(spark, "file_manifest")
+    out = out or default_stage(spark, "file_manifest", root)
     return stored_report(gdc_file_manifest(spark, root), out)
 
 

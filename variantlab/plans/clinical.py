@@ -37,7 +37,7 @@ def write_variants(spark: SparkSession, root: str, out: str | None = None, fmt:
 
     Without ``out`` the stage lives under the checkpoint folder. Returns the stored table.
     """
-    out = out or default_stage(spark, "variants")
+    out = out or default_stage(spark, "variants", root)
     df = ingest_variants(spark, root)
     folder = write_stage(df, out, fmt)
     return spark.read.parquet(folder) if fmt == "parquet" else df
@@ -49,7 +49,7 @@ def write_clean_variants(spark: SparkSession, root: str, out: str | None = None,
 
     Without ``out`` the stage lives under the checkpoint folder. Returns the stored table.
     """
-    out = out or default_stage(spark, "clean_variants")
+    out = out or default_stage(spark, "clean_variants", root)
     df = preprocess_variants(spark, root)
     folder = write_stage(df, out, fmt)
     return spark.read.parquet(folder) if fmt == "parquet" else df

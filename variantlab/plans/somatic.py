@@ -48,13 +48,13 @@ def somatic_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def write_somatic_calls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write a new version of the filtered calls table; returns the stored calls."""
-    out = out or default_stage(spark, "somatic_calls")
+    out = out or default_stage(spark, "somatic_calls", root)
     return spark.read.parquet(write_stage(somatic_calls(spark, root), out))
 
 
 def write_somatic_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the one-row integration summary as JSON; returns the stored report."""
-    out = out or default_stage(spark, "somatic_summary")
+    out = out or default_stage(spark, "somatic_summary", root)
     return stored_report(somatic_summary(spark, root), out)
 
 
@@ -66,7 +66,7 @@ def write_somatic_integration(spark: SparkSession, root: str, out: str | None =
     The calls are written first and re-read, so the summary and the matches share one
     scan of the mutation table instead of two.
     """
-    out = out or default_stage(spark, "somatic_integration")
+    out = out or default_stage(spark, "somatic_integration", root)
     calls = spark.read.parquet(write_stage(somatic_calls(spark, root), f"{out}/somatic_calls"))
     matches = S.match_somatic(preprocess_variants(spark, root), S.somatic_recurrence(calls))
     stored = spark.read.parquet(write_stage(matches, f"{out}/somatic_matches"))
@@ -81,7 +81,7 @@ def quarantine_bad_mutations(spark: SparkSession, root: str) -> DataFrame:
 
 def write_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the rejected rows to a quarantine table, replacing earlier output."""
-    out = out or default_stage(spark, "quarantine")
+    out = out or default_stage(spark, "quarantine", root)
     return spark.read.parquet(write_stage(quarantine_bad_mutations(spark, root), out))
 
 

@@ -8,6 +8,7 @@ process, so scoring, importances and explanations reuse one fit.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from variantlab.operators import features as FE
 from variantlab.plans.clinical import preprocess_variants
 from variantlab.session import scratch_path
 from variantlab.sources.files import write_report, write_stage
+from variantlab.sources.tables import load_table
 
 LABEL = "IsPathogenic"
 ID = "VariationID"
@@ -49,7 +51,10 @@ _MODELS: dict[tuple, object] = {}
 
 
 def _key(spark: SparkSession, root: str, *extra) -> tuple:
-    return (spark.sparkContext.applicationId, root, *extra)
+    """Names a fit by its input files, so that a table with new files is fitted anew."""
+    files = load_table(spark, root, "clinvar_variants").inputFiles()
+    digest = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()
+    return (spark.sparkContext.applicationId, root, digest, *extra)
 
 
 def prepare_v1(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> Prepared:
@@ -241,10 +246,13 @@ def quick_classifier(spark: SparkSession, root: str, test_size: float = 0.3, see
 
 
 def explanation_sample(spark: SparkSession, root: str, n: int = 2000, seed: int = 42) -> DataFrame:
-    """A seeded uniform sample of ``n`` test rows without replacement (top-k by seeded hash)."""
+    """A seeded uniform sample of ``n`` test rows without replacement (top-k by seeded hash).
+
+    The limit leaves one partition; the rows are dealt out again for the work on them.
+    """
     test = prepare_v1(spark, root).test(spark)
     h = F.xxhash64(F.lit(seed), F.col(ID).cast("string"))
-    return test.orderBy(h, ID).limit(n)
+    return test.orderBy(h, ID).limit(n).repartition(spark.sparkContext.defaultParallelism, ID)
 
 
 def explain_boosted_model(spark: SparkSession, root: str) -> DataFrame:
@@ -262,4 +270,6 @@ def shap_summary(spark: SparkSession, root: str) -> DataFrame:
     """Top 15 features by mean absolute contribution, with their value and contribution points."""
     from variantlab.ml.explain import shap_summary as summarize
 
-    return summarize(explain_boosted_model(spark, root), ID)
+    # ranking and points both read the contributions, so these are worked out once and stored
+    path = write_stage(explain_boosted_model(spark, root), scratch_path(spark, "contributions"))
+    return summarize(spark.read.parquet(path), ID)

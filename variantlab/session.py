@@ -7,6 +7,7 @@ setting gets a private temporary folder, so small runs and tests work out of the
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,13 +61,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def default_stage(spark: SparkSession, name: str) -> str:
+def default_stage(spark: SparkSession, name: str, root: str) -> str:
     """A stable stage path under the checkpoint folder, for jobs run without an output path.
 
+    Each input folder ``root`` has its own stages.
+
     Writes add versions under it (see ``variantlab.sources.files.write_stage``), so
     repeated runs replace the stage for readers without deleting earlier files.
     """
-    return f"{checkpoint_dir(spark)}/stages/{name}"
+    of_root = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/stages/{of_root}/{name}"
 
 
 _SHIPPED: set[str] = set()

@@ -7,10 +7,11 @@ the values cast by name (never by position). Mutation files are checked for the
 magic bytes, so a misnamed file is still decoded; gzip text is not splittable, so a large
 dump should be landed once as Parquet and read from there.
 
-Stages are versioned: every write lands in a new ``version=<time-ordered id>`` folder
-under the stage path and readers take the newest, so a rerun replaces earlier output for
-its readers without deleting anything (a failed rerun leaves the previous version
-current, and nothing under a caller's path is ever removed).
+Stages are versioned: every write lands in a new ``_versions/version=<time-ordered id>``
+folder under the stage path and readers take the newest, so a rerun replaces earlier output
+for its readers without deleting anything (a failed rerun leaves the previous version
+current, and nothing under a caller's path is ever removed). Spark skips folders whose name
+starts with an underscore, so a plain read of the stage path cannot add versions up.
 """
 
 from __future__ import annotations
@@ -209,7 +210,7 @@ def read_intogen(spark: SparkSession, root: str, file_name: str = "Compendium_Ca
     return raw.select(*[_null_tokens(F.col(c)).alias(c) for c in INTOGEN_SCHEMA.fieldNames()])
 
 
-VERSION_KEY = "version"
+VERSIONS, VERSION_KEY = "_versions", "version"
 _VERSION_IN_PATH = re.compile(rf"/{VERSION_KEY}=([0-9]{{20}}-[0-9a-f]{{8}})/")
 
 
@@ -221,13 +222,15 @@ def _new_version() -> str:
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the newest version written under the stage ``path``.
 
-    Only the file listing is used (no data is read); a path with no version is an error.
+    Only the versions are listed (no data is read); a path with no finished one is an error.
     """
-    listing = spark.read.format("text").option("recursiveFileLookup", "true").load(path).inputFiles()
-    versions = {m.group(1) for f in listing for m in [_VERSION_IN_PATH.search(f)] if m}
-    if not versions:
+    folder = f"{path.rstrip('/')}/{VERSIONS}"
+    # a finished write leaves this marker, so only one file of each version is listed
+    versions, fs = _hadoop_fs(spark, f"{folder}/{VERSION_KEY}=*/_SUCCESS")
+    found = [m.group(1) for s in fs.globStatus(versions) or [] for m in [_VERSION_IN_PATH.search(s.getPath().toString())] if m]
+    if not found:
         raise FileNotFoundError(f"no stage version under {path}")
-    return f"{path.rstrip('/')}/{VERSION_KEY}={max(versions)}"
+    return f"{folder}/{VERSION_KEY}={max(found)}"
 
 
 def read_current(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -253,7 +256,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     The folder is new, so the write never replaces or deletes existing files; readers
     switch to it through ``current_version``. CSV keeps a header and quotes by doubling.
     """
-    folder = f"{path.rstrip('/')}/{VERSION_KEY}={_new_version()}"
+    folder = f"{path.rstrip('/')}/{VERSIONS}/{VERSION_KEY}={_new_version()}"
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
         (writer.option("header", "true").option("escape", '"')
