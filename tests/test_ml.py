@@ -126,7 +126,7 @@ def test_boosted_model_learns_and_respects_limits(spark):
 def test_boosted_model_does_not_depend_on_partitions(spark):
     df = M.with_weights(_toy_frame(spark, n=900), "y", {0: 1.0, 1: 2.0})
     x = df.toPandas()[["f0", "f1", "f2"]].to_numpy()
-    params = BoostParams(rounds=6, max_depth=3, checkpoint_every=2)
+    params = BoostParams(rounds=6, max_depth=3, max_labelled=600)
     margins = []
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
     try:
