@@ -232,10 +232,11 @@ def test_first_listed_gene(spark):
 
 def test_ensembl_annotation_prefixes_clashing_columns(spark):
     left = spark.createDataFrame([(1, "ATM", "ENSG_H")], "VariationID bigint, GeneSymbol string, ensembl_gene_id string")
-    lookup = spark.createDataFrame([("ATM", "ATM", "ENSG_E")], "GeneSymbol string, ensembl_primary_gene string, "
-                                   "ensembl_gene_id string")
-    r = A.ensembl_annotation(left, lookup).collect()[0]
+    records = spark.createDataFrame([("ATM", "ENSG_E", *[None] * (len(A.ENSEMBL_COLUMNS) - 1))], ", ".join(f"{c} string" for c in ["symbol", *A.ENSEMBL_COLUMNS]))
+    r = A.ensembl_annotation(left, records).collect()[0]
     assert r.hgnc_ensembl_gene_id == "ENSG_H" and r.ensembl_gene_id == "ENSG_E"
+    padded = left.withColumn("GeneSymbol", F.lit(" ATM"))  # white space: no match
+    assert A.ensembl_annotation(padded, records).collect()[0].ensembl_gene_id is None
 
 
 def test_duplicate_keys_guard(spark):

@@ -19,14 +19,19 @@ from variantlab.sources.tables import (
 )
 
 
+def _without_tabs(df):
+    """A field of a raw tab-separated file cannot hold a tab."""
+    return df.select(*[F.translate(f.name, "\t", " ").alias(f.name) if f.dataType.typeName() == "string" else f.name for f in df.schema])
+
+
 def _tsv(df, path):
     df.coalesce(1).write.mode("overwrite").option("sep", "\t").option("header", "true") \
-        .option("nullValue", "").option("quote", "\u0000") \
+        .option("nullValue", "").option("quote", "\u0000").option("comment", "\u0001") \
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def test_clinvar_dump_round_trip(spark, sf0001, scratch_dir):
-    table = load_table(spark, sf0001, "clinvar_variants")
+    table = _without_tabs(load_table(spark, sf0001, "clinvar_variants"))
     dump = table.orderBy("row_order").drop("row_order").withColumnRenamed("AlleleID", "#AlleleID")
     _tsv(dump, f"{scratch_dir}/clinvar")
     back = read_clinvar(spark, f"{scratch_dir}/clinvar")
@@ -105,11 +110,11 @@ def test_stage_rewrite_adds_a_version_and_keeps_the_old_one(spark, scratch_dir):
 
 
 def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):
-    table = load_table(spark, sf001, "clinvar_variants")
+    table = _without_tabs(load_table(spark, sf001, "clinvar_variants"))
     dump = table.repartitionByRange(3, "row_order").sortWithinPartitions("row_order").drop("row_order") \
         .withColumnRenamed("AlleleID", "#AlleleID")
     dump.write.mode("overwrite").option("sep", "\t").option("header", "true").option("nullValue", "") \
-        .option("quote", "\u0000").option("ignoreLeadingWhiteSpace", "false") \
+        .option("quote", "\u0000").option("comment", "\u0001").option("ignoreLeadingWhiteSpace", "false") \
         .option("ignoreTrailingWhiteSpace", "false").option("maxRecordsPerFile", 2000).csv(f"{scratch_dir}/dump")
     back = read_clinvar(spark, f"{scratch_dir}/dump")
     got = [(r.row_order, r.AlleleID, r.Assembly) for r in back.orderBy("row_order").collect()]
@@ -141,3 +146,26 @@ def test_maf_compression_is_decided_by_content(spark, scratch_dir):
     rows = read_maf(spark, folder).collect()
     assert len(rows) == 8
     assert sorted({(r.Hugo_Symbol, r.End_Position) for r in rows}) == [("ATM", 200), ("TP53", 100)]
+
+
+def test_files_are_read_by_column_name(spark, sf0001, scratch_dir):
+    names = ["Hugo_Symbol", "Chromosome", "Start_Position", "End_Position", "Reference_Allele",
+             "Tumor_Seq_Allele2", "Variant_Classification", "Variant_Type", "Tumor_Sample_Barcode"]
+    # Made-up mutation lines for the test.
+    call = dict(zip(names, ["TP53", "chr17", "100", "100", "C", "T", "Silent", "SNP", "S1"]))
+    for k, order in enumerate([names, names[::-1], ["Further", *names[3:], *names[:3]]]):
+        with open(f"{scratch_dir}/{k}.maf", "w") as fh:
+            fh.write("\n".join(["#version", "", "\t".join(order), "\t".join(call.get(c, "x") for c in order), "#end"]) + "\n")
+    rows = read_maf(spark, f"{scratch_dir}/*.maf").select(names).collect()
+    assert [[str(v) for v in r] for r in rows] == [list(call.values())] * 3
+    with open(f"{scratch_dir}/short.maf", "w") as fh:
+        fh.write("\t".join(names[1:]) + "\n")
+    with pytest.raises(MissingColumnsError, match="short.maf lacks: Hugo_Symbol"):
+        read_maf(spark, f"{scratch_dir}/*.maf")
+
+    table = _without_tabs(load_table(spark, sf0001, "clinvar_variants")).drop("row_order")
+    for k, order in enumerate([table.columns, table.columns[::-1]]):
+        half = table.filter(F.pmod("VariationID", F.lit(2)) == k).select(order)
+        _tsv(half.withColumnRenamed("AlleleID", "#AlleleID"), f"{scratch_dir}/dump/{k}")
+    back = read_clinvar(spark, [f"{scratch_dir}/dump/0", f"{scratch_dir}/dump/1"]).drop("row_order")
+    assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()

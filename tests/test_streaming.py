@@ -86,3 +86,22 @@ def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir):
     write_batch(changed, 1, table)
     assert once == [(1, "a"), (2, "c"), (3, None)]
     assert _rows(read_latest(spark, table, ["k"])) == once
+
+
+def test_compaction_keeps_the_view_and_merges_later_batches(spark, scratch_dir):
+    from variantlab.streaming.upsert import compact, read_latest, write_batch
+
+    table, kind = f"{scratch_dir}/log", "k long, v string"
+    view = lambda: _rows(read_latest(spark, table, ["k"]))
+    write_batch(spark.createDataFrame([(1, "a"), (2, "b")], kind), 0, table)
+    write_batch(spark.createDataFrame([(2, "c")], kind), 1, table)
+    for _ in range(2):
+        compact(spark, table, ["k"])
+        assert view() == [(1, "a"), (2, "c")]
+    write_batch(spark.createDataFrame([(2, "c")], kind), 1, table)  # delivered again
+    # a compaction that stopped before its end
+    spark.createDataFrame([(9, "x", 7)], f"{kind}, _batch long").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/compacted-000000000007-stopped")
+    assert view() == [(1, "a"), (2, "c")]
+    write_batch(spark.createDataFrame([(1, "d"), (3, None)], kind), 2, table)
+    assert view() == [(1, "d"), (2, "c"), (3, None)]

@@ -111,14 +111,18 @@ def shap_matrix(prepared: list, x: np.ndarray, n_features: int) -> np.ndarray:
     return phi
 
 
-def shap_values(model: BoostedModel, rows: DataFrame, id_col: str) -> DataFrame:
-    """Long table (id, feature, value, shap, base_value) of contributions per row and feature."""
+def shap_values(model: BoostedModel, rows: DataFrame, id_col: str, names: list[str] | None = None) -> DataFrame:
+    """Long table (id, feature, value, shap, base_value) of contributions per row and feature.
+
+    ``names`` are the features' names in the result, by default those of their columns.
+    """
     spark = rows.sparkSession
     ship_package(spark)
     prepared = prepare_model(model)
     base = expected_value(prepared, model.base_margin)
     bc = spark.sparkContext.broadcast(prepared)
     feats = list(model.features)
+    names = feats if names is None else names
 
     def explain(batches):
         arrays = bc.value
@@ -128,7 +132,7 @@ def shap_values(model: BoostedModel, rows: DataFrame, id_col: str) -> DataFrame:
             n = len(pdf)
             yield pd.DataFrame({
                 "_id": np.repeat(pdf["_id"].to_numpy(), len(feats)),
-                "feature": np.tile(np.array(feats, dtype=object), n),
+                "feature": np.tile(np.array(names, dtype=object), n),
                 "value": x.ravel(),
                 "shap": phi.ravel(),
             })

@@ -39,10 +39,10 @@ def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> D
 
 
 def train_logistic(train: DataFrame, features: Sequence[str], label: str, weight: str, sum_weights: float,
-                   c: float = 1.0, max_iter: int = 2000):
+                   c: float = 1.0, max_iter: int = 2000, tol: float = 1e-6):
     lr = LogisticRegression(
         featuresCol="features", labelCol=label, weightCol=weight, regParam=1.0 / (c * sum_weights),
-        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6,
+        elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
     )
     return lr.fit(assemble(train, features))
 

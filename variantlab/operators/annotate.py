@@ -22,7 +22,7 @@ from variantlab.functions.columns import (
     to_number,
     tokens,
 )
-from variantlab.functions.vocab import DRIVER_ROLES, NOT_ANNOTATED
+from variantlab.functions.vocab import DRIVER_ROLES, NOT_ANNOTATED, PANEL
 from variantlab.operators.variants import keep_first
 
 # --- nomenclature -----------------------------------------------------------------------
@@ -206,14 +206,23 @@ def ensembl_lookup(variants: DataFrame, records: DataFrame) -> DataFrame:
     return joined.select("GeneSymbol", "ensembl_primary_gene", *ENSEMBL_COLUMNS)
 
 
-def ensembl_annotation(variants: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Left join on the unstripped GeneSymbol; clashing left columns get an 'hgnc_' prefix."""
-    lookup_cols = [c for c in lookup.columns if c != "GeneSymbol"]
-    renames = {c: f"hgnc_{c}" for c in lookup_cols if c in variants.columns}
-    left = variants.withColumnsRenamed(renames)
-    right = lookup.withColumnRenamed("GeneSymbol", "_ens_key")
-    joined = left.join(right, left["GeneSymbol"] == right["_ens_key"], "left")
-    return joined.drop("_ens_key")
+def ensembl_annotation(variants: DataFrame, records: DataFrame) -> DataFrame:
+    """Coordinates of each variant's first listed gene; clashing left columns get an 'hgnc_' prefix.
+
+    A GeneSymbol with white space around it, or without text, matches nothing.
+    """
+    added = ["ensembl_primary_gene", *ENSEMBL_COLUMNS]
+    symbol = F.col("GeneSymbol")
+    listed = F.when((symbol == strip(symbol)) & (symbol != ""), first_listed_gene(symbol))
+    left = variants.withColumnsRenamed({c: f"hgnc_{c}" for c in added if c in variants.columns})
+    left = left.withColumn("ensembl_primary_gene", listed)
+    right = records.select(F.col("symbol").alias("_ens_symbol"), *ENSEMBL_COLUMNS)
+    return left.join(right, left["ensembl_primary_gene"] == right["_ens_symbol"], "left").drop("_ens_symbol")
+
+
+def of_panel(genes: DataFrame, column: str) -> DataFrame:
+    """The records of panel genes, the only ones that clean variants can match: one row a gene."""
+    return genes.filter(F.col(column).isin(*PANEL))
 
 
 def civic_for_genes(variants: DataFrame, records: DataFrame) -> DataFrame:

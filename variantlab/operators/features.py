@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from variantlab.functions.columns import (
     contains_any,
@@ -140,18 +141,25 @@ def one_hot_levels(df: DataFrame, columns: Sequence[str] = ONE_HOT_SOURCES) -> D
     return df.sparkSession.createDataFrame(rows, "position int, source_column string, level string, feature_name string")
 
 
-def one_hot(df: DataFrame, levels: Sequence[tuple[str, str]], drop: bool = True) -> DataFrame:
-    """Append one 0/1 column per level, named '<column>_<level>'; null is all zeros."""
-    ind = {f"{c}_{v}": flag(F.col(c).cast("string") == F.lit(v)) for c, v in levels}
-    out = df.withColumns(ind)
-    return out.drop(*{c for c, _ in levels}) if drop else out
+def one_hot(df: DataFrame, levels: Sequence[tuple[str, str]], drop: bool = True,
+            names: Sequence[str] | None = None) -> DataFrame:
+    """Append one 0/1 column per level, named '<column>_<level>'; null is all zeros.
+
+    Levels may differ only in case or hold dots, which such names do not tell apart; jobs that
+    refer to the columns again give plain ``names`` instead.
+    """
+    names = [f"{c}_{v}" for c, v in levels] if names is None else names
+    sources = {c for c, _ in levels} if drop else set()
+    indicators = [flag(F.col(c).cast("string") == F.lit(v)).alias(name) for (c, v), name in zip(levels, names, strict=True)]
+    return df.select(*[c for c in df.columns if c not in sources], *indicators)
 
 
-def features_v1(clean: DataFrame, levels: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+def features_v1(clean: DataFrame, levels: Sequence[tuple[str, str]] | None = None,
+                names: Sequence[str] | None = None) -> DataFrame:
     """First model table: id, nine numeric features, label, then the indicator columns."""
     levels = fitted_levels(clean) if levels is None else levels
     base = review_flags(allele_lengths(clean)).select(*ALLELE_REVIEW_COLUMNS, *ONE_HOT_SOURCES)
-    return one_hot(base, levels)
+    return one_hot(base, levels, names=names)
 
 
 # --- second model table ---------------------------------------------------------------------
@@ -192,7 +200,8 @@ def sanitize_features(df: DataFrame, candidates: Sequence[str] = V2_CANDIDATES,
                       keep: Sequence[str] = ("VariationID",), target: str = "Target") -> DataFrame:
     """Each existing candidate as a double; null, NaN, infinities and junk become 0."""
     feats = present_candidates(df, candidates)
-    numeric = {c: finite_or(F.col(c).cast("string").try_cast("double")) for c in feats}
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    numeric = {c: finite_or(F.col(c).try_cast("double") if c in texts else F.col(c).cast("double")) for c in feats}
     return df.select(*keep, *[numeric[c].alias(c) for c in feats], F.col(target))
 
 

@@ -94,10 +94,15 @@ def locus_recurrence(per_sample: DataFrame) -> DataFrame:
 def somatic_recurrence(calls: DataFrame) -> DataFrame:
     """Per exact locus and allele: distinct samples, rows, classifications and types.
 
-    Level one groups by locus and sample (map-side combined), level two by locus; the
-    second level sees at most a few small rows per sample of a locus, never the raw rows.
+    Spark combines rows by locus and sample before it counts the samples of a locus.
     """
-    return locus_recurrence(sample_locus_counts(calls))
+    texts = lambda c: join_sorted(F.collect_set(F.coalesce(F.col(c), F.lit("nan"))), ";")
+    return calls.groupBy(*LOCUS_KEYS).agg(
+        F.count_distinct("Tumor_Sample_Barcode").alias("TCGA_SampleCount"),
+        F.count(F.lit(1)).alias("TCGA_MutationCount"),
+        texts("Variant_Classification").alias("TCGA_VariantClassifications"),
+        texts("Variant_Type").alias("TCGA_VariantTypes"),
+    )
 
 
 def clinical_loci(clean: DataFrame) -> DataFrame:

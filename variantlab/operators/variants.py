@@ -87,11 +87,15 @@ def union_batches(frames: Sequence[DataFrame], order: str = "row_order") -> Data
     return out.withColumn(order, F.col("_batch") * F.lit(1 << 40) + F.col(order)).drop("_batch")
 
 
-def ingest_variants(raw: DataFrame, panel: Sequence[str] = PANEL, assembly: str = "GRCh38") -> DataFrame:
-    """Panel, assembly and classification filters, then the first row per variant."""
+def ingest_variants(raw: DataFrame, panel: Sequence[str] = PANEL, assembly: str = "GRCh38",
+                    within: Sequence[str] = ()) -> DataFrame:
+    """Panel, assembly and classification filters, then the first row per variant.
+
+    ``within`` names further columns, such as a release; each of their values is ingested alone.
+    """
     require_columns(raw, VARIANT_COLUMNS, "clinical variant table")
-    selected = filter_classified(filter_gene_panel(raw.select(VARIANT_COLUMNS), panel), assembly)
-    return keep_first(selected, ["VariationID", "Assembly"])
+    selected = filter_classified(filter_gene_panel(raw.select(*within, *VARIANT_COLUMNS), panel), assembly)
+    return keep_first(selected, [*within, "VariationID", "Assembly"])
 
 
 def has_token(symbols: Column, gene: str) -> Column:

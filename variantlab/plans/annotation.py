@@ -84,21 +84,20 @@ def write_file_manifest(spark: SparkSession, root: str, out: str | None = None)
 
 
 def enrich_hgnc(spark: SparkSession, root: str) -> DataFrame:
-    return A.enrich_hgnc(preprocess_variants(spark, root), clean_hgnc(spark, root))
+    return A.enrich_hgnc(preprocess_variants(spark, root), A.of_panel(clean_hgnc(spark, root), "symbol"))
 
 
 def enrich_intogen(spark: SparkSession, root: str) -> DataFrame:
-    return A.enrich_intogen(preprocess_variants(spark, root), driver_genes(spark, root))
+    return A.enrich_intogen(preprocess_variants(spark, root), A.of_panel(driver_genes(spark, root), "SYMBOL"))
 
 
 def enrich_ensembl(spark: SparkSession, root: str) -> DataFrame:
     """Coordinates through the unstripped GeneSymbol, next to the nomenclature gene id."""
     clean = preprocess_variants(spark, root)
-    hgnc = clean_hgnc(spark, root).select(F.col("symbol").alias("_s"), "ensembl_gene_id")
+    hgnc = A.of_panel(clean_hgnc(spark, root), "symbol").select(F.col("symbol").alias("_s"), "ensembl_gene_id")
     left = clean.select("VariationID", "GeneSymbol", normalize_symbol(F.col("PrimaryGene")).alias("_g"))
     with_hgnc = left.join(hgnc, left["_g"] == hgnc["_s"], "left").drop("_g", "_s")
-    lookup = A.ensembl_lookup(clean, ensembl_records(spark, root))
-    return A.ensembl_annotation(with_hgnc, lookup).select(
+    return A.ensembl_annotation(with_hgnc, ensembl_records(spark, root)).select(
         "VariationID", "GeneSymbol", "hgnc_ensembl_gene_id", "ensembl_primary_gene", *A.ENSEMBL_COLUMNS
     )
 
@@ -125,11 +124,11 @@ def annotate_variants(spark: SparkSession, root: str) -> DataFrame:
     clean = preprocess_variants(spark, root).checkpoint(eager=True)
     hgnc = clean_hgnc(spark, root)
     drivers = driver_genes(spark, root)
-    lookup = A.ensembl_lookup(clean, ensembl_records(spark, root))
-    A.assert_unique_keys(A.duplicate_annotation_keys(hgnc, drivers, lookup))
-    enriched = A.hgnc_annotation(clean, hgnc)
-    enriched = A.intogen_annotation(enriched, drivers)
-    enriched = A.ensembl_annotation(enriched, lookup)
+    records = ensembl_records(spark, root)
+    A.assert_unique_keys(A.duplicate_annotation_keys(hgnc, drivers, records.withColumnRenamed("symbol", "GeneSymbol")))
+    enriched = A.hgnc_annotation(clean, A.of_panel(hgnc, "symbol"))
+    enriched = A.intogen_annotation(enriched, A.of_panel(drivers, "SYMBOL"))
+    enriched = A.ensembl_annotation(enriched, records)
     return A.civic_annotation(enriched, civic_records(spark, root))
 
 
@@ -158,7 +157,7 @@ def intogen_coverage(spark: SparkSession, root: str) -> DataFrame:
     cleaned = clean_intogen(spark, root)
     drivers = cleaned.agg(F.count(F.lit(1)).alias("driver_rows"))
     genes = A.driver_genes(cleaned).agg(F.count(F.lit(1)).alias("driver_gene_rows"))
-    variants = A.enrich_intogen(preprocess_variants(spark, root), A.driver_genes(cleaned)).agg(
+    variants = A.enrich_intogen(preprocess_variants(spark, root), A.of_panel(A.driver_genes(cleaned), "SYMBOL")).agg(
         F.count(F.lit(1)).alias("variant_rows"),
         F.count(F.when(F.col("IsIntOGenDriver") == 1, 1)).alias("driver_variant_rows"),
         F.count_distinct(F.when(F.col("IsIntOGenDriver") == 1, F.col("PrimaryGene"))).alias("matched_genes"),

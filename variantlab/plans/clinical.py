@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from variantlab.functions.columns import strip
 from variantlab.functions.vocab import BENIGN_LABELS, CONFLICTING_MARKER, PATHOGENIC_LABELS, UNCERTAIN_LABELS
 from variantlab.operators import variants as V
 from variantlab.plans import sql_parts as Q
@@ -32,6 +33,16 @@ def preprocess_variants(spark: SparkSession, root: str) -> DataFrame:
     return V.preprocess_variants(ingest_variants(spark, root))
 
 
+def gene_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Conditions reported for each panel gene's variants, with variant counts by clinical class."""
+    named = F.filter(F.transform(F.split("PhenotypeList", r"\|"), strip), lambda c: c != "")
+    reported = preprocess_variants(spark, root).select("PrimaryGene", "TargetClass", F.explode(F.array_distinct(named)).alias("condition"))
+    classes = ("pathogenic", "benign", "uncertain", "conflicting")
+    return reported.groupBy("PrimaryGene", "condition").agg(
+        F.count("*").alias("variants"), *[F.count_if(F.col("TargetClass") == c).alias(c) for c in classes]
+    )
+
+
 def write_variants(spark: SparkSession, root: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Ingest and write a new version of the variants table, replacing earlier output.
 

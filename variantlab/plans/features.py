@@ -84,7 +84,8 @@ def sample_test_rows(spark: SparkSession, root: str, n: int = 2000, seed: int =
     return clean.orderBy(h, "VariationID").limit(n)
 
 
-def _v2_inputs(spark: SparkSession, root: str) -> DataFrame:
+def second_table_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Clearly labelled variants with every candidate feature of the second model table."""
     hgnc = clean_hgnc(spark, root)
     drivers = driver_genes(spark, root)
     return FE.v2_candidates(preprocess_variants(spark, root), hgnc, drivers, A.driver_features(drivers),
@@ -93,7 +94,7 @@ def _v2_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 def sanitize_features(spark: SparkSession, root: str) -> DataFrame:
     """Second-table candidates as finite doubles (junk, null and infinities become 0)."""
-    return FE.sanitize_features(_v2_inputs(spark, root))
+    return FE.sanitize_features(second_table_candidates(spark, root))
 
 
 def _features_v2_parts(spark: SparkSession, root: str):
@@ -104,7 +105,7 @@ def _features_v2_parts(spark: SparkSession, root: str):
     the whole join pipeline twice.
     """
     checkpoint_dir(spark)
-    sanitized = FE.sanitize_features(_v2_inputs(spark, root), keep=("VariationID", "AlleleID", "PrimaryGene"))
+    sanitized = FE.sanitize_features(second_table_candidates(spark, root), keep=("VariationID", "AlleleID", "PrimaryGene"))
     sanitized = sanitized.checkpoint(eager=True)
     feats = FE.present_candidates(sanitized)
     flags = FE.constant_features(sanitized, feats).orderBy("position").collect()

@@ -31,7 +31,10 @@ ID = "VariationID"
 
 @dataclass
 class Prepared:
+    """The stored rows; ``columns`` are the feature columns, ``features`` their names in reports."""
+
     path: str
+    columns: list[str]
     features: list[str]
     counts: dict[int, int]
     weights: dict[int, float]
@@ -57,6 +60,11 @@ def _key(spark: SparkSession, root: str, *extra) -> tuple:
     return (spark.sparkContext.applicationId, root, digest, *extra)
 
 
+def level_columns(levels: list[tuple[str, str]]) -> list[str]:
+    """Column names for one-hot levels that any two levels have apart."""
+    return [f"level_{k}" for k in range(len(levels))]
+
+
 def prepare_v1(spark: SparkSession, root: str, test_size: float = 0.2, seed: int = 42) -> Prepared:
     """Features v1 with nulls as 0, exact stratified split and balanced training weights."""
     key = _key(spark, root, test_size, seed)
@@ -64,14 +72,14 @@ def prepare_v1(spark: SparkSession, root: str, test_size: float = 0.2, seed: int
         return _PREPARED[key]
     clean = preprocess_variants(spark, root)
     levels, counts = FE.fitted_levels_and_counts(clean, FE.ONE_HOT_SOURCES, LABEL)
-    table = FE.features_v1(clean, levels)
-    features = FE.NUMERIC_V1 + [f"{c}_{v}" for c, v in levels]
-    table = M.fill_zero(table, features)
+    names = level_columns(levels)
+    columns, features = FE.NUMERIC_V1 + names, FE.NUMERIC_V1 + [f"{c}_{v}" for c, v in levels]
+    table = M.fill_zero(FE.features_v1(clean, levels, names), columns)
     split = M.stratified_split(table, LABEL, ID, test_size, seed, counts)
     path = write_stage(split, scratch_path(spark, "features-v1-split"))
     # The split is exact, so the training rows per class are the quotas themselves.
     train_counts = M.split_quotas(counts, test_size)
-    prepared = Prepared(path, features, train_counts, M.balanced_weights(train_counts))
+    prepared = Prepared(path, columns, features, train_counts, M.balanced_weights(train_counts))
     _PREPARED[key] = prepared
     return prepared
 
@@ -88,8 +96,8 @@ def fit_logistic(spark: SparkSession, root: str):
     key = _key(spark, root, "logistic")
     if key not in _MODELS:
         train = _weighted_train(spark, prep)
-        scaling = M.fitted_scaling(train, prep.features)
-        model = MD.train_logistic(M.standardize(train, scaling), prep.features, LABEL, "weight",
+        scaling = M.fitted_scaling(train, prep.columns)
+        model = MD.train_logistic(M.standardize(train, scaling), prep.columns, LABEL, "weight",
                                   sum_weights=float(sum(prep.counts.values())))
         _MODELS[key] = (model, scaling)
     return _MODELS[key]
@@ -99,7 +107,7 @@ def fit_tree(spark: SparkSession, root: str):
     prep = prepare_v1(spark, root)
     key = _key(spark, root, "tree")
     if key not in _MODELS:
-        _MODELS[key] = MD.train_tree(_weighted_train(spark, prep), prep.features, LABEL, "weight")
+        _MODELS[key] = MD.train_tree(_weighted_train(spark, prep), prep.columns, LABEL, "weight")
     return _MODELS[key]
 
 
@@ -107,7 +115,7 @@ def fit_forest(spark: SparkSession, root: str):
     prep = prepare_v1(spark, root)
     key = _key(spark, root, "forest")
     if key not in _MODELS:
-        _MODELS[key] = MD.train_forest(_weighted_train(spark, prep), prep.features, LABEL, "weight")
+        _MODELS[key] = MD.train_forest(_weighted_train(spark, prep), prep.columns, LABEL, "weight")
     return _MODELS[key]
 
 
@@ -118,7 +126,7 @@ def fit_boosted(spark: SparkSession, root: str, params: BoostParams | None = Non
     if key not in _MODELS:
         pos_w = M.positive_weight(prep.counts)
         train = M.with_weights(prep.train(spark), LABEL, {0: 1.0, 1: pos_w})
-        _MODELS[key] = train_boosted(train, prep.features, LABEL, "weight", params)
+        _MODELS[key] = train_boosted(train, prep.columns, LABEL, "weight", params)
     return _MODELS[key]
 
 
@@ -131,11 +139,11 @@ def predictions(spark: SparkSession, root: str, kind: str) -> DataFrame:
     test = prep.test(spark)
     if kind == "logistic":
         model, scaling = fit_logistic(spark, root)
-        return MD.predict_spark_model(model, M.standardize(test, scaling), prep.features, ID, LABEL)
+        return MD.predict_spark_model(model, M.standardize(test, scaling), prep.columns, ID, LABEL)
     if kind == "tree":
-        return MD.predict_spark_model(fit_tree(spark, root), test, prep.features, ID, LABEL)
+        return MD.predict_spark_model(fit_tree(spark, root), test, prep.columns, ID, LABEL)
     if kind == "forest":
-        return MD.predict_spark_model(fit_forest(spark, root), test, prep.features, ID, LABEL)
+        return MD.predict_spark_model(fit_forest(spark, root), test, prep.columns, ID, LABEL)
     if kind == "boosted":
         return MD.predict_boosted(fit_boosted(spark, root), test, ID, LABEL)
     raise ValueError(f"unknown model kind {kind!r}")
@@ -195,7 +203,8 @@ def feature_importance_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_importance_boosted(spark: SparkSession, root: str) -> DataFrame:
-    return MD.ranked_importance(spark, fit_boosted(spark, root).importance_gain())
+    gains = fit_boosted(spark, root).importance_gain().values()
+    return MD.ranked_importance(spark, dict(zip(prepare_v1(spark, root).features, gains)))
 
 
 def tree_structure(spark: SparkSession, root: str) -> DataFrame:
@@ -229,8 +238,8 @@ def quick_classifier(spark: SparkSession, root: str, test_size: float = 0.3, see
     table = quick_table(preprocess_variants(spark, root))
     levels, all_counts = FE.fitted_levels_and_counts(table, ["Gene", "VariantType"], LABEL)
     numeric = ["VariantLength", "NumberSubmitters", "HasExpertReview"]
-    encoded = FE.one_hot(table, levels)
-    features = numeric + [f"{c}_{v}" for c, v in levels]
+    encoded = FE.one_hot(table, levels, names=level_columns(levels))
+    features = numeric + level_columns(levels)
     split = M.stratified_split(encoded, LABEL, "_row_id", test_size, seed, all_counts)
     stored = spark.read.parquet(write_stage(split, scratch_path(spark, "quick-classifier-split")))
     train, test = stored.filter(F.col("split") == "train"), stored.filter(F.col("split") == "test")
@@ -263,7 +272,7 @@ def explain_boosted_model(spark: SparkSession, root: str) -> DataFrame:
     """
     from variantlab.ml.explain import shap_values
 
-    return shap_values(fit_boosted(spark, root), explanation_sample(spark, root), ID)
+    return shap_values(fit_boosted(spark, root), explanation_sample(spark, root), ID, prepare_v1(spark, root).features)
 
 
 def shap_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ Raw sources arrive as tab-separated text (the clinical variant dump, mutation an
 files, nomenclature and driver tables). They are read as strings with a header, the
 declared columns are selected by name, pandas-style missing-value tokens are nulled and
 the values cast by name (never by position). Mutation files are checked for the gzip
-magic bytes, so a misnamed file is still decoded; gzip text is not splittable, so a large
+magic bytes on the executors, so a misnamed file is still decoded; gzip text is not splittable, so a large
 dump should be landed once as Parquet and read from there.
 
 Stages are versioned: every write lands in a new ``_versions/version=<time-ordered id>``
@@ -16,21 +16,28 @@ starts with an underscore, so a plain read of the stage path cannot add versions
 
 from __future__ import annotations
 
+import gzip
+import io
+import itertools
+import logging
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from variantlab.operators.ordering import file_line_order
 from variantlab.session import ship_package
+from variantlab.sources.lines import content_lines, file_headers, named_fields
 from variantlab.sources.tables import (
     CLINVAR_SCHEMA,
     HGNC_SCHEMA,
     INTOGEN_SCHEMA,
+    MUTATION_SCHEMA,
     MissingColumnsError,
     require_columns,
 )
@@ -47,12 +54,12 @@ MAF_REQUIRED = [
 ]
 
 
-def _null_tokens(c: Column) -> Column:
+def null_tokens(c: Column) -> Column:
     return F.when(~c.isin(*MISSING_TOKENS) & (c != F.lit("")), c)
 
 
-def _typed(name: str, dtype: T.DataType) -> Column:
-    text = _null_tokens(F.col(f"`{name}`"))
+def typed(name: str, dtype: T.DataType) -> Column:
+    text = null_tokens(F.col(f"`{name}`"))
     if isinstance(dtype, T.StringType):
         return text.alias(name)
     return text.try_cast("double").try_cast(dtype).alias(name) if isinstance(dtype, T.LongType) \
@@ -69,21 +76,33 @@ def read_tsv(spark: SparkSession, paths: str | Sequence[str], comment: str | Non
 
 
 def read_clinvar(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The clinical variant dump: keeps the 19 named columns, '#AlleleID' renamed to AlleleID.
+    """The clinical variant dump: keeps the 19 named columns, '#AlleleID' read as AlleleID.
 
-    Input order is kept as ``row_order``: the line number across the files in path order,
-    assigned at the scan before any shuffle (``file_line_order``).
+    Columns are found by each file's own header. Input order is kept as ``row_order``: the
+    line number across the files in path order, headers not counted, assigned at the scan
+    before any shuffle (``file_line_order``).
     """
-    raw = read_tsv(spark, paths)
-    if "#AlleleID" in raw.columns:
-        raw = raw.withColumnRenamed("#AlleleID", "AlleleID")
     fields = [f for f in CLINVAR_SCHEMA.fields if f.name != "row_order"]
-    require_columns(raw, [f.name for f in fields], "clinical variant file")
-    ordered = file_line_order(raw, "row_order")
-    return ordered.select(*[_typed(f.name, f.dataType) for f in fields], "row_order")
+    names = [f.name for f in fields]
+    text = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
+    lines = content_lines(
+        file_line_order(text.select(F.col("_metadata.file_path").alias("file_no"), F.col("value").alias("line")), "line_id")
+    )
+    headers = file_headers(lines, names, {"AlleleID": "#AlleleID"})
+    require_in_files(headers, "clinical variant file")
+    before = headers.select("file_no", F.row_number().over(Window.orderBy("file_no")).alias("headers"))  # one row a file
+    rows = named_fields(lines, headers, names).join(before, "file_no")
+    return rows.select(*[typed(f.name, f.dataType) for f in fields], (F.col("line_id") - F.col("headers")).alias("row_order"))
+
+
+def require_in_files(headers: DataFrame, what: str) -> None:
+    """Fail with the first file that lacks a column."""
+    lacking = headers.filter(F.size("missing") > 0).orderBy("file_no").first()
+    if lacking:
+        raise MissingColumnsError(f"{what} {lacking['file_no']} lacks: {', '.join(lacking['missing'])}")
 
 
-GZIP_MAGIC = (0x1F, 0x8B)
+GZIP_MAGIC = b"\x1f\x8b"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -107,74 +126,70 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
     return sorted(f for f in out if not f.rsplit("/", 1)[-1].startswith(("_", ".")))
 
 
-def is_gzip(spark: SparkSession, path: str) -> bool:
-    """True when the file starts with the gzip magic bytes (read on the driver: two bytes)."""
-    hpath, fs = _hadoop_fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        return (stream.read(), stream.read()) == GZIP_MAGIC
-    finally:
-        stream.close()
+def _text_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """(file_no, line_id, line) of text files, by Spark's own splittable reader."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    return spark.read.text(files).select(F.col("_metadata.file_path").alias("file_no"), place.alias("line_id"), F.col("value").alias("line"))
 
 
-def _decode_text_files(spark: SparkSession, files: list[str], comment: str, columns: list[str]) -> DataFrame:
-    """Tab-separated files whose compression does not match their name.
+def _unpacked_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """As ``_text_lines``, for files that are gzip or plain text whatever their name says.
 
-    Spark picks the codec from the suffix, so these are read as bytes and decoded by
-    content in executor tasks, one file per task (gzip cannot be split in any case).
+    Executors read each file as bytes (at most 2 GB, as stored) and hand its lines on in
+    small batches; gzip cannot be split in any case.
     """
-    import gzip
-    import io
-
-    import pandas as pd
-
-    def decode(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                raw = bytes(content)
-                stream = gzip.GzipFile(fileobj=io.BytesIO(raw)) if raw[:2] == bytes(GZIP_MAGIC) else io.BytesIO(raw)
-                header, rows = None, []
-                for line in io.TextIOWrapper(stream, encoding="utf-8"):
-                    line = line.rstrip("\r\n")
-                    if line.startswith(comment) or not line:
-                        continue
-                    fields = line.split("\t")
-                    if header is None:
-                        header = fields
-                        continue
-                    rows.append(fields)
-                if header is not None:
-                    yield pd.DataFrame({"header": [header] * len(rows), "fields": rows})
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                raw = io.BytesIO(content.as_py())
+                packed = raw.getbuffer()[:2] == GZIP_MAGIC
+                text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if packed else raw, encoding="utf-8", errors="replace")
+                start = 0
+                while lines := [line.rstrip("\r\n") for line in itertools.islice(text, 20_000)]:
+                    at = pa.array(range(start, start + len(lines)), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(lines)), at, pa.array(lines)], ["file_no", "at", "line"])
+                    start += len(lines)
 
     ship_package(spark)
     raw = spark.read.format("binaryFile").load(files).select("path", "content")
-    decoded = raw.mapInPandas(decode, "header array<string>, fields array<string>")
-    mapped = decoded.select(F.map_from_arrays("header", "fields").alias("_m"))
-    return mapped.select(*[F.col("_m").getItem(c).alias(c) for c in columns])
+    lines = raw.mapInArrow(decode, "file_no string, at bigint, line string")
+    return lines.select("file_no", F.struct(F.lit(0).cast("bigint").alias("block"), "at").alias("line_id"), "line")
 
 
 def read_maf(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Mutation annotation files: '#' comment lines skipped, the nine required columns checked.
+    """Mutation annotation files as one table of mutation calls, by column name.
 
-    Gzip is decided by each file's first two bytes, not its name: files whose name and
-    content agree use Spark's text reader; the others are decoded by content.
+    '#' comment lines are skipped. Every file's own header says where its columns are; a file
+    that lacks one of the nine required ones is an error, other columns of the mutation table
+    are null where a file lacks them. Whether a file is compressed is decided by its content:
+    files named .gz are decoded by their first bytes, and a file of another name whose
+    header turns out to be gzip data is decoded too.
     """
     files = list_files(spark, paths)
     if not files:
         raise FileNotFoundError(f"no mutation annotation files under {paths}")
-    agree = [f for f in files if f.endswith(".gz") == is_gzip(spark, f)]
-    other = [f for f in files if f not in agree]
+    names = MAF_REQUIRED + [c for c in MUTATION_SCHEMA.fieldNames() if c not in MAF_REQUIRED]
+    packed, plain = [f for f in files if f.endswith(".gz")], [f for f in files if not f.endswith(".gz")]
+    parts = []
+    if plain:
+        lines = content_lines(_text_lines(spark, plain), "#")
+        headers = file_headers(lines, names)
+        gzipped = headers.filter(F.col("header").startswith("\x1f"))
+        packed += [r["file_no"] for r in gzipped.select("file_no").collect()]  # misnamed files only
+        parts.append((lines, headers.join(gzipped.select("file_no"), "file_no", "left_anti")))
+    if packed:
+        lines = content_lines(_unpacked_lines(spark, packed), "#")
+        parts.append((lines, file_headers(lines, names)))
     frames = []
-    if agree:
-        frames.append(read_tsv(spark, agree, comment="#"))
-    columns = frames[0].columns if frames else MAF_REQUIRED
-    if other:
-        frames.append(_decode_text_files(spark, other, "#", columns))
+    for lines, headers in parts:
+        needed = F.array_intersect("missing", F.array(*[F.lit(c) for c in MAF_REQUIRED]))
+        require_in_files(headers.withColumn("missing", needed), "mutation annotation file")
+        frames.append(named_fields(lines, headers, names))
     raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
-    require_columns(raw, MAF_REQUIRED, "mutation annotation file")
     return raw.select(
-        *[_null_tokens(F.col(f"`{c}`")).alias(c) for c in raw.columns if c != "End_Position"],
-        _null_tokens(F.col("End_Position")).try_cast("double").try_cast("long").alias("End_Position"),
+        *[null_tokens(F.col(c)).alias(c) for c in names if c != "End_Position"],
+        null_tokens(F.col("End_Position")).try_cast("double").try_cast("long").alias("End_Position"),
     )
 
 
@@ -184,14 +199,14 @@ def read_hgnc(spark: SparkSession, path: str) -> DataFrame:
     fields = [f for f in HGNC_SCHEMA.fields if f.name != "row_order"]
     require_columns(raw, [f.name for f in fields], "gene nomenclature file")
     ordered = file_line_order(raw, "row_order")
-    return ordered.select(*[_typed(f.name, f.dataType) for f in fields], "row_order")
+    return ordered.select(*[typed(f.name, f.dataType) for f in fields], "row_order")
 
 
 def read_intogen(spark: SparkSession, root: str, file_name: str = "Compendium_Cancer_Genes.tsv") -> DataFrame:
     """Driver-gene compendium found at any depth under ``root``.
 
     None found is an error; with several releases only the first path (in sorted order)
-    is read, since reading all would double-count records.
+    is read, since reading all would double-count records, and a warning names it.
     """
     finder = (
         spark.read.format("binaryFile")
@@ -200,14 +215,16 @@ def read_intogen(spark: SparkSession, root: str, file_name: str = "Compendium_Ca
         .load(root)
         .select("path")
     )
-    first = finder.agg(F.min("path").alias("p")).first()
+    first = finder.agg(F.min("path").alias("p"), F.count("*").alias("n")).first()
     if first is None or first["p"] is None:
         raise FileNotFoundError(f"no {file_name} under {root}")
+    if first["n"] > 1:
+        logging.getLogger(__name__).warning("%d files named %s under %s; reading only %s", first["n"], file_name, root, first["p"])
     raw = read_tsv(spark, first["p"])
     if "%_SAMPLES_COHORT" in raw.columns:
         raw = raw.withColumnRenamed("%_SAMPLES_COHORT", "PCT_SAMPLES_COHORT")
     require_columns(raw, INTOGEN_SCHEMA.fieldNames(), "driver-gene file")
-    return raw.select(*[_null_tokens(F.col(c)).alias(c) for c in INTOGEN_SCHEMA.fieldNames()])
+    return raw.select(*[null_tokens(F.col(c)).alias(c) for c in INTOGEN_SCHEMA.fieldNames()])
 
 
 VERSIONS, VERSION_KEY = "_versions", "version"
@@ -219,6 +236,12 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly under ``path`` that Spark has finished writing."""
+    marks, fs = _hadoop_fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
+    return [s.getPath().getParent().toString() for s in fs.globStatus(marks) or []]
+
+
 def current_version(spark: SparkSession, path: str) -> str:
     """The folder of the newest version written under the stage ``path``.
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from variantlab.operators.variants import VARIANT_COLUMNS, filter_classified, filter_gene_panel
 from variantlab.sources.tables import CLINVAR_SCHEMA
-from variantlab.streaming.upsert import read_latest, write_batch
+from variantlab.streaming.upsert import compact, read_latest, write_batch
 
 KEYS = ["VariationID", "Assembly"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,3 +61,8 @@ def start_variant_ingest(spark: SparkSession, source: str, table: str, checkpoin
 def ingested_variants(spark: SparkSession, table: str) -> DataFrame:
     """The current ingest table: one row per variant, the earliest qualifying record."""
     return read_latest(spark, table, ["VariationID"]).select(VARIANT_COLUMNS)
+
+
+def compact_variants(spark: SparkSession, table: str) -> None:
+    """Compact the ingest table's log; readers see the same variants before and after."""
+    compact(spark, table, ["VariationID"])
