@@ -343,3 +343,13 @@ def test_union_batches_prefers_earlier_batches(spark):
         pass
     else:
         raise AssertionError("no rows at all must fail")
+
+
+def test_one_hot_levels_that_names_do_not_tell_apart(spark):
+    from variantlab.operators import features as FE
+
+    df = spark.createDataFrame([(1, "Deletion"), (2, "deletion"), (3, "a.b"), (4, None)], "id int, Type string")
+    levels = FE.fitted_levels(df, ["Type"])
+    assert FE.one_hot(df, levels).columns == ["id", "Type_Deletion", "Type_a.b", "Type_deletion"]
+    coded = FE.one_hot(df, levels, names=["x0", "x1", "x2"]).orderBy("id").select("x0", "x1", "x2")
+    assert [tuple(r) for r in coded.collect()] == [(1, 0, 0), (0, 0, 1), (0, 1, 0), (0, 0, 0)]
