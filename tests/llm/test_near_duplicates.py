@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from variantlab.llm import near_duplicates as nd
@@ -48,6 +49,27 @@ def test_components_equal_full_comparison(spark, monkeypatch, size, percent, cel
     assert {tuple(r) for r in found} == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_small_sets_at_the_threshold_share_a_key(percent):
+    rng = np.random.default_rng(percent)
+    for a in range(1, 21):
+        for b in range(a, 21):
+            # as few shared shingles as reach the similarity; equal sets need no key
+            shared = -(-percent * (a + b) // (100 + percent))
+            if shared > a or shared == b:
+                continue
+            for _ in range(100):
+                drawn = rng.integers(0, 1 << 63, a + b - shared).astype(np.uint64)
+                keys = [nd.block_keys(found, percent / 100) for found in (drawn[:a], drawn[a - shared :])]
+                assert np.intersect1d(*keys).size, (a, b)
+
+
+def test_links_a_short_text_to_itself_plus_a_word(spark):
+    rows = [(2 * k + more, " ".join(f"w{k}x{j}" for j in range(8 + more))) for k in range(20) for more in (0, 1)]
+    kept = nd.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"), size=5, percent=80)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
 def test_keeps_one_of_each_group_and_all_columns(spark):
     text = " ".join(f"word{k}" for k in range(30))
     rows = [(5, text, "a"), (2, text, "b"), (9, "something else", "c"), (None, text, "d"), (7, None, None)]

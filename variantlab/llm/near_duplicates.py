@@ -1,10 +1,8 @@
-"""Joining texts by the Jaccard similarity of their word shingles, with parity sketches.
+"""Joining texts by the Jaccard similarity of their word shingles, with hashed blocks.
 
-Every shingle of a text flips one bit of a sketch. A shingle that two texts share flips the
-same bit in both, so the sketches differ in at most as many bits as the sets have unshared
-shingles. Texts of similar size (a band) that reach the similarity have at most d of those.
-Cut into more than d blocks, their sketches agree in at least one whole block: the blocks
-are the join keys.
+The shingles of a text are dealt into blocks by their hash. Texts of similar size (a band)
+that reach the similarity have at most d unshared shingles. With more than d blocks, at
+least one holds the same shingles in both texts: the hashes of the blocks are the join keys.
 
 Texts that meet under a key form families. Within a family the similarity is computed on
 the shingles themselves, in cells of bounded size, and only links that connect something
@@ -32,9 +30,11 @@ from variantlab.session import ship_package
 CELL = 512
 #: A block should hold this many shingles on average, or unrelated texts agree in it by chance.
 FULL_BLOCK = 8
+#: Up to so many blocks of a band all count, however few shingles they hold.
+FEW_BLOCKS = 16
 #: Keys per band. Two texts at the threshold agree in a third of d + 1 blocks, or in a sixth of
 #: full blocks where these are fewer, so the first MOST_KEYS blocks miss them with a chance
-#: under 1e-12, and SPARE_KEYS full blocks from several sketches with one under 1e-6.
+#: under 1e-12, and SPARE_KEYS full blocks from several cuts with one under 1e-6.
 MOST_KEYS, SPARE_KEYS = 64, 96
 
 
@@ -44,8 +44,29 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(runs(hashes, min(size, max(1, len(hashes)))))
 
 
+def _cut(found: np.ndarray, blocks: int, name: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """The key and the number of shingles of each block, in the cut called ``name``."""
+    hashed = mixed(found ^ name)
+    block = (hashed % np.uint64(blocks)).astype(np.int64)
+    content = np.zeros(blocks, np.uint64)
+    np.bitwise_xor.at(content, block, mixed(hashed))
+    return mixed(mixed(content) + mixed(np.arange(blocks).astype(np.uint64) + name)), np.bincount(block, minlength=blocks)
+
+
+def _common_keys(found: np.ndarray, blocks: int, name: np.uint64, again: int) -> list[np.ndarray]:
+    """Keys of which sets with fewer than ``blocks`` unshared shingles have one in common.
+
+    Many texts agree in an empty block. Its key gives way to those of a further cut that is
+    called after it, up to ``again`` times: sets that share the block share one of these.
+    """
+    keys, counts = _cut(found, blocks, name)
+    if not again:
+        return [keys]
+    return [keys[counts > 0], *(k for empty in keys[counts == 0] for k in _common_keys(found, blocks, empty, again - 1))]
+
+
 def block_keys(found: np.ndarray, similarity: float) -> np.ndarray:
-    """The join keys of a shingle set: non-trivial sketch blocks, for each of its size bands."""
+    """The join keys of a shingle set, for each of its size bands."""
     if not len(found):
         return np.empty(0, np.int64)
     ratio = 1.0001 / similarity
@@ -57,20 +78,17 @@ def block_keys(found: np.ndarray, similarity: float) -> np.ndarray:
         unshared = math.floor(2 * most * (1 - similarity) / (1 + similarity) + 1e-9)
         if not unshared:  # only equal sets link, and these count as one already
             continue
-        blocks, sketches, use = unshared + 1, 1, MOST_KEYS
-        least = min(3, blocks // 8)
+        blocks, name = unshared + 1, mixed(np.array([band + 2], np.uint64))[0]
+        if blocks <= FEW_BLOCKS:  # at a low similarity most blocks are empty, and further cuts too
+            keys += _common_keys(found, blocks, name, 2 if similarity >= 0.75 else 0)
+            continue
+        cuts, use, least = 1, MOST_KEYS, min(3, blocks // 8)
         if blocks > most / FULL_BLOCK:
             blocks, use = math.ceil(most / FULL_BLOCK), SPARE_KEYS
-            sketches, least = math.ceil(use / blocks), min(4, blocks - 1)
-        for seed in range(sketches):
-            hashed = mixed(found + np.uint64(seed + 1))
-            block = (hashed % np.uint64(blocks)).astype(np.int64)
-            bits = np.zeros(blocks, np.uint64)
-            np.bitwise_xor.at(bits, block, np.uint64(1) << (hashed >> np.uint64(58)))
-            # many texts agree in an almost empty block, and texts that link agree elsewhere too
-            full = np.flatnonzero(np.bincount(block, minlength=blocks)[:use] >= least)
-            name = np.uint64((band + 2) * 1000 + seed)
-            keys.append(mixed(mixed(bits[full]) + mixed(full.astype(np.uint64) + (name << np.uint64(32)))))
+            cuts, least = math.ceil(use / blocks), min(4, blocks - 1)
+        for k in range(cuts):
+            found_keys, counts = _cut(found, blocks, name + np.uint64(k))
+            keys.append(found_keys[:use][counts[:use] >= least])
     return np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
 
 
