@@ -26,6 +26,26 @@ def test_candidates_and_neighbours(spark):
     assert got == [(1, 5, _digest(1), "api token =", "and go on"), (5, 0, _digest(5), "", ""), (5, 0, _digest(5), "", "")]
 
 
+def test_every_run_of_a_word_is_a_candidate(spark):
+    # Made-up texts; the long words are no real credentials.
+    a, b, c = _digest(1), _digest(2), _digest(3)
+    rows = [
+        (1, "a", f'{{"token":"{a}","commit":"{b}","aws_secret_access_key":"{c}"}}', None),
+        (2, "a", f"see https://x.org/?api_key={a}&sig={b}== now", None),
+        (3, "a", f"1,{a},2,{b}", None),
+        (4, "a", f"client_secret_value={a};pwd={b}", None),
+        (5, "a", "password=short12345", None),
+    ]
+    found = secrets.candidates(spark.createDataFrame(rows, KIND)).orderBy("doc_id", "word_no", "part_no").collect()
+    got = [(r.doc_id, r.finding, r.before) for r in found]
+    assert [g[:2] for g in got] == [
+        (1, a), (1, b), (1, "aws_secret_access_key"), (1, c), (2, a), (2, b + "=="), (3, a), (3, b),
+        (4, "client_secret_value="), (4, a), (4, b), (5, "password=short12345"),
+    ]
+    ends = ['token":', 'commit":', None, 'aws_secret_access_key":', "api_key=", "sig=", None, None, None, "client_secret_value=", "pwd=", None]
+    assert all(end is None or before.endswith(end) for (_, _, before), end in zip(got, ends, strict=True)), got
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     # Made-up findings: the same kind of text is a secret after "token =", and harmless after "commit".
     rows = [(k, "notes", f"token = {_digest(k)} end" if k % 2 else f"see commit {_digest(k)} end", None) for k in range(400)]
