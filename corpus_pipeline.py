@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from variantlab.llm import lines, mixing, near_duplicates, pieces, quality_model
-from variantlab.llm.columns import stored
+from variantlab.llm.columns import in_stored_order, stored
 from variantlab.llm.jobs import piece_model
 
 
@@ -32,13 +32,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat documents of small sources so that the sources have their target weights."""
-    return mixing.mix_sources(docs).select(*docs.columns)
+    """Repeat documents of small sources and put all in mixed order, so that every block has the target weights."""
+    return mixing.mix_sources(docs).orderBy("mix_block", "mix_slot").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Turn the texts into piece ids."""
-    return pieces.encode(docs, piece_model()).drop("text")
+    """Turn the texts into piece ids, in the order in which the documents are stored."""
+    return pieces.encode(in_stored_order(docs), piece_model()).drop("text")
 
 
 STAGES = [

@@ -34,3 +34,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order in which a sorted result was written.
+
+    Spark deals files to tasks by size, which loses that order. Other data stays as it is.
+    """
+    if not df.inputFiles():
+        return df
+    path = F.col("_metadata.file_path")  # part numbers of more digits come later
+    return df.orderBy(F.length(path), path, F.col("_metadata.row_index"))
