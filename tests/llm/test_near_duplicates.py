@@ -64,6 +64,21 @@ def test_small_sets_at_the_threshold_share_a_key(percent):
                 assert np.intersect1d(*keys).size, (a, b)
 
 
+@pytest.mark.parametrize("size", [60, 1500])
+def test_no_choice_of_replaced_shingles_removes_all_keys(size):
+    rng = np.random.default_rng(size)
+    found = rng.integers(0, 1 << 63, size).astype(np.uint64)
+    wanted = left = nd.block_keys(found, 0.9)
+    changes = size // 19  # as many as leave a similarity of 0.9
+    for k in range(size):  # each change removes a key that is still there
+        changed = found.copy()
+        changed[k] = rng.integers(0, 1 << 63)
+        still = np.intersect1d(nd.block_keys(changed, 0.9), left)
+        if changes and len(still) < len(left):
+            found, left, changes = changed, still, changes - 1
+    assert np.intersect1d(nd.block_keys(found, 0.9), wanted).size
+
+
 def test_links_a_short_text_to_itself_plus_a_word(spark):
     rows = [(2 * k + more, " ".join(f"w{k}x{j}" for j in range(8 + more))) for k in range(20) for more in (0, 1)]
     kept = nd.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string"), size=5, percent=80)

@@ -32,10 +32,9 @@ CELL = 512
 FULL_BLOCK = 8
 #: Up to so many blocks of a band all count, however few shingles they hold.
 FEW_BLOCKS = 16
-#: Keys per band. Two texts at the threshold agree in a third of d + 1 blocks, or in a sixth of
-#: full blocks where these are fewer, so the first MOST_KEYS blocks miss them with a chance
-#: under 1e-12, and SPARE_KEYS full blocks from several cuts with one under 1e-6.
-MOST_KEYS, SPARE_KEYS = 64, 96
+#: Keys per band where d + 1 blocks are many and not full. Two texts at the threshold agree in a
+#: sixth of full blocks, so this many from several cuts miss them with a chance under 1e-6.
+SPARE_KEYS = 96
 
 
 def shingles(text: str | None, size: int) -> np.ndarray:
@@ -53,16 +52,22 @@ def _cut(found: np.ndarray, blocks: int, name: np.uint64) -> tuple[np.ndarray, n
     return mixed(mixed(content) + mixed(np.arange(blocks).astype(np.uint64) + name)), np.bincount(block, minlength=blocks)
 
 
-def _common_keys(found: np.ndarray, blocks: int, name: np.uint64, again: int) -> list[np.ndarray]:
-    """Keys of which sets with fewer than ``blocks`` unshared shingles have one in common.
+def _common_keys(found: np.ndarray, unshared: int, name: np.uint64, again: int) -> list[np.ndarray]:
+    """Keys of which sets with up to ``unshared`` unshared shingles always have one in common.
 
-    Many texts agree in an empty block. Its key gives way to those of a further cut that is
-    called after it, up to ``again`` times: sets that share the block share one of these.
+    Many texts agree in an almost empty block. Where there are many blocks, some are added, so
+    that the sets also share a fuller one. A set with more light blocks than were added cuts
+    itself anew for each of them, up to ``again`` times, in a cut that is called after the
+    block: sets that share the block share a key of that cut.
     """
-    keys, counts = _cut(found, blocks, name)
+    added, least = (0, 1) if unshared < FEW_BLOCKS else (unshared // 8 + 1, 3)
+    keys, counts = _cut(found, unshared + 1 + added, name)
+    light = counts < least
     if not again:
         return [keys]
-    return [keys[counts > 0], *(k for empty in keys[counts == 0] for k in _common_keys(found, blocks, empty, again - 1))]
+    if light.sum() <= added:
+        return [keys[~light]]
+    return [keys[~light], *(k for block in keys[light] for k in _common_keys(found, unshared, block, again - 1))]
 
 
 def block_keys(found: np.ndarray, similarity: float) -> np.ndarray:
@@ -78,17 +83,15 @@ def block_keys(found: np.ndarray, similarity: float) -> np.ndarray:
         unshared = math.floor(2 * most * (1 - similarity) / (1 + similarity) + 1e-9)
         if not unshared:  # only equal sets link, and these count as one already
             continue
-        blocks, name = unshared + 1, mixed(np.array([band + 2], np.uint64))[0]
-        if blocks <= FEW_BLOCKS:  # at a low similarity most blocks are empty, and further cuts too
-            keys += _common_keys(found, blocks, name, 2 if similarity >= 0.75 else 0)
+        name = mixed(np.array([band + 2], np.uint64))[0]
+        if unshared < max(FEW_BLOCKS, most // FULL_BLOCK):
+            # at a low similarity most blocks are empty, and those of further cuts too
+            keys += _common_keys(found, unshared, name, 2 if similarity >= 0.75 else 0)
             continue
-        cuts, use, least = 1, MOST_KEYS, min(3, blocks // 8)
-        if blocks > most / FULL_BLOCK:
-            blocks, use = math.ceil(most / FULL_BLOCK), SPARE_KEYS
-            cuts, least = math.ceil(use / blocks), min(4, blocks - 1)
-        for k in range(cuts):
+        blocks = math.ceil(most / FULL_BLOCK)
+        for k in range(math.ceil(SPARE_KEYS / blocks)):
             found_keys, counts = _cut(found, blocks, name + np.uint64(k))
-            keys.append(found_keys[:use][counts[:use] >= least])
+            keys.append(found_keys[:SPARE_KEYS][counts[:SPARE_KEYS] >= min(4, blocks - 1)])
     return np.concatenate([np.empty(0, np.uint64), *keys]).view(np.int64)
 
 
