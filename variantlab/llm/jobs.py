@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.llm import language, lines, mixing, near_duplicates, passages, pieces, quality_model, quality_rules, top_k
+from variantlab.llm import alignment, language, lines, mixing, near_duplicates, passages, pieces, quality_model, quality_rules, top_k
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,6 +68,14 @@ def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), F.col("decoded_text").eqNullSafe(F.col("text")).alias("round_trip"))
 
 
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary divide each document, and how usual their links are."""
+    letters = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_bytes()
+    aligned = alignment.align(_table(spark, root, "documents").select("doc_id", "text"), letters, piece_model())
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("token_groups", 256))
+    return aligned.withColumn("groups_sha256", groups).drop("token_groups")
+
+
 def search_top_k(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all other vectors."""
     return top_k.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
