@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.llm import alignment, language, lines, mixing, near_duplicates, passages, pieces, quality_model, quality_rules, top_k
+from variantlab.llm import alignment, language, lines, mixing, near_duplicates, passages, personal_data, pieces, quality_model, quality_rules, top_k
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,6 +76,17 @@ def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
     return aligned.withColumn("groups_sha256", groups).drop("token_groups")
 
 
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's personal data: counts by kind and the spans, those of revealing terms included."""
+    found = personal_data.sanitise(_table(spark, root, "documents").select("doc_id", "text"))
+    of_kind = lambda *kinds: F.filter("personal_data", lambda s: s["kind"].isin(*kinds))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(written(of_kind(*personal_data.KINDS)), 256).alias("base_sha256"), written(F.col("personal_data")).alias("spans"),
+    )
+
+
 def search_top_k(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all other vectors."""
     return top_k.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
