@@ -46,6 +46,24 @@ def test_mix_keeps_every_row_and_meets_the_target(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_are_mixed_within_blocks_of_the_target_weights(spark):
+    rows = [(k, " ".join(["word"] * (5 + k % 40)), "small" if k % 10 == 0 else "big") for k in range(8_000)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), 0.8, block_tokens=25_000).collect()
+    tokens, blocks = Counter(), {}
+    for _, text, source in rows:
+        tokens[source] += len(text.split())
+    target = mixing.temper(tokens, mixing.choose_exponent(tokens, 0.8, 4.0))["small"]
+    for r in sorted(mixed, key=lambda r: (r.mix_block, r.mix_slot)):
+        blocks.setdefault(r.mix_block, []).append((r.source, len(r.text.split())))
+    assert len(blocks) > 5
+    for block in blocks.values():
+        share = sum(n for source, n in block if source == "small") / sum(n for _, n in block)
+        assert abs(share - target) < 0.05
+        part = sum(source == "small" for source, _ in block) / len(block)
+        changes = sum(a[0] != b[0] for a, b in zip(block, block[1:]))
+        assert changes > 0.7 * 2 * part * (1 - part) * len(block)  # as many as in a random order, but for chance
+
+
 def test_classifiers_on_held_out_texts(spark):
     docs = spark.createDataFrame(made_up(), SCHEMA)
     learn, held_out = docs.filter("doc_id < 160"), docs.filter("doc_id >= 160")

@@ -23,6 +23,8 @@ from variantlab.llm.columns import stored, words
 
 #: Hash ranges into which a source's permutation is cut for its running token sums.
 SLICES = 1024
+#: Rows of the table of places that are sent to every task (some 40 MB); a larger one is joined.
+SHARED_PLACES = 1_000_000
 
 
 def temper(tokens: dict, exponent: float) -> dict:
@@ -84,8 +86,10 @@ def mix_sources(
 
     A permutation orders a source by a hash. Token sums of its ``SLICES`` equal hash ranges
     are added up to place each range in the mix, and inside a range documents are spaced by
-    their hash. So a budget is met within a thousandth of the source, no task holds a whole
-    source, and texts are never shuffled. One token sum for each source reaches the driver.
+    their hash. Inside a block another hash gives the order, so sources are mixed there too.
+    A budget is met within a thousandth of the source, no task holds a whole source, and
+    texts are only shuffled where there are so many sources that the table of places is large.
+    One token sum for each source reaches the driver.
     """
     spark = docs.sparkSession
     added = ("mix_pass", "mix_block", "mix_slot")
@@ -108,8 +112,8 @@ def mix_sources(
         return (
             rows.join(plan, F.col("source").eqNullSafe(F.col("for_source")), "left")
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), last)))
-            .withColumn("mix_slot", _fraction(F.lit(seed), F.col("mix_pass"), F.col("key")))
-            .withColumn("slice", F.floor(F.col("mix_slot") * SLICES).cast("int"))
+            .withColumn("turn", _fraction(F.lit(seed), F.col("mix_pass"), F.col("key")))
+            .withColumn("slice", F.floor(F.col("turn") * SLICES).cast("int"))
         )
 
     sums = permuted(sizes).groupBy("for_source", "total", "rounds", "mix_pass", "slice").agg(F.sum("tokens").alias("inside"))
@@ -119,18 +123,19 @@ def mix_sources(
         ((F.col("mix_pass") + (running - F.col("inside")) / F.col("total")) / F.col("rounds")).alias("begin"),
         (F.col("inside") / F.col("total") / F.col("rounds")).alias("width"),
     )
+    few = SLICES * sum(math.ceil(r) for r in rounds.values()) <= SHARED_PLACES
     rows = permuted(docs.select(F.struct("*").alias("doc"), "source", key.alias("key"))).join(
-        places,
+        F.broadcast(places) if few else places,
         F.col("source").eqNullSafe(F.col("place_source"))
         & (F.col("mix_pass") == F.col("place_pass"))
         & (F.col("slice") == F.col("place_slice")),
         "left",
     )
-    inside = F.col("mix_slot") * SLICES - F.col("slice")
-    at = F.coalesce(F.col("begin") + F.col("width") * inside, F.col("mix_slot"))
+    inside = F.col("turn") * SLICES - F.col("slice")
+    at = F.coalesce(F.col("begin") + F.col("width") * inside, F.col("turn"))
     return rows.filter((F.col("mix_pass") == 0) | (at < 1.0)).select(
         *[F.col("doc").getField(c).alias(c) for c in docs.columns if c.lower() not in added],
         "mix_pass",
         F.least(F.floor(at * n_blocks), F.lit(n_blocks - 1)).alias("mix_block"),
-        "mix_slot",
+        _fraction(F.lit(seed), F.lit("slot"), F.col("mix_pass"), F.col("key")).alias("mix_slot"),
     )
