@@ -64,6 +64,15 @@ def test_small_sets_at_the_threshold_share_a_key(percent):
                 assert np.intersect1d(*keys).size, (a, b)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_unrelated_sets_never_meet(percent):
+    rng = np.random.default_rng(percent)
+    for size in (3, 10, 16, 30, 38, 40, 42, 60, 100):
+        sets = rng.integers(0, 1 << 63, (1000, size)).astype(np.uint64)
+        keys = np.concatenate([np.unique(nd.block_keys(found, percent / 100)) for found in sets])
+        assert len(np.unique(keys)) == len(keys), size
+
+
 @pytest.mark.parametrize("size", [60, 1500])
 def test_no_choice_of_replaced_shingles_removes_all_keys(size):
     rng = np.random.default_rng(size)

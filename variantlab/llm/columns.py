@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def end_to_end(values: pa.LargeBinaryArray) -> bytes:
+    """The bytes of all values of an Arrow array, without a Python object for each."""
+    if not len(values):
+        return b""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    return data.slice(bounds[0], bounds[-1] - bounds[0]).to_pybytes()
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
 

@@ -19,11 +19,14 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from variantlab.llm.columns import end_to_end
 from variantlab.session import ship_package
 
 MARK = "▁"
@@ -59,9 +62,10 @@ class PieceModel:
         self.score = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.unknown = model.unk_id()
         self.opening = MARK if model.encode("a", out_type=str)[0][0] == MARK else ""  # put before every text
-        self.text = [b"" if i in special else model.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
+        text = [b"" if i in special else model.id_to_piece(i).replace(MARK, " ").encode() for i in ids]
         for value, i in self.bytes.items():
-            self.text[i] = bytes([value])
+            text[i] = bytes([value])
+        self.text = pa.array(text, pa.large_binary())
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that span words")
         self.words = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n+")
@@ -130,16 +134,21 @@ class PieceModel:
             return [self.ids[piece]]
         return [self.bytes.get(b, self.unknown) for b in piece.encode("utf-8", "replace")]
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         cut = [self.words.findall(self.opening + text.replace(" ", MARK)) if text else [] for text in texts]
         if len(self.known) > WORDS:
             self.known.clear()
         self.learn(set(chain.from_iterable(cut)).difference(self.known))
-        return (list(chain.from_iterable(map(self.known.__getitem__, words))) for words in cut)
+        return (np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in cut)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        text = b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace")
-        return text[1:] if self.opening else text
+    def decode(self, ids: pa.ListArray) -> Iterator[str | None]:
+        """The texts of lists of ids; null gives null."""
+        taken = self.text.take(ids.flatten())
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(taken))))[np.cumsum(pc.fill_null(pc.list_value_length(ids), 0))]
+        joined, start = end_to_end(taken), 0
+        for end, valid in zip(ends.tolist(), ids.is_valid().to_pylist()):
+            yield joined[start + len(self.opening) : end].decode("utf-8", "replace") if valid else None
+            start = end
 
 
 _LOADED: dict[int, PieceModel] = {}
@@ -201,7 +210,6 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
-            texts = (model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column("piece_ids"))
-            yield batch.append_column("decoded_text", pa.array(texts, pa.string()))
+            yield batch.append_column("decoded_text", pa.array(model.decode(batch.column("piece_ids")), pa.string()))
 
     return _with_column(encoded, "decoded_text", T.StringType(), run)
