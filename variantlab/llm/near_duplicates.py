@@ -58,13 +58,15 @@ def _common_keys(found: np.ndarray, unshared: int, name: np.uint64, again: int)
     Many texts agree in an almost empty block. Where there are many blocks, some are added, so
     that the sets also share a fuller one. A set with more light blocks than were added cuts
     itself anew for each of them, up to ``again`` times, in a cut that is called after the
-    block: sets that share the block share a key of that cut.
+    block: sets that share the block share a key of that cut. In the last cut, sets with empty
+    blocks are also known by their smallest shingles: of ``unshared`` + 1, one is common to both.
     """
     added, least = (0, 1) if unshared < FEW_BLOCKS else (unshared // 8 + 1, 3)
     keys, counts = _cut(found, unshared + 1 + added, name)
     light = counts < least
     if not again:
-        return [keys]
+        smallest = np.sort(mixed(found))[: unshared + 1] if not counts.all() else np.empty(0, np.uint64)
+        return [keys[counts > 0], mixed(smallest ^ name)]
     if light.sum() <= added:
         return [keys[~light]]
     return [keys[~light], *(k for block in keys[light] for k in _common_keys(found, unshared, block, again - 1))]
