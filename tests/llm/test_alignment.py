@@ -16,6 +16,7 @@ TEXTS = [
     None, "", " ", "a", "  two  spaces ", "Thing.\nEshaou. Anhahewh\tis edble\r\n\n", "aaaa " * 300, "it's 1234567 o'clock",
     "naïve café Éçmentelle größer señasción", "emoji \U0001f600 and 漢字仮名 \x00 <|endoftext|> <s> </s>", "a literal ▁ mark",
     "x" * 3000 + " " * 1200 + "y", "Thing.\nEshaou. Anhahewh\tis edble\r\n\n", "\x85   odd blanks\x1c \x1f", "=" * 70, "ends in a space ",
+    "a\t b \n c\n d", "it 's 'll don't\n'd", "tab\t\t and\xa0 hard \xa0space",
 ]
 
 
@@ -89,8 +90,9 @@ def test_small_runs_of_texts_give_the_same(spark, files, monkeypatch):
     whole = sorted(map(tuple, alignment.align(docs, *files).collect()))
     both = alignment.ByteTokens(files[0]), alignment.PieceTokens(files[1])
     for text in TEXTS[3:]:
-        assert both[0].encode([text])[0].tolist() == both[0].exact.encode(f" {text}", add_special_tokens=False).ids
-        assert both[1].encode(["a b", text])[0].tolist() == both[1].model.encode("a b") + both[1].model.encode(text)
+        units = alignment.Units(["a b", text])
+        assert units.encode(both[0])[0].tolist() == [i for t in ("a b", text) for i in both[0].exact.encode(f" {t}", add_special_tokens=False).ids]
+        assert units.encode(both[1])[0].tolist() == both[1].model.encode("a b") + both[1].model.encode(text)
     assert whole == sorted(map(tuple, alignment.align(docs.repartition(7), *files).collect()))
 
 

@@ -27,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from variantlab.llm.columns import stored
+from variantlab.llm.columns import end_to_end, stored
 from variantlab.session import ship_package
 
 #: Characters of text that are aligned together.
-CHUNK = 2_000_000
+CHUNK = 3_000_000
 #: Different id pairs of a task that are counted before they are handed on.
 PAIRS = 1_000_000
 #: Id pairs whose counts every task gets, the most frequent ones; those of all others are joined.
@@ -40,6 +40,8 @@ SHARED_PAIRS = 4_000_000
 MARK = "▁"
 #: The split pattern of the byte-level vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A space before other white space, or the mark that stands for a space in pieces.
+WIDE = re.compile(f" \\s|{MARK}")
 #: Texts without these are split alike by both libraries that read the byte-level vocabulary.
 UNUSUAL = re.compile("[^\t\n\r -~¡-ɏ‐-‧€]|\\s{1000}")
 
@@ -48,11 +50,6 @@ def _offsets(counts: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), np.int32, int(counts.sum())), counts
-
-
 class ByteTokens:
     """A byte-level BPE vocabulary, from the content of its JSON file."""
 
@@ -70,10 +67,12 @@ class ByteTokens:
         found |= added
         self.bytes = pa.array([found.get(i, b"") for i in range(max(found) + 1)], pa.large_binary())
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a space and each text, end to end, and their number for each text."""
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of a space and each text."""
+        if not UNUSUAL.search("|".join(texts)):
+            return [self.fast.encode_ordinary(f" {text}") for text in texts]
         exact = lambda text: self.exact.encode(text, add_special_tokens=False).ids
-        return _flat([(exact if UNUSUAL.search(text) else self.fast.encode_ordinary)(f" {text}") for text in texts])
+        return [(exact if UNUSUAL.search(text) else self.fast.encode_ordinary)(f" {text}") for text in texts]
 
 
 class PieceTokens:
@@ -84,27 +83,39 @@ class PieceTokens:
         names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         found = [bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace(MARK, " ").encode() for i, n in enumerate(names)]
         self.bytes = pa.array(found, pa.large_binary())
-        self.by_word = not any(MARK in name.lstrip(MARK) for name in names)
+        if any(MARK in name.lstrip(MARK) for name in names):
+            raise ValueError("the model has pieces that span words")
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text; the model itself puts a space before it."""
+        return self.model.encode(texts, num_threads=1)
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and their number for each text.
 
-        No piece spans a single space, so each different word is encoded once.
-        """
-        spaced = [not self.by_word or "  " in t or MARK in t or t[:1] == " " or t[-1:] == " " for t in texts]
-        words = pc.split_pattern(pa.array([None if s else t for s, t in zip(spaced, texts)], pa.large_string()), " ")
+class Units:
+    """The different words of several texts, so that each is encoded once.
+
+    No token of either vocabulary spans a single space between words. Texts with other white
+    space after a space, or with a space at an end, are units as a whole.
+    """
+
+    def __init__(self, texts: list[str]):
+        whole = [bool(WIDE.search(t)) or t[:1] == " " or t[-1:] == " " for t in texts]
+        words = pc.split_pattern(pa.array([None if w else t for w, t in zip(whole, texts)], pa.large_string()), " ")
         coded = words.flatten().dictionary_encode()
-        whole = [t for s, t in zip(spaced, texts) if s]
-        ids, counts = _flat(self.model.encode(coded.dictionary.to_pylist() + whole, num_threads=1))
-        # one row per word of a plain text, or per whole other text, in the order of the texts
-        known = len(coded.dictionary)
-        rows = np.diff(np.asarray(words.offsets)) if len(texts) else np.empty(0, np.int64)
-        rows = np.where(spaced, 1, rows)
-        order = np.empty(int(rows.sum()), np.int64)
-        other = np.repeat(np.array(spaced, bool), rows)
-        order[~other], order[other] = np.asarray(coded.indices), known + np.arange(len(whole))
-        lists = pa.LargeListArray.from_arrays(_offsets(counts), pa.array(ids)).take(pa.array(order))
-        return np.asarray(lists.values), np.diff(np.asarray(lists.offsets)[_offsets(rows)])
+        self.texts = [*coded.dictionary.to_numpy(zero_copy_only=False).tolist(), *(t for w, t in zip(whole, texts) if w)]
+        self.rows = np.where(whole, 1, np.asarray(pc.fill_null(pc.list_value_length(words), 1)))
+        self.order = np.empty(int(self.rows.sum()), np.int64)
+        is_whole = np.repeat(np.array(whole, bool), self.rows)
+        self.order[~is_whole] = np.asarray(coded.indices)
+        self.order[is_whole] = np.arange(len(coded.dictionary), len(self.texts))
+
+    def encode(self, tokens: ByteTokens | PieceTokens) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and their number for each text."""
+        ids = tokens.encode(self.texts)
+        counts = np.fromiter(map(len, ids), np.int64, len(ids))
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(counts.sum()))
+        lists = pa.LargeListArray.from_arrays(_offsets(counts), pa.array(flat)).take(pa.array(self.order))
+        return np.asarray(lists.values), np.diff(np.asarray(lists.offsets)[_offsets(self.rows)])
 
 
 @lru_cache(maxsize=2)
@@ -116,8 +127,7 @@ def _tokenizers(a: bytes, b: bytes) -> tuple[ByteTokens, PieceTokens]:
 def _faithful(ids: np.ndarray, counts: np.ndarray, names: pa.Array, texts: list[str]) -> np.ndarray:
     """Whether the bytes of each text's tokens are a space and the text."""
     taken = names.take(pa.array(ids))
-    ends, joined = np.asarray(pc.binary_length(taken)), b"".join(taken.to_pylist())
-    bounds = _offsets(ends)[_offsets(counts)]
+    joined, bounds = end_to_end(taken), _offsets(pc.binary_length(taken))[_offsets(counts)]
     return np.array([joined[s:e] == b" " + t.encode() for s, e, t in zip(bounds, bounds[1:], texts)], bool)
 
 
@@ -138,7 +148,8 @@ def linked_tokens(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _encoded(texts: list[str | None], a: ByteTokens, b: PieceTokens) -> list[tuple[np.ndarray, np.ndarray]]:
     """A ids, B ids and cuts of all texts, each with its number for each text."""
     given = [text or "" for text in texts]
-    (a_ids, a_counts), (b_ids, b_counts) = a.encode(given), b.encode(given)
+    units = Units(given)
+    (a_ids, a_counts), (b_ids, b_counts) = units.encode(a), units.encode(b)
     kept = np.array([bool(t) for t in given], bool)
     kept &= _faithful(a_ids, a_counts, a.bytes, given) & _faithful(b_ids, b_counts, b.bytes, given)
     a_ids, b_ids = a_ids[np.repeat(kept, a_counts)], b_ids[np.repeat(kept, b_counts)]
