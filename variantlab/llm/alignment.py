@@ -12,9 +12,10 @@ once: their ids and cuts are stored, and a second pass looks up the counts.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from variantlab.llm.columns import end_to_end, stored
 from variantlab.session import ship_package
 
 #: Characters of text that are aligned together.
-CHUNK = 3_000_000
+CHUNK = 1_000_000
 #: Different id pairs of a task that are counted before they are handed on.
 PAIRS = 1_000_000
 #: Id pairs whose counts every task gets, the most frequent ones; those of all others are joined.
@@ -54,19 +55,25 @@ class ByteTokens:
     """A byte-level BPE vocabulary, from the content of its JSON file."""
 
     def __init__(self, content: bytes):
-        self.exact = tokenizers.Tokenizer.from_str(content.decode())
-        self.exact.encode_special_tokens = True
+        self.content = content
+        described = json.loads(content)
         # Printable bytes stand for themselves in the file, the others for characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in set(shown)]
         byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        ids = self.exact.get_vocab(with_added_tokens=False)
-        added = {i: t.content.encode() for i, t in self.exact.get_added_tokens_decoder().items()}
-        found = {i: bytes(map(byte.__getitem__, token)) for token, i in ids.items() if i not in added}
+        added = {token["id"]: token["content"].encode() for token in described["added_tokens"]}
+        found = {i: bytes(map(byte.__getitem__, token)) for token, i in described["model"]["vocab"].items() if i not in added}
         self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks={b: i for i, b in found.items()}, special_tokens={})
         found |= added
         self.bytes = pa.array([found.get(i, b"") for i in range(max(found) + 1)], pa.large_binary())
 
+    @cached_property
+    def exact(self) -> tokenizers.Tokenizer:
+        """The vocabulary's own library: slower and larger, so it is loaded for unusual texts only."""
+        tokenizer = tokenizers.Tokenizer.from_str(self.content.decode())
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of a space and each text."""
         if not UNUSUAL.search("|".join(texts)):
