@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from variantlab.operators import somatic as S
@@ -75,6 +77,23 @@ def test_refresh_ignores_an_unfinished_attempt(spark, sf0001, scratch_dir):
     assert _rows(refresh.clean_table(spark, target)) == _rows(V.preprocess_variants(V.ingest_variants(raw)))
 
 
+def test_small_batch_reads_only_its_buckets(spark, sf0001, scratch_dir):
+    raw = load_table(spark, sf0001, "clinvar_variants")
+    target = f"{scratch_dir}/target"
+    last = raw.filter("Assembly = 'GRCh38' and array_contains(split(GeneSymbol, ';'), 'TP53')").agg(F.max("row_order")).first()[0]
+    assert refresh.refresh_batch(spark, raw.filter(F.col("row_order") < last), "b1", target, buckets=16)
+    one = raw.filter(F.col("row_order") == last)
+    bucket = one.select(refresh.bucket_of(F.col("VariationID"), 16)).first()[0]
+    known = refresh.known_variants(spark, target, [bucket])
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*bucket#\d+ = {bucket}\)", plan), plan
+    everything = refresh.known_variants(spark, target, list(range(16)))
+    assert 0 < known.count() < everything.count() / 4
+    assert refresh.refresh_batch(spark, raw.filter(F.col("row_order") >= last), "b2", target)
+    assert not refresh.refresh_batch(spark, one, "b2", target)
+    assert _rows(refresh.clean_table(spark, target)) == _rows(V.preprocess_variants(V.ingest_variants(raw)))
+
+
 def test_replayed_upsert_batch_changes_nothing(spark, scratch_dir):
     from variantlab.streaming.upsert import read_latest, write_batch
 
