@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantlab.functions.vocab import PANEL
 from variantlab.ml import metrics as MT
 from variantlab.ml import models as MD
 from variantlab.ml import prepare as M
 from variantlab.ml.boosting import BoostParams, train_boosted
+from variantlab.ml.held_out import fit_without_each
 from variantlab.operators import features as FE
 from variantlab.operators.ordering import global_rank
 from variantlab.plans.clinical import preprocess_variants
@@ -21,7 +21,6 @@ from variantlab.session import default_stage, scratch_path
 from variantlab.sources.files import write_report, write_stage
 
 TARGET = "Target"
-SCORED = "VariationID bigint, PrimaryGene string, Target int, PathogenicProbability double"
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -62,31 +61,17 @@ def validate_by_gene(spark: SparkSession, root: str, report: str | None = None)
     """Each gene's variants scored by a logistic regression fitted on all other genes.
 
     A gene whose training rows lack a class has null probabilities. Metrics of every held-out
-    gene go to the JSON stage ``report``. There is one fit for each gene of the panel.
+    gene go to the JSON stage ``report``. All genes are fitted together, one job for each step.
     """
     rows = FE.sanitize_features(second_table_candidates(spark, root), keep=("VariationID", "PrimaryGene"))
     rows = _stored(rows, "gene-validation-rows")
     features = FE.present_candidates(rows)
-    counts = {(r["PrimaryGene"], r[TARGET]): r["count"] for r in rows.groupBy("PrimaryGene", TARGET).count().collect()}
-    scored, reports = [], []
-    for gene in [g for g in PANEL if any(g == name for name, _ in counts)]:
-        own, others = rows.filter(F.col("PrimaryGene") == gene), rows.filter(F.col("PrimaryGene") != gene)
-        sizes = {label: sum(n for (name, y), n in counts.items() if name != gene and y == label) for label in (0, 1)}
-        if not all(sizes.values()):
-            scored.append(own.select("VariationID", "PrimaryGene", TARGET, F.lit(None).cast("double").alias("PathogenicProbability")))
-            continue
-        scaling = M.fitted_scaling(others, features)
-        train = M.with_weights(M.standardize(others, scaling), TARGET, M.balanced_weights(sizes))
-        model = MD.train_logistic(train, features, TARGET, "weight", float(sum(sizes.values())), tol=1e-9)
-        found = MD.predict_spark_model(model, M.standardize(own, scaling), features, "VariationID", TARGET)
-        scored.append(found.select("VariationID", F.lit(gene).alias("PrimaryGene"), F.col("Actual").alias(TARGET), "PathogenicProbability"))
-    if not scored:
-        return spark.createDataFrame([], SCORED)
-    result = _stored(reduce(DataFrame.unionByName, scored), "gene-validation")
-    for gene in sorted({name for name, _ in counts}):
-        own = result.filter((F.col("PrimaryGene") == gene) & F.col("PathogenicProbability").isNotNull())
-        p = F.col("PathogenicProbability")
-        judged = own.select("VariationID", F.col(TARGET).alias("Actual"), (p > 0.5).cast("int").alias("Predicted"), p)
-        reports.append(MT.binary_metrics(judged).select(F.lit(gene).alias("PrimaryGene"), "*"))
-    write_report(reduce(DataFrame.unionByName, reports), report or default_stage(spark, "gene-validation-metrics", root))
+    fits = fit_without_each(rows, "PrimaryGene", features, TARGET)
+    own = [F.when(F.col("PrimaryGene") == fit.group, fit.probability(features)) for fit in fits]
+    result = rows.select("VariationID", "PrimaryGene", TARGET, F.coalesce(*own, F.lit(None).cast("double")).alias("PathogenicProbability"))
+    p = F.col("PathogenicProbability")
+    judged = result.select("VariationID", "PrimaryGene", F.col(TARGET).alias("Actual"), (p > 0.5).cast("int").alias("Predicted"), p)
+    reports = [MT.binary_metrics(judged.filter(F.col("PrimaryGene") == fit.group)).select(F.lit(fit.group).alias("PrimaryGene"), "*") for fit in fits]
+    if reports:
+        write_report(reduce(DataFrame.unionByName, reports), report or default_stage(spark, "gene-validation-metrics", root))
     return result
