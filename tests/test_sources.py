@@ -169,3 +169,24 @@ def test_files_are_read_by_column_name(spark, sf0001, scratch_dir):
         _tsv(half.withColumnRenamed("AlleleID", "#AlleleID"), f"{scratch_dir}/dump/{k}")
     back = read_clinvar(spark, [f"{scratch_dir}/dump/0", f"{scratch_dir}/dump/1"]).drop("row_order")
     assert back.exceptAll(table).isEmpty() and table.exceptAll(back).isEmpty()
+
+
+def test_misnamed_gzip_file_is_unpacked_in_pieces(spark, scratch_dir):
+    import gzip
+    import os
+    import random
+
+    names = ["Hugo_Symbol", "Chromosome", "Start_Position", "End_Position", "Reference_Allele",
+             "Tumor_Seq_Allele2", "Variant_Classification", "Variant_Type", "Tumor_Sample_Barcode"]
+    rng, path = random.Random(4), f"{scratch_dir}/large.maf"
+    rows = [["TP53", "chr17", str(k), str(k), "A", "T", "Silent", "SNP", f"sample-{rng.getrandbits(60)}"] for k in range(60_000)]
+    text = "\n".join("\t".join(row) for row in [names, *rows]).encode()
+    with open(path, "wb") as out:  # packed in two parts, as appended files are
+        out.write(gzip.compress(text[:999_999]) + gzip.compress(text[999_999:]))
+    assert os.path.getsize(path) > 500_000
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        found = read_maf(spark, path).orderBy("End_Position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [[r[c] if c != "End_Position" else str(r[c]) for c in names] for r in found] == rows

@@ -4,7 +4,7 @@ Raw sources arrive as tab-separated text (the clinical variant dump, mutation an
 files, nomenclature and driver tables). They are read as strings with a header, the
 declared columns are selected by name, pandas-style missing-value tokens are nulled and
 the values cast by name (never by position). Mutation files are checked for the gzip
-magic bytes on the executors, so a misnamed file is still decoded; gzip text is not splittable, so a large
+magic bytes, so a misnamed file is still decoded; gzip text is not splittable, so a large
 dump should be landed once as Parquet and read from there.
 
 Stages are versioned: every write lands in a new ``_versions/version=<time-ordered id>``
@@ -16,14 +16,15 @@ starts with an underscore, so a plain read of the stage path cannot add versions
 
 from __future__ import annotations
 
-import gzip
-import io
 import itertools
 import logging
 import re
 import time
 import uuid
+import zlib
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -103,6 +104,8 @@ def require_in_files(headers: DataFrame, what: str) -> None:
 
 
 GZIP_MAGIC = b"\x1f\x8b"
+#: zlib's number for gzip data, and the text that is unpacked at once.
+GZIP_FORMAT, UNPACK_BYTES = 31, 1 << 22
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -132,51 +135,89 @@ def _text_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     return spark.read.text(files).select(F.col("_metadata.file_path").alias("file_no"), place.alias("line_id"), F.col("value").alias("line"))
 
 
+def _is_gzip(spark: SparkSession, path: str) -> bool:
+    """Whether the file begins as gzip data do; reads two bytes."""
+    hpath, fs = _hadoop_fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(max(0, stream.read()) for _ in GZIP_MAGIC) == GZIP_MAGIC
+    finally:
+        stream.close()
+
+
+def _numbered(path: str, start: int, lines: list[str]) -> pa.RecordBatch:
+    at = pa.array(range(start, start + len(lines)), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array([path] * len(lines), pa.string()), at, pa.array(lines, pa.string())], ["file_no", "at", "line"])
+
+
 def _unpacked_lines(spark: SparkSession, files: list[str]) -> DataFrame:
-    """As ``_text_lines``, for files that are gzip or plain text whatever their name says.
+    """As ``_text_lines``, for gzip files whose name doesn't end in .gz.
 
-    Executors read each file as bytes (at most 2 GB, as stored) and hand its lines on in
-    small batches; gzip cannot be split in any case.
+    Spark cuts their bytes at line feeds like any text. Put in order again and joined by line
+    feeds, they are unpacked piece by piece, so a file of any size needs little memory.
     """
+    place = [F.col("_metadata.file_path").alias("file_no"), F.col("_metadata.file_block_start").alias("block")]
+    pieces = spark.read.option("lineSep", "\n").text(files).select(
+        *place, F.monotonically_increasing_id().alias("at"), F.col("value").cast("binary").alias("piece")
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, unzip, rest, at = None, None, b"", 0
         for batch in batches:
-            for path, content in zip(batch.column("path"), batch.column("content")):
-                raw = io.BytesIO(content.as_py())
-                packed = raw.getbuffer()[:2] == GZIP_MAGIC
-                text = io.TextIOWrapper(gzip.GzipFile(fileobj=raw) if packed else raw, encoding="utf-8", errors="replace")
-                start = 0
-                while lines := [line.rstrip("\r\n") for line in itertools.islice(text, 20_000)]:
-                    at = pa.array(range(start, start + len(lines)), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array([path.as_py()] * len(lines)), at, pa.array(lines)], ["file_no", "at", "line"])
-                    start += len(lines)
+            for name, run in itertools.groupby(zip(batch.column("file_no").to_pylist(), batch.column("piece").to_pylist()), lambda row: row[0]):
+                if name != path:
+                    if rest:
+                        yield _numbered(path, at, [rest.decode("utf-8", "replace")])
+                    path, unzip, rest, at = name, zlib.decompressobj(GZIP_FORMAT), b"", 0
+                packed = b"".join(piece + b"\n" for _, piece in run)
+                while packed:
+                    if unzip.eof:  # a file may hold several packed parts
+                        unzip = zlib.decompressobj(GZIP_FORMAT)
+                    text = rest + unzip.decompress(packed, UNPACK_BYTES)
+                    packed = unzip.unconsumed_tail or (unzip.unused_data if unzip.unused_data != b"\n" else b"")
+                    *lines, rest = text.split(b"\n")
+                    yield _numbered(path, at, [line.rstrip(b"\r").decode("utf-8", "replace") for line in lines])
+                    at += len(lines)
+        if rest:
+            yield _numbered(path, at, [rest.decode("utf-8", "replace")])
 
     ship_package(spark)
-    raw = spark.read.format("binaryFile").load(files).select("path", "content")
-    lines = raw.mapInArrow(decode, "file_no string, at bigint, line string")
+    in_order = pieces.repartition("file_no").sortWithinPartitions("file_no", "block", "at")
+    lines = in_order.select("file_no", "piece").mapInArrow(unpack, "file_no string, at bigint, line string")
     return lines.select("file_no", F.struct(F.lit(0).cast("bigint").alias("block"), "at").alias("line_id"), "line")
 
 
+def _misnamed_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """As ``_text_lines``, for plain text files that are named .gz, of at most 2 GB each."""
+    whole = spark.read.format("binaryFile").load(files).select(F.col("path").alias("file_no"), F.split(F.col("content").cast("string"), "\r?\n").alias("lines"))
+    lines = whole.select("file_no", F.posexplode("lines").alias("at", "line"))
+    return lines.select("file_no", F.struct(F.lit(0).cast("bigint").alias("block"), F.col("at").cast("bigint").alias("at")).alias("line_id"), "line")
+
+
 def read_maf(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Mutation annotation files as one table of mutation calls, by column name.
 
     '#' comment lines are skipped. Every file's own header says where its columns are; a file
     that lacks one of the nine required ones is an error, other columns of the mutation table
-    are null where a file lacks them. Whether a file is compressed is decided by its content:
-    files named .gz are decoded by their first bytes, and a file of another name whose
-    header turns out to be gzip data is decoded too.
+    are null where a file lacks them. Whether a file is compressed is decided by its content,
+    whatever its name says. Spark's own text reader unpacks files that are named .gz rightly.
     """
     files = list_files(spark, paths)
     if not files:
         raise FileNotFoundError(f"no mutation annotation files under {paths}")
     names = MAF_REQUIRED + [c for c in MUTATION_SCHEMA.fieldNames() if c not in MAF_REQUIRED]
-    packed, plain = [f for f in files if f.endswith(".gz")], [f for f in files if not f.endswith(".gz")]
-    parts = []
-    if plain:
-        lines = content_lines(_text_lines(spark, plain), "#")
+    named = [f for f in files if f.endswith(".gz")]
+    with ThreadPoolExecutor(16) as peek:
+        misnamed = [f for f, is_gzip in zip(named, peek.map(lambda f: _is_gzip(spark, f), named)) if not is_gzip]
+    readable, packed, parts = sorted(set(files) - set(misnamed)), [], []
+    if misnamed:
+        lines = content_lines(_misnamed_lines(spark, misnamed), "#")
+        parts.append((lines, file_headers(lines, names)))
+    if readable:
+        lines = content_lines(_text_lines(spark, readable), "#")
         headers = file_headers(lines, names)
         gzipped = headers.filter(F.col("header").startswith("\x1f"))
-        packed += [r["file_no"] for r in gzipped.select("file_no").collect()]  # misnamed files only
+        packed = [r["file_no"] for r in gzipped.select("file_no").collect()]  # misnamed files only
         parts.append((lines, headers.join(gzipped.select("file_no"), "file_no", "left_anti")))
     if packed:
         lines = content_lines(_unpacked_lines(spark, packed), "#")
@@ -186,7 +227,7 @@ def read_maf(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         needed = F.array_intersect("missing", F.array(*[F.lit(c) for c in MAF_REQUIRED]))
         require_in_files(headers.withColumn("missing", needed), "mutation annotation file")
         frames.append(named_fields(lines, headers, names))
-    raw = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+    raw = reduce(DataFrame.unionByName, frames)
     return raw.select(
         *[null_tokens(F.col(c)).alias(c) for c in names if c != "End_Position"],
         null_tokens(F.col("End_Position")).try_cast("double").try_cast("long").alias("End_Position"),
