@@ -32,7 +32,7 @@ from variantlab.llm.columns import end_to_end, stored
 from variantlab.session import ship_package
 
 #: Characters of text that are aligned together.
-CHUNK = 1_000_000
+CHUNK = 500_000
 #: Different id pairs of a task that are counted before they are handed on.
 PAIRS = 1_000_000
 #: Id pairs whose counts every task gets, the most frequent ones; those of all others are joined.
