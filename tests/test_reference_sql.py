@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
-from variantlab.plans import annotation, clinical, features, profile, somatic
+from variantlab.plans import annotation, clinical, evidence, features, profile, somatic
 from variantlab.plans.reference_sql import reference_sql
 
-MODULES = (clinical, somatic, annotation, profile, features)
+MODULES = (clinical, somatic, evidence, annotation, profile, features)
 STATEMENTS = reference_sql()
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantlab.functions.columns import flag, join_sorted, to_number, truncate_to_long
@@ -36,15 +36,23 @@ def without_chr(c):
     return F.replace(c, F.lit("chr"), F.lit(""))
 
 
-def somatic_calls(mutations: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
-    """Panel-gene calls with a normalised locus; rows with a null locus key are dropped."""
+def normalised_start(position: Column) -> Column:
+    """A start position given as text, such as '123.0', as a whole number; null if it is none."""
+    return truncate_to_long(to_number(position))
+
+
+def somatic_calls(mutations: DataFrame, panel: Sequence[str] = PANEL, more: Sequence[str] = ()) -> DataFrame:
+    """Panel-gene calls with a normalised locus, and the columns ``more``.
+
+    Rows with a null locus key are dropped.
+    """
     require_columns(mutations, CALL_COLUMNS, "tumour mutation table")
     calls = mutations.filter(F.col("Hugo_Symbol").isin(*panel)).select(
         "Hugo_Symbol",
         without_chr(F.col("Chromosome")).alias("Chromosome"),
-        truncate_to_long(to_number(F.col("Start_Position"))).alias("Start_Position"),
+        normalised_start(F.col("Start_Position")).alias("Start_Position"),
         "End_Position", "Reference_Allele", "Tumor_Seq_Allele2",
-        "Variant_Classification", "Variant_Type", "Tumor_Sample_Barcode",
+        "Variant_Classification", "Variant_Type", "Tumor_Sample_Barcode", *more,
     )
     return calls.dropna(subset=LOCUS_KEYS)
 

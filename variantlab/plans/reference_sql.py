@@ -10,7 +10,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Job name -> SQL text."""
-    from variantlab.plans import annotation, clinical, features, profile, somatic
+    from variantlab.plans import annotation, clinical, evidence, features, profile, somatic
 
     return {
         "ingest_variants": clinical.INGEST_VARIANTS_SQL,
@@ -30,6 +30,10 @@ def reference_sql() -> dict[str, str]:
         "panel_gene_comutation": somatic.PANEL_GENE_COMUTATION_SQL,
         "panel_gene_evidence": somatic.PANEL_GENE_EVIDENCE_SQL,
         "maf_file_mutation_counts": somatic.MAF_FILE_MUTATION_COUNTS_SQL,
+        "preview_variants": evidence.PREVIEW_VARIANTS_SQL,
+        "residue_evidence": evidence.RESIDUE_EVIDENCE_SQL,
+        "tumour_sample_report": evidence.TUMOUR_SAMPLE_REPORT_SQL,
+        "locate_tumour_calls": evidence.LOCATE_TUMOUR_CALLS_SQL,
         "clean_hgnc": annotation.CLEAN_HGNC_SQL,
         "clean_intogen": annotation.CLEAN_INTOGEN_SQL,
         "driver_genes": annotation.DRIVER_GENES_SQL,
