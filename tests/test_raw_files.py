@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from variantlab.plans import raw_files
 from variantlab.plans.raw_files import compare_releases, read_mutation_files
 from variantlab.sources.files import MAF_REQUIRED, read_current
-from variantlab.sources.tables import CLINVAR_SCHEMA, MissingColumnsError
+from variantlab.sources.tables import CLINVAR_SCHEMA, SCHEMAS, MissingColumnsError
 
 
 def test_mutation_lines_by_column_name(spark, scratch_dir):
@@ -55,3 +58,28 @@ def test_compare_releases(spark, scratch_dir):
     spark.createDataFrame(_release(1, 1, {}, columns[1:]), kind).write.parquet(f"{scratch_dir}/b/variant_release_lines.parquet")
     with pytest.raises(MissingColumnsError, match="AlleleID"):
         compare_releases(spark, f"{scratch_dir}/b")
+
+
+def test_raw_dumps_load_into_typed_tables(spark, scratch_dir):
+    values = ["tab\tline\nend", 'quote " and \\ back\\tslash', "  padded  ", "NA", "", "cr\r"]
+    escape = lambda v: v.replace("\\", "\\\\").replace("\t", "\\t").replace("\n", "\\n").replace("\r", "\\r")
+    for table, aliases in raw_files.RAW_SOURCES.items():
+        names = [f.name for f in SCHEMAS[table].fields if f.name != "row_order"]
+        os.makedirs(f"{scratch_dir}/{table}")
+        for part in range(2):  # the second file has its columns the other way round
+            order = names[:: 1 - 2 * part]
+            rows = [[("7" if SCHEMAS[table][c].dataType.simpleString() == "bigint" else escape(v)) for c in order] for v in values]
+            with open(f"{scratch_dir}/{table}/{part}.tsv", "w", newline="") as out:
+                out.write("\n".join("\t".join(r) for r in [[aliases.get(c, c) for c in order], *rows]) + "\n")
+    found = raw_files.load_raw_sources(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert {(r.source, r.column_name): (r.data_type, r.rows, r.missing, r.distinct_values) for r in found} == {
+        (t, f.name): ("bigint", 12, 0, 1) if f.dataType.simpleString() == "bigint" else ("string", 12, 4, 4)
+        for t in raw_files.RAW_SOURCES for f in SCHEMAS[t].fields if f.name != "row_order"
+    }
+    genes = read_current(spark, f"{scratch_dir}/out/hgnc_genes").orderBy("row_order").collect()
+    assert [r.row_order for r in genes] == list(range(12))
+    assert [r.name for r in genes] == [v if v not in ("NA", "") else None for v in values] * 2
+    with open(f"{scratch_dir}/hgnc_genes/2.tsv", "w") as out:
+        out.write("symbol\tname\n")
+    with pytest.raises(MissingColumnsError, match="2.tsv lacks: hgnc_id, locus_group"):
+        raw_files.load_raw_sources(spark, scratch_dir)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantlab.operators import variants as V
 from variantlab.session import default_stage
-from variantlab.sources.files import MAF_REQUIRED, null_tokens, require_in_files, typed, write_report
+from variantlab.sources.files import MAF_REQUIRED, null_tokens, read_records, require_in_files, typed, write_report, write_stage
 from variantlab.sources.lines import content_lines, file_headers, named_fields
-from variantlab.sources.tables import CLINVAR_SCHEMA, table_path
+from variantlab.sources.tables import CLINVAR_SCHEMA, SCHEMAS, table_path
 
 
 def read_mutation_files(spark: SparkSession, root: str, report: str | None = None) -> DataFrame:
@@ -26,6 +28,44 @@ def read_mutation_files(spark: SparkSession, root: str, report: str | None = Non
     return calls.select("line_id", "file_no", *[null_tokens(F.col(c)).alias(c) for c in MAF_REQUIRED])
 
 
+#: Raw sources by table name, with the names that their headers use for a column.
+RAW_SOURCES = {
+    "clinvar_variants": {"AlleleID": "#AlleleID"},
+    "hgnc_genes": {},
+    "intogen_drivers": {"PCT_SAMPLES_COHORT": "%_SAMPLES_COHORT"},
+}
+
+
+def column_report(table: DataFrame) -> DataFrame:
+    """For each column but row_order: its type, rows, missing values and different values.
+
+    Equal values are counted before they are gathered, so frequent ones cost little.
+    """
+    cells = F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f.name).cast("string").alias("value"))
+        for f in table.schema.fields if f.name != "row_order"
+    ])
+    counted = table.select(F.inline(cells)).groupBy("column_name", "data_type", "value").agg(F.count("*").alias("n"))
+    return counted.groupBy("column_name", "data_type").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
+def load_raw_sources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the raw text dumps under ``folder`` into typed tables, and report what each column holds.
+
+    Each of ``RAW_SOURCES`` is a folder of tab-separated files with escaped fields. The tables
+    are written as stages under ``out``, by default under the checkpoint folder.
+    """
+    reports = []
+    for name, aliases in RAW_SOURCES.items():
+        records = read_records(spark, f"{folder.rstrip('/')}/{name}", SCHEMAS[name], f"{name} file", aliases, escaped=True)
+        stage = f"{out.rstrip('/')}/{name}" if out else default_stage(spark, f"raw-{name}", folder)
+        reports.append(column_report(spark.read.parquet(write_stage(records, stage))).select(F.lit(name).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def release_variants(spark: SparkSession, root: str) -> DataFrame:
     """The clean variants of every raw release, each release cleaned alone."""
     fields = [f for f in CLINVAR_SCHEMA.fields if f.name != "row_order"]

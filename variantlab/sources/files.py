@@ -22,7 +22,7 @@ import re
 import time
 import uuid
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -76,24 +76,42 @@ def read_tsv(spark: SparkSession, paths: str | Sequence[str], comment: str | Non
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
-def read_clinvar(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The clinical variant dump: keeps the 19 named columns, '#AlleleID' read as AlleleID.
+def unescaped(text: Column) -> Column:
+    r"""A field in which \\t, \\n, \\r and \\\\ stand for a tab, line feed, carriage return and backslash."""
+    signs = lambda part: F.replace(F.replace(F.replace(part, F.lit("\\t"), F.lit("\t")), F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+    whole = F.array_join(F.transform(F.split(text, r"\\\\"), signs), "\\")
+    return F.when(F.contains(text, F.lit("\\")), whole).otherwise(text)
+
+
+def read_records(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, what: str,
+                 aliases: Mapping[str, str] | None = None, escaped: bool = False) -> DataFrame:
+    """The columns of ``schema`` from tab-separated files, each read by its own header.
 
-    Columns are found by each file's own header. Input order is kept as ``row_order``: the
-    line number across the files in path order, headers not counted, assigned at the scan
-    before any shuffle (``file_line_order``).
+    A file that lacks a column is an error. ``aliases`` maps a column to another name that a
+    header may use; with ``escaped``, fields may hold tabs and line breaks (see ``unescaped``).
+    Input order is kept as ``row_order`` where the schema has it: the line number across the
+    files in path order, headers not counted, assigned at the scan before any shuffle
+    (``file_line_order``).
     """
-    fields = [f for f in CLINVAR_SCHEMA.fields if f.name != "row_order"]
+    fields = [f for f in schema.fields if f.name != "row_order"]
     names = [f.name for f in fields]
     text = spark.read.text(list(paths) if not isinstance(paths, str) else paths)
     lines = content_lines(
         file_line_order(text.select(F.col("_metadata.file_path").alias("file_no"), F.col("value").alias("line")), "line_id")
     )
-    headers = file_headers(lines, names, {"AlleleID": "#AlleleID"})
-    require_in_files(headers, "clinical variant file")
+    headers = file_headers(lines, names, aliases)
+    require_in_files(headers, what)
     before = headers.select("file_no", F.row_number().over(Window.orderBy("file_no")).alias("headers"))  # one row a file
     rows = named_fields(lines, headers, names).join(before, "file_no")
-    return rows.select(*[typed(f.name, f.dataType) for f in fields], (F.col("line_id") - F.col("headers")).alias("row_order"))
+    if escaped:
+        rows = rows.withColumns({name: unescaped(F.col(name)) for name in names})
+    order = [(F.col("line_id") - F.col("headers")).alias("row_order")] if "row_order" in schema.fieldNames() else []
+    return rows.select(*[typed(f.name, f.dataType) for f in fields], *order)
+
+
+def read_clinvar(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The clinical variant dump: keeps the 19 named columns, '#AlleleID' read as AlleleID."""
+    return read_records(spark, paths, CLINVAR_SCHEMA, "clinical variant file", {"AlleleID": "#AlleleID"})
 
 
 def require_in_files(headers: DataFrame, what: str) -> None:
