@@ -32,6 +32,8 @@ from variantlab.session import ship_package
 MARK = "▁"
 #: Characters of text whose words are sorted together.
 CHUNK = 500_000
+#: Texts that are decoded together.
+DECODED = 500
 #: Words whose ids are kept, and entries of each other cache. Rare words fill the first, so a larger one gains little.
 WORDS, CACHE = 120_000, 400_000
 NEVER = float("-inf")
@@ -210,6 +212,8 @@ def decode(encoded: DataFrame, content: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(shared.value)
         for batch in batches:
-            yield batch.append_column("decoded_text", pa.array(model.decode(batch.column("piece_ids")), pa.string()))
+            for start in range(0, len(batch), DECODED):
+                part = batch.slice(start, DECODED)
+                yield part.append_column("decoded_text", pa.array(model.decode(part.column("piece_ids")), pa.string()))
 
     return _with_column(encoded, "decoded_text", T.StringType(), run)
