@@ -123,7 +123,7 @@ def test_annotated_table_joins_every_annotation(spark, sf001):
     assert a == b
 
 
-@pytest.mark.parametrize("job", ["train_logistic_v1", "train_tree_v1"])
+@pytest.mark.parametrize("job", ["train_logistic_v1", "train_tree_v1", "train_forest_v1"])
 def test_models_beat_chance_on_held_out_rows(spark, sf001, job):
     preds = getattr(training, job)(spark, sf001)
     split = features.stratified_split(spark, sf001).filter("split = 'test'")
@@ -140,3 +140,25 @@ def test_tree_reports(spark, sf001):
     imp = training.feature_importance_tree(spark, sf001).collect()
     assert [r.rank for r in imp] == list(range(1, len(imp) + 1)) and len(imp) <= 15
     assert all(0 <= r.Importance <= 1 for r in imp)
+
+
+def test_contributions_add_up_to_the_log_odds_and_give_the_ranking(spark, sf0001):
+    scores = {r.VariationID: r.PathogenicProbability for r in training.predict_scores(spark, sf0001).collect()}
+    parts = training.explain_boosted_model(spark, sf0001).toPandas()
+    assert set(parts["VariationID"]) == set(scores)
+    margins = parts.groupby("VariationID")["shap"].sum() + parts.groupby("VariationID")["base_value"].first()
+    for variation, margin in margins.items():
+        assert math.isclose(1 / (1 + math.exp(-margin)), scores[variation], abs_tol=1e-6)
+    strength = parts.assign(size=parts["shap"].abs()).groupby("feature")["size"].mean().sort_values(ascending=False)
+    summary = training.shap_summary(spark, sf0001).select("rank", "feature", "mean_abs_shap").distinct().orderBy("rank").collect()
+    assert len(summary) == min(15, len(strength))
+    for row, wanted in zip(summary, strength):
+        assert math.isclose(row.mean_abs_shap, wanted, abs_tol=1e-9) and math.isclose(strength[row.feature], wanted, abs_tol=1e-9)
+
+
+def test_quick_classifier_supports_equal_the_quotas(spark, sf001):
+    counts = M.class_counts(training.quick_table(clinical.preprocess_variants(spark, sf001)), training.LABEL)
+    kept = M.split_quotas(counts, 0.3)
+    rows = {r.label: r for r in training.quick_classifier(spark, sf001).collect()}
+    assert rows["Not pathogenic"].support == counts[0] - kept[0] and rows["Pathogenic"].support == counts[1] - kept[1]
+    assert sum(counts.values()) >= 400 and min(rows["macro avg"].f1, rows["weighted avg"].f1) >= 0.45
