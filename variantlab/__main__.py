@@ -19,10 +19,10 @@ from pyspark.sql import SparkSession
 
 def jobs() -> dict:
     """Every job of ``variantlab.plans``: public functions taking (spark, root)."""
-    from variantlab.plans import annotation, clinical, features, profile, somatic, training
+    from variantlab.plans import annotation, clinical, evidence, features, profile, somatic, training
 
     found = {}
-    for module in (clinical, somatic, annotation, profile, features, training):
+    for module in (clinical, somatic, evidence, annotation, profile, features, training):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
