@@ -103,14 +103,14 @@ def mix_sources(
         rounds = passes(totals, temper(totals, choose_exponent(totals, target_entropy, max_passes)))
         n_blocks = max(1, math.ceil(sum(totals[s] * rounds[s] for s in totals) / block_tokens))
     source_type = docs.schema["source"].dataType.simpleString()
-    plan = spark.createDataFrame(
+    plan = spark.createDataFrame(  # one row for each source, of which the driver has the sums already
         [(s, float(r), int(totals[s])) for s, r in rounds.items()], f"for_source {source_type}, rounds double, total bigint"
     )
 
     def permuted(rows: DataFrame) -> DataFrame:
         last = F.greatest(F.ceil(F.coalesce("rounds", F.lit(1.0)) - 1e-9).cast("int") - 1, F.lit(0))
         return (
-            rows.join(plan, F.col("source").eqNullSafe(F.col("for_source")), "left")
+            rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("for_source")), "left")
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), last)))
             .withColumn("turn", _fraction(F.lit(seed), F.col("mix_pass"), F.col("key")))
             .withColumn("slice", F.floor(F.col("turn") * SLICES).cast("int"))
