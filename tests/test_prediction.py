@@ -1,13 +1,17 @@
-"""Models on genes they haven't seen, against an exact solution for each gene."""
+"""Rankings by the boosted model, and models on genes they haven't seen against an exact solution."""
 
 from __future__ import annotations
 
 import numpy as np
 
+from variantlab.ml.boosting import BoostParams, model_from_table
 from variantlab.ml.held_out import fit_without_each
 from variantlab.operators import features as FE
 from variantlab.plans import prediction
+from variantlab.plans.clinical import preprocess_variants
 from variantlab.plans.features import second_table_candidates
+from variantlab.plans.raw_files import release_variants
+from variantlab.sources.files import read_current
 
 
 def exact(x, y, weight):
@@ -56,3 +60,40 @@ def test_separable_rows_still_have_a_solution(spark):
     rows = [("a" if k % 2 else "b", int(k > 500), float(k > 500) * 1000 + k / 1000) for k in range(1000)]
     fits = fit_without_each(spark.createDataFrame(rows, "gene string, label int, x double"), "gene", ["x"], "label")
     assert len(fits) == 2 and all(fit.done and np.isfinite(fit.betas).all() for fit in fits)
+
+
+def assert_ranked(rows):
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda r: (-r.PathogenicProbability, r.VariationID))
+    assert all(0 <= r.PathogenicProbability <= 1 for r in rows)
+
+
+def test_newest_release_is_scored_by_the_stored_model(spark, sf0001, scratch_dir):
+    found = prediction.score_new_release(spark, sf0001, BoostParams(rounds=20), model=scratch_dir).orderBy("rank").collect()
+    assert_ranked(found)
+    releases = release_variants(spark, sf0001)
+    newest = releases.filter(releases.release == releases.agg({"release": "max"}).first()[0])
+    rows = {r.VariationID: r for r in newest.collect()}
+    assert {r.VariationID: r.TargetClass for r in found} == {k: r.TargetClass for k, r in rows.items()}
+
+    # each row scored tree by tree, with its indicators looked up by the stored names
+    model = model_from_table(read_current(spark, scratch_dir))
+    assert len(model.trees) == 20 and any(name.startswith("PrimaryGene_") for name in model.features)
+    numbers = {r.VariationID: r.asDict() for r in FE.allele_review_features(newest).collect()}
+    for r in found:
+        own = rows[r.VariationID]
+        levels = {f"{c}_{own[c]}" for c in FE.ONE_HOT_SOURCES}
+        x = np.array([[float(numbers[r.VariationID][f] or 0) if f in FE.NUMERIC_V1 else float(f in levels) for f in model.features]])
+        assert abs(r.PathogenicProbability - 1 / (1 + np.exp(-model.margin_of_values(x)[0]))) < 1e-9
+
+
+def test_unclear_variants_are_ranked_next_to_held_out_ones(spark, sf0001):
+    found = prediction.prioritize_variants(spark, sf0001, BoostParams(rounds=20)).orderBy("rank").collect()
+    assert_ranked(found)
+    clean = preprocess_variants(spark, sf0001)
+    target = {r.VariationID: r.Target for r in FE.binary_target(clean).collect()}
+    unclear = {r.VariationID for r in clean.select("VariationID").collect()} - set(target)
+    assert {r.VariationID for r in found if r.Target is None} == unclear
+    held_out = [r for r in found if r.Target is not None]
+    assert all(target[r.VariationID] == r.Target for r in held_out)
+    assert len(held_out) == -(-len(target) // 5)

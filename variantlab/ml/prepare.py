@@ -50,11 +50,8 @@ def split_quotas(counts: dict[int, int], test_size: float) -> dict[int, int]:
     return quota
 
 
-def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float = 0.2, seed: int = 42,
-                     counts: dict[int, int] | None = None) -> DataFrame:
-    """Adds ``split`` ('train' / 'test') with exact per-class quotas, seeded by id."""
-    counts = class_counts(df, label) if counts is None else counts
-    quota = split_quotas(counts, test_size)
+def with_place_in_class(df: DataFrame, label: str, id_col: str, seed: int, counts: dict[int, int]) -> DataFrame:
+    """Adds ``_place``: each row's position, from 1, in a seeded order of its class by id."""
     bits = min(MAX_BUCKET_BITS, max(0, math.ceil(math.log2(max(1, sum(counts.values()) / ROWS_PER_BUCKET)))))
     h = F.xxhash64(F.lit(seed), F.col(id_col).cast("string"))
     keyed = df.withColumns({
@@ -70,12 +67,31 @@ def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float =
         F.coalesce(F.sum("_n").over(Window.partitionBy(label).orderBy("_b").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    quota_col = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
     # The offsets table has at most two rows per bucket, bounded by 2**MAX_BUCKET_BITS.
     joined = ranked.join(F.broadcast(offsets), [label, "_b"], "left")
-    split = F.when(F.col("_off") + F.col("_r") <= F.element_at(quota_col, F.col(label).cast("int")),
-                   F.lit("train")).otherwise(F.lit("test"))
-    return joined.withColumn("split", split).drop("_h", "_b", "_r", "_off")
+    return joined.withColumn("_place", F.col("_off") + F.col("_r")).drop("_h", "_b", "_r", "_off")
+
+
+def stratified_split(df: DataFrame, label: str, id_col: str, test_size: float = 0.2, seed: int = 42,
+                     counts: dict[int, int] | None = None) -> DataFrame:
+    """Adds ``split`` ('train' / 'test') with exact per-class quotas, seeded by id."""
+    counts = class_counts(df, label) if counts is None else counts
+    quota = split_quotas(counts, test_size)
+    quota_col = F.create_map(*[x for k, v in quota.items() for x in (F.lit(k), F.lit(v))])
+    placed = with_place_in_class(df, label, id_col, seed, counts)
+    split = F.when(F.col("_place") <= F.element_at(quota_col, F.col(label).cast("int")), F.lit("train")).otherwise(F.lit("test"))
+    return placed.withColumn("split", split).drop("_place")
+
+
+def stratified_folds(df: DataFrame, label: str, id_col: str, folds: int = 5, seed: int = 42,
+                     counts: dict[int, int] | None = None) -> DataFrame:
+    """Adds ``fold`` (0 to ``folds`` - 1), seeded by id; a class's rows per fold differ by one at most."""
+    counts = class_counts(df, label) if counts is None else counts
+    for lab in (0, 1):
+        if counts.get(lab, 0) < folds:
+            raise SplitError(f"class {lab} has {counts.get(lab, 0)} row(s); at least {folds} are needed for {folds} folds")
+    placed = with_place_in_class(df, label, id_col, seed, counts)
+    return placed.withColumn("fold", F.pmod("_place", F.lit(folds)).cast("int")).drop("_place")
 
 
 def balanced_weights(counts: dict[int, int]) -> dict[int, float]:

@@ -183,6 +183,20 @@ SELECT PrimaryGene, count(*) AS variants,
     / count(*) FILTER (WHERE TargetClass IN ('pathogenic', 'benign')) END AS pathogenic_share
 FROM clean GROUP BY PrimaryGene"""
 
+GENE_CONDITIONS_SQL = f"""WITH {CLEAN_CTE},
+listed AS (
+  SELECT PrimaryGene, VariationID, TargetClass, unnest(string_split(PhenotypeList, '|')) AS part FROM clean
+),
+named AS (
+  SELECT DISTINCT PrimaryGene, {Q.strip('part')} AS condition, VariationID, TargetClass FROM listed
+)
+SELECT PrimaryGene, condition, count(*) AS variants,
+  count(*) FILTER (WHERE TargetClass = 'pathogenic') AS pathogenic,
+  count(*) FILTER (WHERE TargetClass = 'benign') AS benign,
+  count(*) FILTER (WHERE TargetClass = 'uncertain') AS uncertain,
+  count(*) FILTER (WHERE TargetClass = 'conflicting') AS conflicting
+FROM named WHERE condition <> '' GROUP BY PrimaryGene, condition"""
+
 CROSS_ASSEMBLY_PAIRS_SQL = """WITH firsts AS (
   SELECT VariationID, Assembly, Start, Chromosome FROM (
     SELECT *, row_number() OVER (PARTITION BY VariationID, Assembly ORDER BY row_order) AS _rn

@@ -16,6 +16,7 @@ def reference_sql() -> dict[str, str]:
         "ingest_variants": clinical.INGEST_VARIANTS_SQL,
         "preprocess_variants": clinical.PREPROCESS_VARIANTS_SQL,
         "gene_variant_burden": clinical.GENE_VARIANT_BURDEN_SQL,
+        "gene_conditions": clinical.GENE_CONDITIONS_SQL,
         "cross_assembly_pairs": clinical.CROSS_ASSEMBLY_PAIRS_SQL,
         "record_revisions": clinical.RECORD_REVISIONS_SQL,
         "somatic_calls": somatic.SOMATIC_CALLS_SQL,
