@@ -10,6 +10,8 @@ import pytest
 from variantlab.operators import somatic as S
 from variantlab.operators import variants as V
 from variantlab.plans import annotation, clinical, features, somatic
+from variantlab.sources.buckets import _table_name
+from variantlab.sources.files import read_current
 from variantlab.sources.tables import load_table
 
 
@@ -84,3 +86,19 @@ def test_library_writers_never_overwrite_or_delete():
     banned = ('mode("overwrite")', ".overwrite()", "rmtree", "os.remove", "unlink(", ".delete(")
     found = [(p.name, b) for p in root.rglob("*.py") for b in banned if b in p.read_text()]
     assert found == []
+
+
+def test_stored_sides_match_without_a_shuffle(spark, sf0001, scratch_dir):
+    somatic.store_match_sides(spark, sf0001, scratch_dir, buckets=5)
+    layout = read_current(spark, f"{scratch_dir}/layout", "json").first()
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for known in (True, False):  # the second time as in a session whose catalog lacks the tables
+        matches = somatic.stored_matches(other, scratch_dir)
+        plan = plan_of(matches)
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        ranked = S.rank_somatic_matches(matches).collect()
+        assert sorted(ranked) == sorted(somatic.rank_somatic_matches(spark, sf0001).collect())
+        if known:
+            for folder in (layout.variants, layout.recurrence):
+                spark.sql(f"DROP TABLE {_table_name(folder)}")  # external: the files stay

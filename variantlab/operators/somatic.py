@@ -124,7 +124,11 @@ def match_somatic(clean: DataFrame, recurrence: DataFrame) -> DataFrame:
     Both sides may be large, so no broadcast is forced; AQE picks the strategy from
     runtime sizes and splits skewed partitions.
     """
-    left = clinical_loci(clean)
+    return match_loci(clinical_loci(clean), recurrence)
+
+
+def match_loci(left: DataFrame, recurrence: DataFrame) -> DataFrame:
+    """``match_somatic`` for variants that went through ``clinical_loci`` already."""
     right = recurrence.withColumnRenamed("Chromosome", "_chrom")
     cond = (
         (left["PrimaryGene"] == right["Hugo_Symbol"])

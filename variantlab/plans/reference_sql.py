@@ -22,6 +22,7 @@ def reference_sql() -> dict[str, str]:
         "somatic_calls": somatic.SOMATIC_CALLS_SQL,
         "somatic_recurrence": somatic.SOMATIC_RECURRENCE_SQL,
         "somatic_integration": somatic.SOMATIC_INTEGRATION_SQL,
+        "match_stored_loci": somatic.SOMATIC_INTEGRATION_SQL,
         "rank_somatic_matches": somatic.RANK_SOMATIC_MATCHES_SQL,
         "somatic_summary": somatic.SOMATIC_SUMMARY_SQL,
         "quarantine_bad_mutations": somatic.QUARANTINE_BAD_MUTATIONS_SQL,

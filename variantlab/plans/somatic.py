@@ -12,7 +12,8 @@ from variantlab.plans import sql_parts as Q
 from variantlab.plans.clinical import CLEAN_CTE, preprocess_variants
 from variantlab.plans.sql_parts import GDC_HITS_CTE
 from variantlab.session import default_stage
-from variantlab.sources.files import stored_report, write_report, write_stage
+from variantlab.sources.buckets import read_buckets, write_buckets
+from variantlab.sources.files import read_current, stored_report, write_report, write_stage
 from variantlab.sources.responses import file_listing
 from variantlab.sources.tables import load_table
 
@@ -41,6 +42,33 @@ def rank_somatic_matches(spark: SparkSession, root: str) -> DataFrame:
     return S.rank_somatic_matches(somatic_integration(spark, root))
 
 
+def store_match_sides(spark: SparkSession, root: str, out: str, buckets: int | None = None) -> None:
+    """Store the clean variants and the tumour recurrence under ``out``, in buckets by locus.
+
+    Matches are then found without another count of the mutations or shuffle of either side.
+    There are as many buckets as shuffle partitions, unless ``buckets`` says otherwise.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    variants = write_buckets(S.clinical_loci(preprocess_variants(spark, root)), f"{out}/variants", S.CLINICAL_KEYS, buckets)
+    recurrence = write_buckets(somatic_recurrence(spark, root), f"{out}/recurrence", S.LOCUS_KEYS, buckets)
+    # written last: readers find either both new sides or both old ones
+    write_report(spark.createDataFrame([(variants, recurrence, buckets)], "variants string, recurrence string, buckets int"), f"{out}/layout")
+
+
+def stored_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The tumour matches between the newest sides that ``store_match_sides`` left under ``out``."""
+    layout = read_current(spark, f"{out}/layout", "json").first()
+    variants = read_buckets(spark, layout["variants"], S.CLINICAL_KEYS, layout["buckets"])
+    return S.match_loci(variants, read_buckets(spark, layout["recurrence"], S.LOCUS_KEYS, layout["buckets"]))
+
+
+def match_stored_loci(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store both sides of the tumour match in buckets, and match them where they lie."""
+    out = out or default_stage(spark, "match-sides", root)
+    store_match_sides(spark, root, out)
+    return stored_matches(spark, out)
+
+
 def somatic_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row report of the tumour integration."""
     return S.somatic_summary(somatic_calls(spark, root), somatic_integration(spark, root))

@@ -295,6 +295,11 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def new_version_folder(path: str) -> str:
+    """The folder, not there yet, for a new version of the stage at ``path``."""
+    return f"{path.rstrip('/')}/{VERSIONS}/{VERSION_KEY}={_new_version()}"
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders directly under ``path`` that Spark has finished writing."""
     marks, fs = _hadoop_fs(spark, f"{path.rstrip('/')}/*/_SUCCESS")
@@ -338,7 +343,7 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet") -> str:
     The folder is new, so the write never replaces or deletes existing files; readers
     switch to it through ``current_version``. CSV keeps a header and quotes by doubling.
     """
-    folder = f"{path.rstrip('/')}/{VERSIONS}/{VERSION_KEY}={_new_version()}"
+    folder = new_version_folder(path)
     writer = df.write.mode("errorifexists")
     if fmt == "csv":
         (writer.option("header", "true").option("escape", '"')
