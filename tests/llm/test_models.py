@@ -71,3 +71,16 @@ def test_classifiers_on_held_out_texts(spark):
     assert all(r.lang_pred == (r.lang if r.text else "und") and 0 <= r.score <= 1 for r in named)
     scored = quality_model.score(held_out, quality_model.fit(docs, learn.select("doc_id", "quality"))).collect()
     assert min(r.score for r in scored if r.text and r.quality) > max(r.score for r in scored if r.text and not r.quality)
+
+
+def test_language_of_odd_rows(spark):
+    schema = "doc_id long, text string, lang string, LANG_PRED int, score string"
+    rows = [(k, "abba baab " * (1 + k % 3) if k % 2 else "cddc dccd", "ab" if k % 2 else "cd", k, "x") for k in range(60)]
+    rows += [rows[0], (100, None, "ab", 0, None), (101, "", None, 0, None), (102, "12 .", "cd", 0, None), (103, "abab " * 30_000, None, 0, None)]
+    docs = spark.createDataFrame(rows, schema)
+    found = language.identify(docs, language.fit(docs))
+    assert found.columns == ["doc_id", "text", "lang", "lang_pred", "score"]
+    named = sorted((r.doc_id, r.lang_pred) for r in found.collect())
+    assert named == sorted([(r[0], r[2]) for r in rows[:61]] + [(100, "und"), (101, "und"), (102, "und"), (103, "ab")])
+    unknown = language.identify(docs, language.fit(docs.limit(0))).collect()
+    assert len(unknown) == len(rows) and {(r.lang_pred, r.score) for r in unknown} == {("und", 0.0)}

@@ -6,7 +6,8 @@ leaves most of them at exactly zero. A temperature, fitted on documents set asid
 training sample, calibrates the probabilities.
 
 Document frequencies cover all training texts. The regression itself is fitted on a sample
-of about ``max_per_language`` documents of each language.
+of about ``max_per_language`` documents of each language. The executors count their n-grams;
+a document has at most 2**BITS different ones, so what reaches Spark's driver is bounded.
 """
 
 from __future__ import annotations
@@ -43,20 +44,19 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        found, counts = np.unique(grams(text), return_counts=True)
+    def features(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The weights, of length 1 together, of a text's different n-grams."""
         values = np.log1p(counts) * self.idf[found]
-        return found, values / max(1e-12, math.sqrt(values @ values))
+        return values / max(1e-12, math.sqrt(values @ values))
 
-    def scores(self, text: str) -> np.ndarray:
-        found, values = self.features(text)
-        return self.weights[:, found] @ values
+    def scores(self, found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self.weights[:, found] @ self.features(found, counts)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its probability; unknown, with 0, for texts without a letter."""
         if not self.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0
-        chance = _softmax(self.scores(text) / self.temperature)
+        chance = _softmax(self.scores(*np.unique(grams(text), return_counts=True)) / self.temperature)
         best = int(chance.argmax())
         return self.languages[best], float(chance[best])
 
@@ -67,11 +67,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def follow_leader(
-    model: LanguageModel, rows: list[tuple[str, int]], epochs: int = 3, pace: float = 1.0, lasso: float = 0.02, ridge: float = 0.01
+    model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 3, pace: float = 1.0, lasso: float = 0.02, ridge: float = 0.01
 ) -> None:
-    """Fit the weights in place, one document at a time, with per-weight step sizes."""
+    """Fit the weights in place, one document (n-grams, counts, label) at a time, with per-weight step sizes."""
     pull, seen = np.zeros_like(model.weights), np.zeros_like(model.weights)
-    prepared = [(*model.features(text), label) for text, label in rows]
+    prepared = [(found, model.features(found, counts), label) for found, counts, label in rows]
 
     def weights(found: np.ndarray) -> np.ndarray:
         z = pull[:, found]
@@ -113,8 +113,20 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for lang, text in zip(batch.column("lang"), batch.column("text"), strict=True):
+            found, counts = np.unique(grams(text.as_py()), return_counts=True)
+            arrays = [pa.array([lang.as_py()], pa.string()), pa.array([found.astype(np.int32)]), pa.array([counts.astype(np.int32)])]
+            yield pa.RecordBatch.from_arrays(arrays, ["lang", "found", "counts"])
+
+
 def fit(docs: DataFrame, max_per_language: int = 1000) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of ``docs``; rows with either null are ignored."""
+    """Learn from the ``text`` and ``lang`` of ``docs``; rows with either null are ignored.
+
+    Repeated rows count as often as they occur. Without any row, the model knows no language
+    and every text is ``und``.
+    """
     ship_package(docs.sparkSession)
     known = docs.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
     counts = known.select("text").mapInArrow(_document_counts, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
@@ -124,18 +136,24 @@ def fit(docs: DataFrame, max_per_language: int = 1000) -> LanguageModel:
     per_language = known.groupBy("lang").agg(F.count("*").alias("of_lang"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("language"), "doc_id", F.length("text")), 11) / float(1 << 53)
     chosen = known.join(stored(per_language, "language-counts"), "lang").filter(draw * F.col("of_lang") < max_per_language)
-    rows = sorted((r["lang"], r["text"]) for r in chosen.select("lang", "text").collect())
-    languages = sorted({lang for lang, _ in rows})
+    # sorted, so that the model doesn't depend on how the rows are dealt out
+    ordered = chosen.select("lang", "text").orderBy("lang", "text")
+    rows = ordered.mapInArrow(_gram_counts, "lang string, found array<int>, counts array<int>").toArrow()
+    of_row = rows["lang"].to_pylist()
+    languages = sorted(set(of_row))
     model = LanguageModel(languages, idf, np.zeros((len(languages), 1 << BITS)))
-    labelled = [(rows[k][1], languages.index(rows[k][0])) for k in np.random.default_rng(3).permutation(len(rows))]
+    labelled = [
+        (np.asarray(rows["found"][k].values), np.asarray(rows["counts"][k].values), languages.index(of_row[k]))
+        for k in np.random.default_rng(3).permutation(len(of_row)).tolist()
+    ]
     aside = len(labelled) // 5
     follow_leader(model, labelled[aside:])
-    model.temperature = calibrate([model.scores(text) for text, _ in labelled[:aside]], [y for _, y in labelled[:aside]])
+    model.temperature = calibrate([model.scores(found, counts) for found, counts, _ in labelled[:aside]], [y for *_, y in labelled[:aside]])
     return model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with lang_pred and score added (replaced, if there are such columns)."""
+    """``docs`` with lang_pred and score added (replaced, if there are such columns); repeated rows stay."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)  # languages x 2**BITS numbers
