@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,23 @@ def test_stream_ingest_resumes_without_loss(spark, sf0001, scratch_dir):
     assert _rows(got) == _rows(V.ingest_variants(raw))
 
 
+def batches_of(table):
+    return len(list(Path(table).glob("batch-*")))
+
+
+def test_many_small_files_arrive_in_one_batch_and_large_ones_in_several(spark, sf0001, scratch_dir, monkeypatch):
+    raw = load_table(spark, sf0001, "clinvar_variants")
+    landing = f"{scratch_dir}/in"
+    raw.repartition(6).write.parquet(landing)
+    ingest.start_variant_ingest(spark, landing, f"{scratch_dir}/small", f"{scratch_dir}/ckpt-1").awaitTermination()
+    assert batches_of(f"{scratch_dir}/small") == 1
+    largest = max(f.stat().st_size for f in Path(landing).glob("*.parquet"))
+    monkeypatch.setattr(ingest, "BATCH_BYTES", 2 * largest)
+    ingest.start_variant_ingest(spark, landing, f"{scratch_dir}/large", f"{scratch_dir}/ckpt-2").awaitTermination()
+    assert 1 < batches_of(f"{scratch_dir}/large") < 6
+    assert _rows(ingest.ingested_variants(spark, f"{scratch_dir}/large")) == _rows(V.ingest_variants(raw))
+
+
 def test_stream_recurrence_matches_batch(spark, sf0001, scratch_dir):
     raw = load_table(spark, sf0001, "tumour_mutations")
     landing, table, ckpt = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ckpt"

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from variantlab.operators.variants import VARIANT_COLUMNS, filter_classified, filter_gene_panel
 from variantlab.sources.tables import CLINVAR_SCHEMA
@@ -20,6 +21,8 @@ from variantlab.streaming.upsert import compact, read_latest, write_batch
 
 KEYS = ["VariationID", "Assembly"]
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Input of one micro-batch, unless a number of files is given.
+BATCH_BYTES = 1 << 30
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -30,6 +33,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, STATE_STORE)
 
 
+def read_arrivals(spark: SparkSession, schema: StructType, source: str, file_glob: str, max_files: int | None) -> DataFrame:
+    """The files arriving in ``source`` as a stream.
+
+    Every micro-batch updates all partitions of the state, which takes seconds even for a few rows.
+    So a batch takes files up to ``BATCH_BYTES`` together, however many there are, or ``max_files`` of them.
+    """
+    limit = ("maxFilesPerTrigger", str(max_files)) if max_files else ("maxBytesPerTrigger", str(BATCH_BYTES))
+    return spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option(*limit).parquet(source)
+
+
 def first_records(stream: DataFrame) -> DataFrame:
     """Streaming first-record-per-variant aggregation (state: one row per key)."""
     selected = filter_classified(filter_gene_panel(stream.select(VARIANT_COLUMNS)))
@@ -44,10 +57,7 @@ def start_variant_ingest(spark: SparkSession, source: str, table: str, checkpoin
                          available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the ingest stream from ``source`` into ``table``."""
     use_rocksdb_state(spark)
-    reader = spark.readStream.schema(CLINVAR_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    firsts = first_records(reader.parquet(source))
+    firsts = first_records(read_arrivals(spark, CLINVAR_SCHEMA, source, file_glob, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*KEYS, "_first.*").select(VARIANT_COLUMNS), batch_id, table)
