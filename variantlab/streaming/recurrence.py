@@ -18,7 +18,7 @@ from variantlab.operators.somatic import (
     RECURRENCE_COLUMNS, SAMPLE_LOCUS_KEYS, locus_recurrence, sample_locus_counts, somatic_calls,
 )
 from variantlab.sources.tables import MUTATION_SCHEMA
-from variantlab.streaming.ingest import use_rocksdb_state
+from variantlab.streaming.ingest import read_arrivals, use_rocksdb_state
 from variantlab.streaming.upsert import read_latest, write_batch
 
 
@@ -32,10 +32,7 @@ def start_recurrence(spark: SparkSession, source: str, table: str, checkpoint: s
                      available_now: bool = True) -> StreamingQuery:
     """Start (or resume from ``checkpoint``) the recurrence stream from ``source`` into ``table``."""
     use_rocksdb_state(spark)
-    reader = spark.readStream.schema(MUTATION_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    state = pair_state(reader.parquet(source))
+    state = pair_state(read_arrivals(spark, MUTATION_SCHEMA, source, file_glob, max_files_per_trigger))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table)
