@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from variantlab.ml import metrics as MT
 from variantlab.ml import models as MD
 from variantlab.ml import prepare as M
-from variantlab.ml.boosting import BoostParams, sampled_rows, train_boosted
+from variantlab.ml.boosting import BoostParams, Histograms, sampled_rows, train_boosted
 from variantlab.ml.explain import expected_value, prepare_model, shap_matrix
 
 
@@ -212,3 +212,18 @@ def test_roc_auc_exact_for_crowded_scores(spark):
     ties = np.searchsorted(neg, pos, side="right") - below
     want = (below + 0.5 * ties).sum() / (len(pos) * len(neg))
     assert math.isclose(MT.roc_auc(df).collect()[0].roc_auc, want, rel_tol=1e-12)
+
+
+def test_histograms_sum_indicators_together_and_exactly():
+    rng = np.random.default_rng(3)
+    level = rng.integers(0, 40, 5000)
+    indicators = (level == np.arange(40)[:, None]).astype(np.int16)
+    bins = np.vstack([rng.integers(0, 64, (3, 5000), dtype=np.int16), indicators])
+    histograms = Histograms(bins, 64)
+    assert len(histograms.groups) <= 4
+    node, value = rng.integers(0, 7, 5000), rng.integers(-1000, 1000, 5000).astype(float)
+    found = histograms.sums(node, 2, value)[0]
+    expected = np.zeros((4, len(bins), 64))
+    for feature, own in enumerate(bins):
+        np.add.at(expected[:, feature], (node[node >= 3] - 3, own[node >= 3]), value[node >= 3])
+    assert np.array_equal(found, expected)
