@@ -353,3 +353,12 @@ def test_one_hot_levels_that_names_do_not_tell_apart(spark):
     assert FE.one_hot(df, levels).columns == ["id", "Type_Deletion", "Type_a.b", "Type_deletion"]
     coded = FE.one_hot(df, levels, names=["x0", "x1", "x2"]).orderBy("id").select("x0", "x1", "x2")
     assert [tuple(r) for r in coded.collect()] == [(1, 0, 0), (0, 0, 1), (0, 1, 0), (0, 0, 0)]
+
+
+def test_repeated_lines_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(S, "LINES_PER_TASK", 100)
+    gene = F.when(F.col("id") % 3 > 0, F.concat(F.lit("G"), F.col("id") % 1500))
+    lines = spark.range(3000).select((F.col("id") % 1500).alias("End_Position"), gene.alias("Hugo_Symbol"))
+    found = S.distinct_mutation_rows(lines)
+    assert sorted(map(str, found.collect())) == sorted(set(map(str, lines.collect())))
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200

@@ -9,6 +9,7 @@ explicit aggregation levels so no task ever sees all rows of a hot key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ CALL_COLUMNS = [
 RECURRENCE_COLUMNS = LOCUS_KEYS + [
     "TCGA_SampleCount", "TCGA_MutationCount", "TCGA_VariantClassifications", "TCGA_VariantTypes",
 ]
+LINES_PER_TASK = 250_000  # held at once to find repeated lines
 CLINICAL_KEYS = ["PrimaryGene", "Chromosome", "Start", "ReferenceAllele", "AlternateAllele"]
 
 
@@ -201,8 +203,13 @@ def quarantine_mutations(mutations: DataFrame, panel: Sequence[str] = PANEL) ->
 
 
 def distinct_mutation_rows(mutations: DataFrame) -> DataFrame:
-    """Remove lines equal to another line in every column (map-side combined distinct)."""
-    return mutations.distinct()
+    """Remove lines equal to another line in every column.
+
+    A task holds all different lines that it meets. Few lines repeat, so lines are dealt out by
+    their content first, into tasks whose size does not grow with the table.
+    """
+    tasks = max(mutations.sparkSession.sparkContext.defaultParallelism, math.ceil(mutations.count() / LINES_PER_TASK))
+    return mutations.repartition(tasks, *mutations.columns).distinct()
 
 
 def sample_mutation_burden(mutations: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
