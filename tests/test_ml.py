@@ -227,3 +227,11 @@ def test_histograms_sum_indicators_together_and_exactly():
     for feature, own in enumerate(bins):
         np.add.at(expected[:, feature], (node[node >= 3] - 3, own[node >= 3]), value[node >= 3])
     assert np.array_equal(found, expected)
+
+
+def test_forest_rows_are_dealt_evenly_to_all_cores(spark):
+    rows = spark.range(8000, numPartitions=1).select((F.col("id") % 7).alias("x"), (F.col("id") % 2).alias("y"))
+    dealt = MD.dealt_evenly(rows, ["x"], "y").withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
+    assert sorted((r.x, r.y) for r in dealt.collect()) == sorted((r.x, r.y) for r in rows.collect())
