@@ -45,3 +45,16 @@ def test_folds_share_each_class_evenly(spark):
         M.stratified_folds(rows.filter("id < 28"), "label", "id")
     with pytest.raises(M.SplitError, match="class 1 has 0"):
         M.stratified_folds(rows.filter("label = 0"), "label", "id")
+
+
+def test_fits_of_different_kinds_run_side_by_side(spark, sf0001, scratch_dir, monkeypatch):
+    fitted = []
+
+    def constant(kind, train, test, columns):
+        fitted.append(kind)
+        return test.select("VariationID", F.col("IsPathogenic").alias("Actual"), F.lit(0).alias("Predicted"), F.lit(0.5).alias("PathogenicProbability"))
+
+    monkeypatch.setattr(comparison, "held_out_scores", constant)
+    found = comparison.compare_models(spark, sf0001, parallel=1, out=scratch_dir).collect()
+    assert [r.roc_auc for r in found] == [0.5] * 4
+    assert [set(fitted[k : k + 4]) for k in range(0, 20, 4)] == [set(comparison.MODELS)] * 5
