@@ -14,6 +14,7 @@ from variantlab.ml import models as MD
 from variantlab.ml import prepare as M
 from variantlab.ml.boosting import BoostParams, Histograms, sampled_rows, train_boosted
 from variantlab.ml.explain import expected_value, prepare_model, shap_matrix
+from variantlab.ml.forest import Forest, grow_tree
 
 
 def test_split_quotas_are_exact():
@@ -235,3 +236,33 @@ def test_forest_rows_are_dealt_evenly_to_all_cores(spark):
     sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) - min(sizes) <= 1
     assert sorted((r.x, r.y) for r in dealt.collect()) == sorted((r.x, r.y) for r in rows.collect())
+
+
+def test_forest_learns_from_merged_rows_as_from_all(spark):
+    # x decides how many rows are positive, "other" decides nothing
+    rows = spark.range(20000).select((F.col("id") % 4).cast("double").alias("x"), (F.floor(F.col("id") / 4) % 3).cast("double").alias("other"),
+                                     (F.floor(F.col("id") / 12) % 5 < F.col("id") % 4).cast("int").alias("y"), F.lit(1.0).alias("w"))
+    merged = MD.train_forest(rows, ["x", "other"], "y", "w", trees=30)
+    assert isinstance(merged, Forest) and merged.getNumTrees == 30
+    plain = MD.train_forest(rows, ["x", "other"], "y", "w", trees=30, max_merged=5)
+    assert not isinstance(plain, Forest)
+    for model in (merged, plain):
+        scored = model.transform(MD.assemble(rows.select("x", "other").distinct(), ["x", "other"])).collect()
+        assert len(scored) == 12 and all(abs(r.prediction - r.x / 5) < 0.03 for r in scored)
+        importance = MD.spark_importances(model, ["x", "other"])
+        assert math.isclose(sum(importance.values()), 1) and importance["x"] > 0.95
+
+
+def test_forest_leaves_hold_enough_rows_of_the_bootstrap():
+    bins, y = np.arange(40)[:, None], np.arange(40) % 2.0
+    tree = grow_tree(bins, y, np.ones(40), np.full(40, 3), 12, 10, 40, np.random.default_rng(1))
+    taken = np.random.default_rng(1).poisson(np.full(40, 3))
+    feature, cut, left, value, gain = tree
+    rows_of = {0: np.arange(40)}
+    for node in range(len(left)):
+        rows = rows_of[node]
+        assert taken[rows].sum() >= 10
+        assert math.isclose(value[node], (taken * y)[rows].sum() / taken[rows].sum())
+        if cut[node] >= 0:
+            rows_of[left[node]], rows_of[left[node] + 1] = rows[rows <= cut[node]], rows[rows > cut[node]]
+    assert len(left) > 3
