@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from variantlab.ml.boosting import BoostParams, model_from_table
 from variantlab.ml.held_out import fit_without_each
 from variantlab.operators import features as FE
-from variantlab.plans import prediction
+from variantlab.plans import prediction, training
 from variantlab.plans.clinical import preprocess_variants
 from variantlab.plans.features import second_table_candidates
 from variantlab.plans.raw_files import release_variants
@@ -97,3 +99,21 @@ def test_unclear_variants_are_ranked_next_to_held_out_ones(spark, sf0001):
     held_out = [r for r in found if r.Target is not None]
     assert all(target[r.VariationID] == r.Target for r in held_out)
     assert len(held_out) == -(-len(target) // 5)
+
+
+@pytest.mark.parametrize("plan, job", [(prediction, lambda *where: prediction.prioritize_variants(*where, BoostParams(rounds=2))), (training, training.prepare_v1)])
+def test_variants_are_cleaned_once_for_a_model(spark, sf0001, monkeypatch, plan, job):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    cleaned = lambda *where: preprocess_variants(*where).filter(counted("VariationID"))
+    cleaned(spark, sf0001).write.format("noop").mode("overwrite").save()
+    once = read.value
+    monkeypatch.setattr(plan, "preprocess_variants", cleaned)
+    monkeypatch.setattr(training, "_PREPARED", {})
+    job(spark, sf0001)
+    assert once > 0 and read.value == 2 * once
