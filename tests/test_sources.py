@@ -7,9 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from variantlab.session import default_stage
+from variantlab.sources import files
 from variantlab.sources.files import (
     current_version, read_clinvar, read_current, read_hgnc, read_intogen, read_maf, write_stage,
 )
+from variantlab.sources.lines import file_headers
 from variantlab.sources.tables import (
     CLINVAR_SCHEMA,
     HGNC_SCHEMA,
@@ -123,6 +125,22 @@ def test_row_order_follows_files_then_lines(spark, sf001, scratch_dir):
     assert [g[1:] for g in got] == want
 
 
+def test_headers_are_found_in_one_pass_over_the_files(spark, scratch_dir, monkeypatch):
+    names = [f.name for f in HGNC_SCHEMA.fields if f.name != "row_order"]
+    # made-up gene records: empty lines fill the first input splits, and one file has no record
+    for file, order, blank, records in (("a", names, 200, ["A1", "A2"]), ("b", names[::-1], 0, ["B1"]), ("c", names, 3, []), ("d", names, 0, ["D1", "", "D2"])):
+        lines = [""] * blank + ["\t".join(order)] + ["\t".join(r if c == "symbol" else "x" for c in order) if r else "" for r in records]
+        with open(f"{scratch_dir}/{file}.tsv", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    plans = []
+    monkeypatch.setattr(files, "file_headers", lambda lines, *more: plans.append(lines._jdf.queryExecution().executedPlan().toString()) or file_headers(lines, *more))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    got = files.read_records(small_splits, f"{scratch_dir}/*.tsv", HGNC_SCHEMA, "gene file").orderBy("row_order").collect()
+    assert [(r.row_order, r.symbol, r.hgnc_id) for r in got] == [(200, "A1", "x"), (201, "A2", "x"), (202, "B1", "x"), (206, "D1", "x"), (208, "D2", "x")]
+    assert [plan.count("FileScan text") for plan in plans] == [1]
+
+
 def test_maf_compression_is_decided_by_content(spark, scratch_dir):
     import gzip
     import os
