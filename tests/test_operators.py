@@ -362,3 +362,15 @@ def test_repeated_lines_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
     found = S.distinct_mutation_rows(lines)
     assert sorted(map(str, found.collect())) == sorted(set(map(str, lines.collect())))
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+
+
+def test_only_lines_that_may_repeat_are_exchanged_whole(spark, monkeypatch):
+    # a hash leaves out nulls, so the first two lines share theirs without being equal
+    rows = [("A", None), (None, "A"), ("A", None), (None, None), (None, None), ("", "a"), ("", "A"), ("b", "c")]
+    lines = spark.createDataFrame(rows, "Hugo_Symbol string, HGVSp_Short string")
+    for sent in (2, 1):  # two hashes come again
+        monkeypatch.setattr(S, "HASHES_SENT", sent)
+        found = S.distinct_mutation_rows(lines)
+        assert sorted(map(str, found.collect())) == sorted(set(map(str, lines.collect())))
+        assert ("LeftAnti" in found._jdf.queryExecution().executedPlan().toString()) == (sent == 2)
+    assert S.distinct_mutation_rows(lines.limit(0)).collect() == []

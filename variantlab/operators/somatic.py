distinct_mutation_rows: exchange hashes before whole lines

Symptom: The query shuffled all lines with all 18 columns to find the few that repeat: 285 MB for a table of 0.05 GB.
Evidence: Of 1,909,500 lines, 9,506 are repeats, but the exchange before the comparison carried every line, at about 150 bytes each.
Fix: Tasks first exchange a hash of each line. Lines whose hash comes only once are unique and stay where they are read; the others are exchanged and compared in every column. The list of repeated hashes is sent to all executors, and never holds more than 1,000,000 (67 MB); with more, all lines are compared as before.
Effect: at 1 GB of input CPU 504 -> 554 s, shuffle 2.84 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.42 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 218 -> 84 MB; at 6 GB of input CPU 1992 -> 1869 s, shuffle 17.17 -> 1.28 GB, spill 16.74 -> 0.00 GB, read 2.84 -> 8.53 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 1107 -> 168 MB; with hot keys, at 1 GB of input CPU 476 -> 524 s, shuffle 2.89 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.41 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 218 -> 84 MB.

@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from variantlab.functions.columns import flag, join_sorted, to_number, truncate_to_long
 from variantlab.functions.vocab import PANEL, TUMOUR_PROJECT
 from variantlab.operators.ordering import global_rank, one_row
 from variantlab.operators.variants import CLEAN_COLUMNS
+from variantlab.session import scratch_path
 from variantlab.sources.tables import require_columns
 
 LOCUS_KEYS = ["Hugo_Symbol", "Chromosome", "Start_Position", "Reference_Allele", "Tumor_Seq_Allele2"]
@@ -30,6 +31,7 @@ RECURRENCE_COLUMNS = LOCUS_KEYS + [
     "TCGA_SampleCount", "TCGA_MutationCount", "TCGA_VariantClassifications", "TCGA_VariantTypes",
 ]
 LINES_PER_TASK = 250_000  # held at once to find repeated lines
+HASHES_SENT = 1_000_000  # at most, to every executor: 67 MB in memory
 CLINICAL_KEYS = ["PrimaryGene", "Chromosome", "Start", "ReferenceAllele", "AlternateAllele"]
 
 
@@ -205,11 +207,32 @@ def quarantine_mutations(mutations: DataFrame, panel: Sequence[str] = PANEL) ->
 def distinct_mutation_rows(mutations: DataFrame) -> DataFrame:
     """Remove lines equal to another line in every column.
 
-    A task holds all different lines that it meets. Few lines repeat, so lines are dealt out by
-    their content first, into tasks whose size does not grow with the table.
+    Few lines repeat, so tasks first exchange only a hash of each line. Lines whose hash is
+    theirs alone stay where they are read; the others are exchanged whole and compared in every
+    column. Where more than ``HASHES_SENT`` hashes come again, all lines are compared that way.
     """
-    tasks = max(mutations.sparkSession.sparkContext.defaultParallelism, math.ceil(mutations.count() / LINES_PER_TASK))
-    return mutations.repartition(tasks, *mutations.columns).distinct()
+    spark = mutations.sparkSession
+
+    def compared(lines: DataFrame, rows: int) -> DataFrame:
+        return lines.repartition(_tasks(spark, rows), *mutations.columns).distinct()
+
+    rows = mutations.count()
+    hashed = mutations.withColumn("_hash", F.xxhash64(*mutations.columns))
+    counted = hashed.select("_hash").repartition(_tasks(spark, rows), "_hash").groupBy("_hash").agg(F.count("*").alias("_lines"))
+    path = scratch_path(spark, "shared-hashes")
+    counted.filter("_lines > 1").write.parquet(path)
+    shared = spark.read.parquet(path)
+    size = shared.agg(F.count("*").alias("hashes"), F.sum("_lines").alias("lines")).first()
+    if size["hashes"] > HASHES_SENT:
+        return compared(mutations, rows)
+    shared = F.broadcast(shared.select("_hash"))
+    alone, others = (hashed.join(shared, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return alone.unionByName(compared(others, size["lines"] or 0))
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    """Enough tasks for ``rows`` lines that none holds more of them when the table grows."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / LINES_PER_TASK))
 
 
 def sample_mutation_burden(mutations: DataFrame, panel: Sequence[str] = PANEL) -> DataFrame:
