@@ -83,3 +83,12 @@ def test_raw_dumps_load_into_typed_tables(spark, scratch_dir):
         out.write("symbol\tname\n")
     with pytest.raises(MissingColumnsError, match="2.tsv lacks: hgnc_id, locus_group"):
         raw_files.load_raw_sources(spark, scratch_dir)
+
+
+def test_column_report_sends_values_without_names(spark):
+    table = spark.createDataFrame([(1, "a", 0), (1, None, 1), (None, "a", 2), (2, "", 3)], "n long, text string, row_order long")
+    report = raw_files.column_report(table)
+    assert sorted(tuple(r) for r in report.collect()) == [("n", "bigint", 4, 1, 2), ("text", "string", 4, 1, 2)]
+    exchanged = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanged and not any("column_name" in line or "data_type" in line for line in exchanged)
+    assert raw_files.column_report(table.limit(0)).collect() == []

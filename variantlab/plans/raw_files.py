@@ -39,17 +39,21 @@ RAW_SOURCES = {
 def column_report(table: DataFrame) -> DataFrame:
     """For each column but row_order: its type, rows, missing values and different values.
 
-    Equal values are counted before they are gathered, so frequent ones cost little.
+    Equal values are counted before they are gathered, so frequent ones cost little. Until the
+    end, a column is known by its position, so that values don't carry its name and type.
     """
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.col(f.name).cast("string").alias("value"))
-        for f in table.schema.fields if f.name != "row_order"
-    ])
-    counted = table.select(F.inline(cells)).groupBy("column_name", "data_type", "value").agg(F.count("*").alias("n"))
-    return counted.groupBy("column_name", "data_type").agg(
+    fields = [f for f in table.schema.fields if f.name != "row_order"]
+    values = table.select(F.posexplode(F.array(*[F.col(f.name).cast("string") for f in fields])).alias("at", "value"))
+    counted = values.groupBy("at", "value").agg(F.count("*").alias("n"))
+    columns = counted.groupBy("at").agg(
         F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
         F.count("value").alias("distinct_values"),
     )
+    of_column = lambda texts: F.get(F.array(*[F.lit(t) for t in texts]), "at")
+    return columns.select(
+        of_column([f.name for f in fields]).alias("column_name"), of_column([f.dataType.simpleString() for f in fields]).alias("data_type"),
+        "rows", "missing", "distinct_values",
+    )
 
 
 def load_raw_sources(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
